@@ -18,7 +18,17 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pressvault.operators import catalogs, feed_audit, lookup, reports, tagging
+from pressvault.operators import (
+    catalogs,
+    cooccurrence,
+    feed_audit,
+    graph,
+    lookup,
+    models,
+    reports,
+    sketches,
+    tagging,
+)
 from pressvault.operators.dedup import keep_most_complete
 from pressvault.operators.extract import (
     curate_rows,
@@ -45,6 +55,7 @@ from pressvault.sources.export import archive_documents, export_json_lines
 from pressvault.sources.feed import filter_partition_range
 from pressvault.sources.ledger import read_ledger, write_ledger
 from pressvault.sources.staging import stage_batch as land_batch
+from pressvault.streaming import read_daily_counts, start_daily_counts, start_ingest
 
 # Example parameters: the clock of a reference run, so results are repeatable.
 EXAMPLE_TODAY = dt.date(2027, 1, 1)
@@ -466,3 +477,72 @@ def export_archive_json(spark: SparkSession, tables_dir: str, path: str | None =
     export_json_lines(tb.archive(spark, tables_dir), path)
     docs = spark.read.text(path).select(F.col("value").alias("doc"))
     return docs.select(F.get_json_object("doc", "$.gkg_record_id").alias("gkg_record_id"), "doc")
+
+
+def theme_cooccurrence(spark: SparkSession, tables_dir: str, min_articles=20) -> DataFrame:
+    return cooccurrence.theme_cooccurrence(tb.archive(spark, tables_dir), min_articles)
+
+
+def organization_cooccurrence(spark: SparkSession, tables_dir: str, min_articles=5) -> DataFrame:
+    return cooccurrence.organization_cooccurrence(tb.archive(spark, tables_dir), min_articles)
+
+
+def person_organization_links(spark: SparkSession, tables_dir: str, min_articles=5) -> DataFrame:
+    return cooccurrence.person_organization_links(tb.archive(spark, tables_dir), min_articles)
+
+
+def organization_comention_components(spark: SparkSession, tables_dir: str,
+                                      min_articles=3) -> DataFrame:
+    comp = graph.comention_components(tb.archive(spark, tables_dir), "organization_names",
+                                      min_articles)
+    return comp.select(F.col("node").alias("organization_name"), "component", "component_size")
+
+
+def person_centrality(spark: SparkSession, tables_dir: str, min_articles=2) -> DataFrame:
+    pr = graph.comention_centrality(tb.archive(spark, tables_dir), "person_names", min_articles)
+    return pr.select(F.col("node").alias("person_name"), "rank", "degree")
+
+
+def approx_distinct_outlets_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sketches.approx_distinct_outlets_monthly(tb.archive(spark, tables_dir))
+
+
+def approx_tone_quantiles_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sketches.approx_tone_quantiles_monthly(tb.archive(spark, tables_dir))
+
+
+def sample_articles_monthly(spark: SparkSession, tables_dir: str, k=20, seed=42) -> DataFrame:
+    return sketches.sample_per_month(tb.archive(spark, tables_dir), k, seed)
+
+
+def tone_model_by_theme(spark: SparkSession, tables_dir: str, min_articles=50, l2=1.0) -> DataFrame:
+    return models.ridge_by_theme(tb.archive(spark, tables_dir), min_articles, l2)
+
+
+def theme_clusters(spark: SparkSession, tables_dir: str, k=8) -> DataFrame:
+    return models.theme_clusters(tb.archive(spark, tables_dir), k)
+
+
+def article_topic_model(spark: SparkSession, tables_dir: str, k=10) -> DataFrame:
+    return models.topic_model(tb.archive(spark, tables_dir), k)
+
+
+def stream_ingest(spark: SparkSession, tables_dir: str, loaded_at=EXAMPLE_LOADED_AT,
+                  batch_id: str = DEFAULT_BATCH_ID) -> DataFrame:
+    """Stream the feed files into (a working copy of) the archive; return the
+    rows the stream appended."""
+    ws = _workspace(spark, tables_dir, "stream-ingest")
+    query = start_ingest(spark, tb.table_path(tables_dir, tb.FEED), ws["archive"],
+                         f"{ws['root']}/checkpoint", f"{ws['root']}/quarantine",
+                         loaded_at=loaded_at, batch_label=batch_id)
+    query.awaitTermination()
+    before = tb.archive(spark, tables_dir).select("gkg_record_id")
+    return read_archive(spark, ws["archive"]).join(before, "gkg_record_id", "left_anti")
+
+
+def stream_daily_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Running per-day counts of relevant rows and ids from the feed file stream."""
+    state = f"{work_dir(spark, 'stream-counts')}/state"
+    for q in start_daily_counts(spark, tb.table_path(tables_dir, tb.FEED), state):
+        q.awaitTermination()
+    return read_daily_counts(spark, state)
