@@ -42,9 +42,16 @@ def strict_outlet_test(tld: str = DEFAULT_TLD) -> Column:
 
 def relevance_condition(country: str = DEFAULT_COUNTRY, tld: str = DEFAULT_TLD,
                         strict: bool = False) -> Column:
+    """The relevance test as a filter condition.
+
+    The loose form is a bare OR of two substring tests: a NULL side is unknown
+    and the other side decides, exactly as a WHERE clause wants, and the bare
+    form is what Spark pushes to the Parquet reader as StringContains filters.
+    """
     if strict:
         return strict_outlet_test(tld) | strict_location_test(country)
-    return location_test(country) | outlet_test(tld)
+    return (F.col("v2locations").contains(f"#{country}#")
+            | F.col("sourcecommonname").contains(f".{tld}"))
 
 
 def filter_relevant(raw: DataFrame, country: str = DEFAULT_COUNTRY, tld: str = DEFAULT_TLD,
@@ -52,7 +59,8 @@ def filter_relevant(raw: DataFrame, country: str = DEFAULT_COUNTRY, tld: str = D
     """Keep feed rows that mention the country or come from a national outlet.
 
     The loose form compiles to Parquet ``StringContains`` filters, so it is
-    evaluated at the scan, before any shuffle.
+    evaluated at the scan, before any shuffle.  NULL-safe: a row passes when
+    either test is true.
     """
     return raw.where(relevance_condition(country, tld, strict))
 

@@ -7,8 +7,8 @@ Each function takes ``(spark, tables_dir)``, where ``tables_dir`` holds
 
 Jobs that write (loads, staging, quarantine, export, streams) never touch the
 input folder: they work in a fresh folder under ``spark.checkpoint.dir``.  A
-load job first adopts the given archive and ledger into that folder, because a
-load appends to the archive it reads.
+load reads the given archive and ledger as read-only base snapshots and
+appends to, or versions, its own copies in that folder; nothing is copied.
 """
 
 from __future__ import annotations
@@ -50,10 +50,10 @@ from pressvault.plans import load as loads
 from pressvault.plans import tables as tb
 from pressvault.schema import DAILY_LEDGER_KEY, DEFAULT_BATCH_ID, MONTHLY_LEDGER_KEY
 from pressvault.session import work_dir
-from pressvault.sources.archive import adopt_archive, read_archive
+from pressvault.sources.archive import read_archive
 from pressvault.sources.export import archive_documents, export_json_lines
 from pressvault.sources.feed import filter_partition_range
-from pressvault.sources.ledger import read_ledger, write_ledger
+from pressvault.sources.ledger import read_ledger
 from pressvault.sources.staging import stage_batch as land_batch
 from pressvault.streaming import read_daily_counts, start_daily_counts, start_ingest
 
@@ -197,33 +197,31 @@ def reconcile_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- load jobs
 
-def _workspace(spark: SparkSession, tables_dir: str, purpose: str, with_archive: bool = True,
-               ledger: str | None = None, key: str | None = None) -> dict:
-    """A fresh work folder holding writable copies of the archive and a ledger."""
+def _workspace(spark: SparkSession, purpose: str) -> dict:
+    """A fresh work folder: where this run appends to the archive, keeps its
+    ledger and its staging, checkpoint and quarantine folders."""
     root = work_dir(spark, purpose)
-    ws = {"root": root, "archive": f"{root}/archive", "ledger": f"{root}/ledger"}
-    if with_archive:
-        adopt_archive(spark, tb.table_path(tables_dir, tb.ARCHIVE), ws["archive"])
-    if ledger is not None:
-        write_ledger(read_ledger(spark, tb.table_path(tables_dir, ledger), key), ws["ledger"], key)
-    return ws
+    return {"root": root, "archive": f"{root}/archive", "ledger": f"{root}/ledger"}
 
 
 def load_range(spark: SparkSession, tables_dir: str, start="2016-01-01", end="2016-02-01",
                loaded_at=EXAMPLE_LOADED_AT, batch_id: str = DEFAULT_BATCH_ID) -> DataFrame:
     """Load [start, end] into (a working copy of) the archive; return appended rows."""
-    ws = _workspace(spark, tables_dir, "load-range")
+    ws = _workspace(spark, "load-range")
     appended, _count = loads.load_range(tb.feed(spark, tables_dir), ws["archive"], start, end,
                                         loaded_at, batch_id, inclusive_end=True,
-                                        run_dir=f"{ws['root']}/run")
+                                        run_dir=f"{ws['root']}/run",
+                                        base_path=tb.table_path(tables_dir, tb.ARCHIVE))
     return appended
 
 
 def _backfill(spark: SparkSession, tables_dir: str, today, loaded_at, batch_id) -> loads.LoadResult:
-    ws = _workspace(spark, tables_dir, "backfill", ledger=tb.MONTHLY_LEDGER, key=MONTHLY_LEDGER_KEY)
+    ws = _workspace(spark, "backfill")
     return loads.backfill_monthly(tb.feed(spark, tables_dir), ws["archive"], ws["ledger"], today,
                                   loaded_at=loaded_at, batch_id=batch_id,
-                                  run_dir=f"{ws['root']}/run")
+                                  run_dir=f"{ws['root']}/run",
+                                  base_path=tb.table_path(tables_dir, tb.ARCHIVE),
+                                  base_ledger_path=tb.table_path(tables_dir, tb.MONTHLY_LEDGER))
 
 
 def monthly_backfill(spark: SparkSession, tables_dir: str, today=EXAMPLE_TODAY,
@@ -239,10 +237,12 @@ def monthly_backfill_ledger(spark: SparkSession, tables_dir: str, today=EXAMPLE_
 
 
 def _catch_up(spark: SparkSession, tables_dir: str, today, loaded_at, batch_id) -> loads.LoadResult:
-    ws = _workspace(spark, tables_dir, "catch-up", ledger=tb.DAILY_LEDGER, key=DAILY_LEDGER_KEY)
+    ws = _workspace(spark, "catch-up")
     return loads.catch_up_daily(tb.feed(spark, tables_dir), ws["archive"], ws["ledger"], today,
                                 loaded_at=loaded_at, batch_id=batch_id,
-                                run_dir=f"{ws['root']}/run")
+                                run_dir=f"{ws['root']}/run",
+                                base_path=tb.table_path(tables_dir, tb.ARCHIVE),
+                                base_ledger_path=tb.table_path(tables_dir, tb.DAILY_LEDGER))
 
 
 def daily_catch_up(spark: SparkSession, tables_dir: str, today=EXAMPLE_TODAY,
@@ -260,7 +260,7 @@ def daily_catch_up_ledger(spark: SparkSession, tables_dir: str, today=EXAMPLE_TO
 def full_rebuild(spark: SparkSession, tables_dir: str, today=EXAMPLE_TODAY,
                  loaded_at=EXAMPLE_LOADED_AT, batch_id: str = DEFAULT_BATCH_ID) -> DataFrame:
     """Rebuild the archive from the feed alone into a fresh location; return it."""
-    ws = _workspace(spark, tables_dir, "rebuild", with_archive=False)
+    ws = _workspace(spark, "rebuild")
     loads.rebuild_archive(tb.feed(spark, tables_dir), ws["archive"], ws["ledger"], today,
                           loaded_at=loaded_at, batch_id=batch_id, run_dir=f"{ws['root']}/run")
     return read_archive(spark, ws["archive"])
@@ -531,13 +531,13 @@ def stream_ingest(spark: SparkSession, tables_dir: str, loaded_at=EXAMPLE_LOADED
                   batch_id: str = DEFAULT_BATCH_ID) -> DataFrame:
     """Stream the feed files into (a working copy of) the archive; return the
     rows the stream appended."""
-    ws = _workspace(spark, tables_dir, "stream-ingest")
+    ws = _workspace(spark, "stream-ingest")
     query = start_ingest(spark, tb.table_path(tables_dir, tb.FEED), ws["archive"],
                          f"{ws['root']}/checkpoint", f"{ws['root']}/quarantine",
-                         loaded_at=loaded_at, batch_label=batch_id)
+                         loaded_at=loaded_at, batch_label=batch_id,
+                         base_path=tb.table_path(tables_dir, tb.ARCHIVE))
     query.awaitTermination()
-    before = tb.archive(spark, tables_dir).select("gkg_record_id")
-    return read_archive(spark, ws["archive"]).join(before, "gkg_record_id", "left_anti")
+    return read_archive(spark, ws["archive"])
 
 
 def stream_daily_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -112,17 +112,18 @@ def tag_periods(raw: DataFrame, periods: list[tuple[dt.date, dt.date]], grain: s
     return tagged.where(in_range).drop("period_end")
 
 
-def _new_keys_only(batch: DataFrame, stored: DataFrame, key: str = "gkg_record_id") -> DataFrame:
+def _new_keys_only(batch: DataFrame, stored: DataFrame, key: str = "gkg_record_id",
+                   max_keys: int | None = None) -> DataFrame:
     """Rows of ``batch`` whose key the archive does not hold (all stored keys).
 
-    For a batch with a bounded number of keys, the batch keys are broadcast to
-    cut the stored keys down with a map-side semi-join first, so the archive's
-    key column is scanned but never shuffled.  Beyond the limit, a shuffled
-    anti-join handles any size.
+    When the batch is known to hold at most ``max_keys`` keys (a bound the
+    caller has measured), and that is within ``BROADCAST_KEY_LIMIT``, the batch
+    keys are broadcast to cut the stored keys down with a map-side semi-join
+    first, so the archive's key column is scanned but never shuffled.  Without
+    a small bound, a shuffled anti-join handles any size.
     """
     stored_keys = stored.select(F.col("gkg_record_id").alias(key))
-    n_keys = batch.select(key).count()
-    if n_keys <= BROADCAST_KEY_LIMIT:
+    if max_keys is not None and max_keys <= BROADCAST_KEY_LIMIT:
         batch_keys = F.broadcast(batch.select(key))
         stored_keys = stored_keys.join(batch_keys, key, "left_semi")
     return batch.join(stored_keys, key, "left_anti")
@@ -169,7 +170,7 @@ def load_periods(raw: DataFrame, stored: DataFrame, periods: list[tuple[dt.date,
     # 5. Earliest surviving period per id, then only ids not stored yet.
     good = winners.where(~F.col("period_start").isin(failed)) if failed else winners
     first = keep_first_period(good.drop("_bad"))
-    fresh = _new_keys_only(first, stored, key="gkgrecordid")
+    fresh = _new_keys_only(first, stored, key="gkgrecordid", max_keys=sum(counts.values()))
     new_rows = curate_rows(fresh, loaded_at=loaded_at, batch_id=batch_id)
 
     # 6. Materialize the new rows once, then append them to the archive.
@@ -195,16 +196,17 @@ def keep_first_period(winners: DataFrame, key: str = "gkgrecordid") -> DataFrame
 
 def load_range(raw: DataFrame, archive_path: str, start, end, loaded_at=None,
                batch_id: str = DEFAULT_BATCH_ID, inclusive_end: bool = True,
-               run_dir: str | None = None) -> tuple[DataFrame, int]:
+               run_dir: str | None = None, base_path: str | None = None) -> tuple[DataFrame, int]:
     """Load one partition-date range into the archive.
 
     Returns ``(appended rows, rows extracted before dedup)``.  A batch whose
     winners include a NULL id or an invalid date writes nothing (empty result).
+    ``base_path`` names a read-only earlier snapshot of the archive.
     ``inclusive_end=True`` reads ``[start, end]`` as the original loader did;
     pass False for the half-open ``[start, end)``.
     """
     spark = raw.sparkSession
-    stored = read_archive(spark, archive_path)
+    stored = read_archive(spark, archive_path, base_path)
     res = load_periods(raw, stored, [(_as_date(start), _as_date(end))], None, archive_path,
                        loaded_at, batch_id, inclusive_end, run_dir)
     return res.appended, int(sum(res.counts.values()))
@@ -213,7 +215,7 @@ def load_range(raw: DataFrame, archive_path: str, start, end, loaded_at=None,
 def run_calendar(raw: DataFrame, archive_path: str, ledger: DataFrame, key: str, grain: str,
                  start, end, loaded_at=None, batch_id: str = DEFAULT_BATCH_ID,
                  inclusive_end: bool = True, run_dir: str | None = None,
-                 extra_periods: list | None = None) -> LoadResult:
+                 extra_periods: list | None = None, base_path: str | None = None) -> LoadResult:
     """Load every pending period of ``[start, end]`` and fold outcomes into the ledger.
 
     The pending list is collected: it is bounded by the calendar (one row per
@@ -225,7 +227,7 @@ def run_calendar(raw: DataFrame, archive_path: str, ledger: DataFrame, key: str,
     for p in extra_periods or []:
         if p not in periods:
             periods.append(p)
-    stored = read_archive(spark, archive_path)
+    stored = read_archive(spark, archive_path, base_path)
     res = load_periods(raw, stored, periods, grain, archive_path, loaded_at, batch_id,
                        inclusive_end, run_dir)
     processed_at = loaded_at if loaded_at is not None else dt.datetime.now()
@@ -240,28 +242,31 @@ BACKFILL_START = dt.date(2015, 2, 1)
 
 def backfill_monthly(raw: DataFrame, archive_path: str, ledger_path: str, today,
                      start=BACKFILL_START, loaded_at=None, batch_id: str = DEFAULT_BATCH_ID,
-                     inclusive_end: bool = True, run_dir: str | None = None) -> LoadResult:
+                     inclusive_end: bool = True, run_dir: str | None = None,
+                     base_path: str | None = None, base_ledger_path: str | None = None) -> LoadResult:
     """Resumable monthly backfill from ``start`` through the month of ``today``.
 
     Every month without a 'done' ledger row is loaded; a failed month writes
     nothing, is recorded as 'error' and does not stop the others.  The ledger
-    is written only after the articles.
+    is written only after the articles.  ``base_path`` and ``base_ledger_path``
+    name read-only earlier snapshots of the archive and the ledger.
     """
     from pressvault.schema import MONTHLY_LEDGER_KEY
     from pressvault.sources.ledger import read_ledger, write_ledger
 
     spark = raw.sparkSession
     key = MONTHLY_LEDGER_KEY
-    ledger = read_ledger(spark, ledger_path, key)
+    ledger = read_ledger(spark, ledger_path, key, base_ledger_path)
     res = run_calendar(raw, archive_path, ledger, key, "month", start, _as_date(today),
-                       loaded_at, batch_id, inclusive_end, run_dir)
+                       loaded_at, batch_id, inclusive_end, run_dir, base_path=base_path)
     res.ledger = write_ledger(res.ledger, ledger_path, key)
     return res
 
 
 def catch_up_daily(raw: DataFrame, archive_path: str, ledger_path: str, today,
                    loaded_at=None, batch_id: str = DEFAULT_BATCH_ID, inclusive_end: bool = True,
-                   retry_gaps: bool = False, run_dir: str | None = None) -> LoadResult:
+                   retry_gaps: bool = False, run_dir: str | None = None,
+                   base_path: str | None = None, base_ledger_path: str | None = None) -> LoadResult:
     """Daily catch-up: each day after the archive's newest article through yesterday.
 
     Does nothing when the archive is empty or already current.  Days with a
@@ -275,9 +280,9 @@ def catch_up_daily(raw: DataFrame, archive_path: str, ledger_path: str, today,
     spark = raw.sparkSession
     key = DAILY_LEDGER_KEY
     today = _as_date(today)
-    stored = read_archive(spark, archive_path)
+    stored = read_archive(spark, archive_path, base_path)
     mark = stored.agg(F.to_date(F.max("published_at")).alias("d")).collect()[0]["d"]
-    ledger = read_ledger(spark, ledger_path, key)
+    ledger = read_ledger(spark, ledger_path, key, base_ledger_path)
     empty = spark.createDataFrame([], ARTICLE_SCHEMA)
     no_outcomes = spark.createDataFrame([], "period_start date, ok boolean, rows_loaded int")
     if mark is None:
@@ -292,7 +297,8 @@ def catch_up_daily(raw: DataFrame, archive_path: str, ledger_path: str, today,
     if first_day > last_day and not extra:
         return LoadResult(empty, no_outcomes, ledger, {}, [])
     res = run_calendar(raw, archive_path, ledger, key, "day", first_day, last_day,
-                       loaded_at, batch_id, inclusive_end, run_dir, extra_periods=extra)
+                       loaded_at, batch_id, inclusive_end, run_dir, extra_periods=extra,
+                       base_path=base_path)
     res.ledger = write_ledger(res.ledger, ledger_path, key)
     return res
 

@@ -25,15 +25,25 @@ def _has_data(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
-def read_archive(spark: SparkSession, path: str) -> DataFrame:
+def read_archive(spark: SparkSession, path: str, base_path: str | None = None) -> DataFrame:
     """The archive's 17 columns; an absent location reads as an empty archive.
 
-    Works for both a month-partitioned folder written by this package and a
-    plain Parquet file or folder holding the 17 columns.
+    ``path`` is the month-partitioned location this package appends to.
+    ``base_path`` optionally names a read-only earlier snapshot (any Parquet
+    file or folder with the 17 columns) that is read together with it, so an
+    existing archive is extended in place of being copied.
     """
-    if not _has_data(spark, path):
+    parts = []
+    if base_path is not None:
+        parts.append(spark.read.parquet(base_path).select(*ARTICLE_COLUMNS))
+    if _has_data(spark, path):
+        parts.append(spark.read.parquet(path).select(*ARTICLE_COLUMNS))
+    if not parts:
         return spark.createDataFrame([], ARTICLE_SCHEMA)
-    return spark.read.parquet(path).select(*ARTICLE_COLUMNS)
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
 
 
 def write_articles(articles: DataFrame, path: str, mode: str = "append") -> None:

@@ -47,10 +47,11 @@ def _write_pointer(spark: SparkSession, path: str, version: str) -> None:
     fs.rename(tmp, hpath)
 
 
-def read_ledger(spark: SparkSession, path: str, key: str) -> DataFrame:
+def read_ledger(spark: SparkSession, path: str, key: str, base_path: str | None = None) -> DataFrame:
     """Current version of a ledger folder, or a plain Parquet ledger file.
 
-    An absent location reads as an empty ledger.
+    When ``path`` holds no ledger yet, the read-only ``base_path`` (an earlier
+    ledger) is read instead; with neither, the ledger is empty.
     """
     schema = ledger_schema(key)
     version = _read_pointer(spark, path)
@@ -58,6 +59,8 @@ def read_ledger(spark: SparkSession, path: str, key: str) -> DataFrame:
         return spark.read.schema(schema).parquet(f"{path}/{version}")
     fs, hpath = _fs(spark, path)
     if not fs.exists(hpath):
+        if base_path is not None:
+            return read_ledger(spark, base_path, key)
         return spark.createDataFrame([], schema)
     return spark.read.parquet(path).select(*schema.fieldNames())
 

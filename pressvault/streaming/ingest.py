@@ -29,7 +29,8 @@ from pressvault.streaming.source import read_feed_stream
 
 
 def ingest_batch(batch: DataFrame, batch_id: int, archive_path: str, quarantine_path: str,
-                 loaded_at=None, batch_label: str = DEFAULT_BATCH_ID) -> None:
+                 loaded_at=None, batch_label: str = DEFAULT_BATCH_ID,
+                 base_path: str | None = None) -> None:
     """Process one micro-batch: quarantine bad rows, append new ids."""
     spark = batch.sparkSession
     relevant = filter_relevant(batch.select(*FEED_COLUMNS))
@@ -40,7 +41,8 @@ def ingest_batch(batch: DataFrame, batch_id: int, archive_path: str, quarantine_
         (flagged.where("_bad").drop("_bad")
             .write.mode("overwrite").parquet(f"{quarantine_path}/batch={batch_id}"))
         winners = keep_most_complete(flagged.where(~F.col("_bad")).drop("_bad"))
-        fresh = _new_keys_only(winners, read_archive(spark, archive_path), key="gkgrecordid")
+        fresh = _new_keys_only(winners, read_archive(spark, archive_path, base_path),
+                               key="gkgrecordid")
         rows = curate_rows(fresh, loaded_at=loaded_at, batch_id=batch_label)
         append_articles(rows, archive_path)
     finally:
@@ -50,13 +52,15 @@ def ingest_batch(batch: DataFrame, batch_id: int, archive_path: str, quarantine_
 def start_ingest(spark: SparkSession, source_path: str, archive_path: str, checkpoint_path: str,
                  quarantine_path: str, loaded_at=None, batch_label: str = DEFAULT_BATCH_ID,
                  available_now: bool = True, processing_time: str | None = None,
-                 max_files_per_trigger: int | None = None) -> StreamingQuery:
+                 max_files_per_trigger: int | None = None,
+                 base_path: str | None = None) -> StreamingQuery:
     """Start the ingestion stream; ``available_now`` processes what has arrived
-    and stops (a scheduled catch-up), otherwise it runs on ``processing_time``."""
+    and stops (a scheduled catch-up), otherwise it runs on ``processing_time``.
+    ``base_path`` names a read-only earlier snapshot of the archive."""
     stream = read_feed_stream(spark, source_path, max_files_per_trigger)
     writer = (stream.writeStream
               .foreachBatch(lambda df, bid: ingest_batch(df, bid, archive_path, quarantine_path,
-                                                         loaded_at, batch_label))
+                                                         loaded_at, batch_label, base_path))
               .option("checkpointLocation", checkpoint_path))
     if available_now:
         writer = writer.trigger(availableNow=True)
