@@ -1,8 +1,12 @@
 """Approximate aggregates and sampling: cheap at any archive size.
 
-Distinct outlets use HyperLogLog++ (``approx_count_distinct``), tone
+Distinct outlets use a DataSketches HLL sketch (``hll_sketch_agg``), tone
 percentiles a Greenwald-Khanna summary (``percentile_approx``); both are
 mergeable aggregation buffers, so months of any size combine map-side.
+
+The HLL sketch is chosen over ``approx_count_distinct`` because it keeps
+exact coupon lists while a month has few distinct values, so small months get
+exact counts; large months get about 1% relative error at the default size.
 """
 
 from __future__ import annotations
@@ -12,18 +16,20 @@ from pyspark.sql import functions as F
 
 from pressvault.operators.reports import month_of
 
-# Relative standard deviation of the distinct-count sketch (about 1%).
-DISTINCT_RSD = 0.01
+# log2 of the HLL sketch's register count: 2^14 registers, about 0.8%
+# relative standard error, at most 16 KB per group.
+HLL_LG_K = 14
 # Percentile accuracy: rank error at most n / accuracy.
 PERCENTILE_ACCURACY = 10_000
 
 
-def approx_distinct_outlets_monthly(articles: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_distinct_outlets_monthly(articles: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
     """Per publication month: exact articles, approximate distinct outlets."""
     return (articles.where(F.col("published_at").isNotNull())
             .groupBy(month_of().alias("month"))
             .agg(F.count(F.lit(1)).alias("n_articles"),
-                 F.approx_count_distinct("media_outlet", rsd).alias("approx_outlets")))
+                 F.hll_sketch_estimate(F.hll_sketch_agg("media_outlet", lg_k))
+                 .cast("bigint").alias("approx_outlets")))
 
 
 def approx_tone_quantiles_monthly(articles: DataFrame,
