@@ -55,6 +55,41 @@ def location_catalog(articles: DataFrame) -> DataFrame:
         F.sum("n").alias("n_mentions"), F.count(F.lit(1)).alias("n_articles"))
 
 
+def _natural_id(*cols) -> F.Column:
+    """Stable id of a natural key: SHA-256 of its fields, NULL kept apart from ''."""
+    parts = [F.coalesce(F.concat(F.lit("v"), F.col(c).cast("string")), F.lit("-")) for c in cols]
+    return F.sha2(F.concat_ws("\u0001", *parts), 256)
+
+
+def entity_tables(articles: DataFrame) -> dict[str, DataFrame]:
+    """The archive as normalized tables: four catalogs and four link tables.
+
+    Catalogs (``themes``, ``organizations``, ``persons``, ``locations``) hold
+    one row per distinct value with a stable id (a SHA-256 of the natural key,
+    so independent runs and appends agree without a global sequence) and its
+    article counts; link tables (``article_themes``, ``article_organizations``,
+    ``article_persons``, ``article_locations``) join articles to those ids and
+    double as inverted indexes.  Everything is derived lazily from the nested
+    archive; nothing is collected.
+    """
+    tables = {}
+    for column, value, plural in (("theme_codes", "theme_code", "themes"),
+                                  ("organization_names", "organization_name", "organizations"),
+                                  ("person_names", "person_name", "persons")):
+        id_col = f"{value}_id"
+        tables[plural] = (value_catalog(articles, column, value)
+                          .select(_natural_id(value).alias(id_col), "*"))
+        tables[f"article_{plural}"] = (value_links(articles, column, value)
+                                       .select("gkg_record_id", _natural_id(value).alias(id_col)))
+    tables["locations"] = (location_catalog(articles)
+                           .select(_natural_id(*LOCATION_PLACE_FIELDS).alias("location_id"), "*"))
+    links = location_links(articles)
+    tables["article_locations"] = links.select(
+        "gkg_record_id", "position", _natural_id(*LOCATION_PLACE_FIELDS).alias("location_id"),
+        "lat", "long", "char_offset")
+    return tables
+
+
 def _name_key(s: str | None) -> str | None:
     if s is None:
         return None

@@ -36,17 +36,24 @@ def time_range(start=None, end=None, partitioned: bool = False) -> Column:
 
     With ``partitioned=True`` the matching month-partition bounds are added,
     which Catalyst cannot infer from the timestamp filter itself.
+
+    The condition is a plain conjunction of comparisons on bare columns (a
+    NULL result drops the row in a filter), so Catalyst pushes it to the
+    Parquet scan and prunes partitions; wrapping it in a function would not.
     """
-    cond = F.lit(True)
+    parts = []
     if start is not None:
-        cond = cond & (F.col("published_at") >= _ts(start))
+        parts.append(F.col("published_at") >= _ts(start))
         if partitioned:
-            cond = cond & (F.col(ARCHIVE_PARTITION_COLUMN) >= F.lit(_month_floor(start)))
+            parts.append(F.col(ARCHIVE_PARTITION_COLUMN) >= F.lit(_month_floor(start)))
     if end is not None:
-        cond = cond & (F.col("published_at") < _ts(end))
+        parts.append(F.col("published_at") < _ts(end))
         if partitioned:
-            cond = cond & (F.col(ARCHIVE_PARTITION_COLUMN) <= F.lit(_month_floor(end)))
-    return F.coalesce(cond, F.lit(False))
+            parts.append(F.col(ARCHIVE_PARTITION_COLUMN) <= F.lit(_month_floor(end)))
+    cond = F.lit(True)
+    for p in parts:
+        cond = cond & p
+    return cond
 
 
 def _string_array(values) -> Column:
@@ -104,7 +111,7 @@ def find_by_location(articles: DataFrame, country_code=None, adm1_code=None, adm
 
 def search_quotes(articles: DataFrame, pattern: str) -> DataFrame:
     """Articles whose raw quotations match a SQL LIKE pattern (case-sensitive)."""
-    return (articles.where(F.coalesce(F.col("mentioned_quotes").like(pattern), F.lit(False)))
+    return (articles.where(F.col("mentioned_quotes").like(pattern))
             .select("gkg_record_id", "published_at", "media_outlet", "mentioned_quotes"))
 
 
@@ -115,3 +122,40 @@ def most_frequent_values(articles: DataFrame, column: str, n: int) -> list[str]:
     counts = (articles.select(F.explode(F.array_distinct(column)).alias("v"))
               .groupBy("v").agg(F.count(F.lit(1)).alias("n")))
     return [r["v"] for r in counts.orderBy(F.desc("n"), F.asc("v")).limit(n).collect()]
+
+
+def find_articles(articles: DataFrame, start=None, end=None, outlets=None, themes=None,
+                  organizations=None, persons=None, location: dict | None = None,
+                  match: str = "any") -> DataFrame:
+    """Archive rows meeting every given criterion; ``None`` leaves one out.
+
+    - ``start``/``end``: ``start <= published_at < end``;
+    - ``outlets``: ``media_outlet`` is one of them, exactly;
+    - ``themes``, ``organizations``, ``persons``: the article's set holds any
+      (``match="any"``) or all (``match="all"``) of the listed values;
+    - ``location``: a dict of location fields (``country_code``, ``adm1_code``,
+      ``adm2_code``, ``name``, ``location_type``) that one single mention must
+      match together.
+
+    When the archive is read with its month partition column, the time bounds
+    also prune month folders.
+    """
+    if match not in ("any", "all"):
+        raise ValueError("match must be 'any' or 'all'")
+    partitioned = ARCHIVE_PARTITION_COLUMN in articles.columns
+    out = articles.where(time_range(start, end, partitioned=partitioned))
+    if outlets is not None:
+        out = out.where(F.col("media_outlet").isin(list(outlets)))
+    if themes is not None:
+        out = find_by_themes(out, themes, match)
+    for column, values in (("organization_names", organizations), ("person_names", persons)):
+        if values is None:
+            continue
+        if match == "any":
+            out = find_by_names(out, column, values)
+        else:
+            for v in dict.fromkeys(values):
+                out = out.where(F.coalesce(F.array_contains(column, F.lit(v)), F.lit(False)))
+    if location:
+        out = find_by_location(out, **location)
+    return out

@@ -179,6 +179,8 @@ def theme_share_trend(articles: DataFrame) -> DataFrame:
     Built from the sparse (theme, month) counts alone: each count contributes
     to its own month and the next two, so no theme x month grid is formed.
     Only rows where the theme appears that month or the one before are kept.
+    The month totals and the month calendar hold one row per month with
+    articles (a dozen per year), so they are broadcast.
     """
     dated = articles.where(F.col("published_at").isNotNull())
     totals = dated.groupBy(month_of().alias("month")).agg(F.count(F.lit(1)).alias("n_month"))

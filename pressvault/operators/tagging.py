@@ -11,8 +11,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pressvault.operators.joins import broadcast_if_small
+
 KIND_COLUMNS = {"theme": "theme_codes", "organization": "organization_names"}
 
+# Rule tables are curated by hand (about a hundred rows); up to this many
+# rules are broadcast, a larger table is joined by shuffle.
+RULES_BROADCAST_LIMIT = 100_000
+
 
 def _rules(rules: DataFrame) -> DataFrame:
     return (rules.where(F.col("kind").isin(list(KIND_COLUMNS)))
@@ -22,15 +28,17 @@ def _rules(rules: DataFrame) -> DataFrame:
 def thematic_tags(articles: DataFrame, rules: DataFrame) -> DataFrame:
     """One row per (article, category) with the distinct matching terms.
 
-    The rule table is curated and small, so it is broadcast; if it ever grew
-    past the broadcast threshold, AQE turns the join into a shuffle join.
+    The rule table is curated and small: it is broadcast after its size is
+    checked, so the exploded article values are matched map-side without a
+    shuffle.  A rule table past ``RULES_BROADCAST_LIMIT`` is joined by shuffle.
     """
     values = None
     for kind, column in KIND_COLUMNS.items():
         part = articles.select("gkg_record_id", F.lit(kind).alias("kind"),
                                F.explode(F.array_distinct(column)).alias("term"))
         values = part if values is None else values.unionByName(part)
-    matched = values.join(F.broadcast(_rules(rules)), ["kind", "term"])
+    matched = values.join(broadcast_if_small(_rules(rules), RULES_BROADCAST_LIMIT),
+                          ["kind", "term"])
     return (matched.groupBy("gkg_record_id", "category")
             .agg(F.array_sort(F.collect_set("term")).alias("matched_terms")))
 
@@ -42,6 +50,27 @@ def category_view(articles: DataFrame, rules: DataFrame, category: str) -> DataF
     return articles.join(ids, "gkg_record_id", "left_semi")
 
 
+def thematic_views(articles: DataFrame, rules: DataFrame,
+                   view_prefix: str = "category_") -> dict[str, DataFrame]:
+    """One DataFrame per category, each also registered as a temporary view.
+
+    The view of category ``c`` holds the archive rows tagged with ``c`` (as
+    ``category_view``) and is named ``view_prefix + c`` with characters other
+    than letters, digits and '_' replaced by '_', so SQL users can query
+    ``SELECT ... FROM category_mining``.  Only the category names reach the
+    driver; they come from the curated rule table.
+    """
+    categories = sorted(r["category"] for r in
+                        _rules(rules).select("category").distinct().collect())
+    views = {}
+    for category in categories:
+        view = category_view(articles, rules, category)
+        name = view_prefix + "".join(ch if ch.isalnum() or ch == "_" else "_" for ch in category)
+        view.createOrReplaceTempView(name)
+        views[category] = view
+    return views
+
+
 def category_monthly(articles: DataFrame, rules: DataFrame) -> DataFrame:
     """Per category and publication month: tagged articles, mean tone, share."""
     dated = articles.where(F.col("published_at").isNotNull())
@@ -75,7 +104,8 @@ def category_theme_lift(articles: DataFrame, rules: DataFrame, min_articles: int
               .select("category", F.col("term").alias("theme_code")).distinct()
               .withColumn("in_rules", F.lit(True)))
     return (both.join(n_tagged, "category").join(n_theme, "theme_code")
-            .join(F.broadcast(listed), ["category", "theme_code"], "left")
+            .join(broadcast_if_small(listed, RULES_BROADCAST_LIMIT), ["category", "theme_code"],
+                  "left")
             .select("category", "theme_code", "n_both", "n_tagged", "n_theme",
                     ((F.col("n_both") / F.col("n_tagged"))
                      / (F.col("n_theme") / F.lit(n_total))).alias("lift"),

@@ -55,7 +55,7 @@ from pressvault.sources.export import archive_documents, export_json_lines
 from pressvault.sources.feed import filter_partition_range
 from pressvault.sources.ledger import read_ledger
 from pressvault.sources.staging import stage_batch as land_batch
-from pressvault.streaming import read_daily_counts, start_daily_counts, start_ingest
+from pressvault.streaming import read_daily_counts, start_daily_counts, ingest_stream
 
 # Example parameters: the clock of a reference run, so results are repeatable.
 EXAMPLE_TODAY = dt.date(2027, 1, 1)
@@ -532,7 +532,7 @@ def stream_ingest(spark: SparkSession, tables_dir: str, loaded_at=EXAMPLE_LOADED
     """Stream the feed files into (a working copy of) the archive; return the
     rows the stream appended."""
     ws = _workspace(spark, "stream-ingest")
-    query = start_ingest(spark, tb.table_path(tables_dir, tb.FEED), ws["archive"],
+    query = ingest_stream(spark, tb.table_path(tables_dir, tb.FEED), ws["archive"],
                          f"{ws['root']}/checkpoint", f"{ws['root']}/quarantine",
                          loaded_at=loaded_at, batch_label=batch_id,
                          base_path=tb.table_path(tables_dir, tb.ARCHIVE))

@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 from pressvault.functions.casts import parse_feed_timestamp
 from pressvault.operators.dedup import keep_most_complete
 from pressvault.operators.extract import curate_rows
+from pressvault.operators.joins import new_records
 from pressvault.operators.ledger import pending_periods, upsert_ledger
 from pressvault.operators.relevance import filter_relevant
 from pressvault.schema import ARTICLE_SCHEMA, DEFAULT_BATCH_ID, FEED_TEXT_COLUMNS
@@ -40,10 +41,6 @@ from pressvault.sources.archive import append_articles, read_archive
 from pressvault.sources.feed import filter_partition_range
 from pressvault.sources.staging import stage_batch
 
-# Batch keys up to this many are broadcast to pre-filter the stored keys
-# before the anti-join; larger batches use a plain shuffled anti-join.
-BROADCAST_KEY_LIMIT = 2_000_000
-
 
 @dataclass
 class LoadResult:
@@ -112,23 +109,6 @@ def tag_periods(raw: DataFrame, periods: list[tuple[dt.date, dt.date]], grain: s
     return tagged.where(in_range).drop("period_end")
 
 
-def _new_keys_only(batch: DataFrame, stored: DataFrame, key: str = "gkg_record_id",
-                   max_keys: int | None = None) -> DataFrame:
-    """Rows of ``batch`` whose key the archive does not hold (all stored keys).
-
-    When the batch is known to hold at most ``max_keys`` keys (a bound the
-    caller has measured), and that is within ``BROADCAST_KEY_LIMIT``, the batch
-    keys are broadcast to cut the stored keys down with a map-side semi-join
-    first, so the archive's key column is scanned but never shuffled.  Without
-    a small bound, a shuffled anti-join handles any size.
-    """
-    stored_keys = stored.select(F.col("gkg_record_id").alias(key))
-    if max_keys is not None and max_keys <= BROADCAST_KEY_LIMIT:
-        batch_keys = F.broadcast(batch.select(key))
-        stored_keys = stored_keys.join(batch_keys, key, "left_semi")
-    return batch.join(stored_keys, key, "left_anti")
-
-
 def load_periods(raw: DataFrame, stored: DataFrame, periods: list[tuple[dt.date, dt.date]],
                  grain: str | None, archive_path: str | None, loaded_at=None,
                  batch_id: str = DEFAULT_BATCH_ID, inclusive_end: bool = True,
@@ -170,7 +150,7 @@ def load_periods(raw: DataFrame, stored: DataFrame, periods: list[tuple[dt.date,
     # 5. Earliest surviving period per id, then only ids not stored yet.
     good = winners.where(~F.col("period_start").isin(failed)) if failed else winners
     first = keep_first_period(good.drop("_bad"))
-    fresh = _new_keys_only(first, stored, key="gkgrecordid", max_keys=sum(counts.values()))
+    fresh = new_records(first, stored, max_keys=sum(counts.values()))
     new_rows = curate_rows(fresh, loaded_at=loaded_at, batch_id=batch_id)
 
     # 6. Materialize the new rows once, then append them to the archive.

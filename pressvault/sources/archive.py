@@ -25,21 +25,34 @@ def _has_data(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
-def read_archive(spark: SparkSession, path: str, base_path: str | None = None) -> DataFrame:
+def read_archive(spark: SparkSession, path: str, base_path: str | None = None,
+                 with_month: bool = False) -> DataFrame:
     """The archive's 17 columns; an absent location reads as an empty archive.
 
     ``path`` is the month-partitioned location this package appends to.
     ``base_path`` optionally names a read-only earlier snapshot (any Parquet
     file or folder with the 17 columns) that is read together with it, so an
-    existing archive is extended in place of being copied.
+    existing archive is extended in place of being copied.  ``with_month``
+    keeps the month partition column, so that lookups bounding it prune
+    month folders.
     """
+    def month_of(df: DataFrame) -> list:
+        if not with_month:
+            return []
+        if ARCHIVE_PARTITION_COLUMN in df.columns:
+            return [F.col(ARCHIVE_PARTITION_COLUMN)]
+        return [F.trunc(F.to_date("published_at"), "month").alias(ARCHIVE_PARTITION_COLUMN)]
+
     parts = []
     if base_path is not None:
-        parts.append(spark.read.parquet(base_path).select(*ARTICLE_COLUMNS))
+        base = spark.read.parquet(base_path)
+        parts.append(base.select(*ARTICLE_COLUMNS, *month_of(base)))
     if _has_data(spark, path):
-        parts.append(spark.read.parquet(path).select(*ARTICLE_COLUMNS))
+        own = spark.read.parquet(path)
+        parts.append(own.select(*ARTICLE_COLUMNS, *month_of(own)))
     if not parts:
-        return spark.createDataFrame([], ARTICLE_SCHEMA)
+        empty = spark.createDataFrame([], ARTICLE_SCHEMA)
+        return empty.select(*ARTICLE_COLUMNS, *month_of(empty))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -1,6 +1,6 @@
 """Structured Streaming jobs over feed files as they arrive."""
 
 from pressvault.streaming.daily_counts import read_daily_counts, start_daily_counts
-from pressvault.streaming.ingest import start_ingest
+from pressvault.streaming.ingest import ingest_stream
 
-__all__ = ["read_daily_counts", "start_daily_counts", "start_ingest"]
+__all__ = ["ingest_stream", "read_daily_counts", "start_daily_counts"]

@@ -21,8 +21,8 @@ from pyspark.sql.streaming import StreamingQuery
 from pressvault.functions.casts import parse_feed_timestamp
 from pressvault.operators.dedup import keep_most_complete
 from pressvault.operators.extract import curate_rows
+from pressvault.operators.joins import new_records
 from pressvault.operators.relevance import filter_relevant
-from pressvault.plans.load import _new_keys_only
 from pressvault.schema import DEFAULT_BATCH_ID, FEED_COLUMNS
 from pressvault.sources.archive import append_articles, read_archive
 from pressvault.streaming.source import read_feed_stream
@@ -41,15 +41,19 @@ def ingest_batch(batch: DataFrame, batch_id: int, archive_path: str, quarantine_
         (flagged.where("_bad").drop("_bad")
             .write.mode("overwrite").parquet(f"{quarantine_path}/batch={batch_id}"))
         winners = keep_most_complete(flagged.where(~F.col("_bad")).drop("_bad"))
-        fresh = _new_keys_only(winners, read_archive(spark, archive_path, base_path),
-                               key="gkgrecordid")
+        # The micro-batch is cached, so its size is cheap to measure; a bounded
+        # batch probes the archive with broadcast keys instead of shuffling
+        # every stored key.
+        n_rows = flagged.count()
+        fresh = new_records(winners, read_archive(spark, archive_path, base_path),
+                            max_keys=n_rows)
         rows = curate_rows(fresh, loaded_at=loaded_at, batch_id=batch_label)
         append_articles(rows, archive_path)
     finally:
         flagged.unpersist()
 
 
-def start_ingest(spark: SparkSession, source_path: str, archive_path: str, checkpoint_path: str,
+def ingest_stream(spark: SparkSession, source_path: str, archive_path: str, checkpoint_path: str,
                  quarantine_path: str, loaded_at=None, batch_label: str = DEFAULT_BATCH_ID,
                  available_now: bool = True, processing_time: str | None = None,
                  max_files_per_trigger: int | None = None,

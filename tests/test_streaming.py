@@ -8,7 +8,7 @@ import pytest
 
 from pressvault.plans import tables as tb
 from pressvault.sources.archive import read_archive
-from pressvault.streaming import read_daily_counts, start_daily_counts, start_ingest
+from pressvault.streaming import read_daily_counts, start_daily_counts, ingest_stream
 
 VALID = "^[0-9]{8}([01][0-9]|2[0-3])[0-5][0-9][0-5][0-9]$"
 RELEVANT = ("(coalesce(contains(v2locations, '#CI#'), false) "
@@ -35,7 +35,7 @@ def test_stream_ingest_resumes_without_duplicates(spark, request, which):
     base = tb.table_path(tables_dir, tb.ARCHIVE)
 
     def run():
-        q = start_ingest(spark, inbox, archive, f"{root}/checkpoint", f"{root}/quarantine",
+        q = ingest_stream(spark, inbox, archive, f"{root}/checkpoint", f"{root}/quarantine",
                          base_path=base)
         q.awaitTermination()
 
