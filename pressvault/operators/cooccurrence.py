@@ -13,13 +13,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def _frequent_links(articles: DataFrame, column: str, min_articles: int,
-                    extra: tuple[str, ...] = ()) -> DataFrame:
-    """(article, value) links of values held by at least ``min_articles`` articles."""
+def _frequent_values(articles: DataFrame, column: str, min_articles: int,
+                     extra: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
+    """``(links, frequent)``: (article, value) links of values held by at least
+    ``min_articles`` articles, and those values with their article counts."""
     links = articles.select("gkg_record_id", *extra, F.explode(F.array_distinct(column)).alias("v"))
     frequent = (links.groupBy("v").agg(F.count(F.lit(1)).alias("n_v"))
                 .where(F.col("n_v") >= min_articles))
-    return links.join(frequent, "v")
+    return links.join(frequent.select("v"), "v"), frequent
+
+
+def _frequent_links(articles: DataFrame, column: str, min_articles: int,
+                    extra: tuple[str, ...] = ()) -> DataFrame:
+    """(article, value) links of values held by at least ``min_articles`` articles."""
+    return _frequent_values(articles, column, min_articles, extra)[0]
 
 
 def _pairs_of(sorted_values: Column) -> Column:
@@ -32,8 +39,7 @@ def _pairs_of(sorted_values: Column) -> Column:
 
 def value_pairs(articles: DataFrame, column: str, min_articles: int) -> DataFrame:
     """``(a, b, n_both, n_a, n_b)`` for pairs held together by >= min_articles articles."""
-    links = _frequent_links(articles, column, min_articles)
-    counts = links.select("v", "n_v").distinct()
+    links, counts = _frequent_values(articles, column, min_articles)
     per_article = (links.groupBy("gkg_record_id")
                    .agg(F.array_sort(F.collect_list("v")).alias("vs"))
                    .where(F.size("vs") >= 2))

@@ -29,10 +29,30 @@ def audit_location_blocks(raw: DataFrame) -> DataFrame:
                  F.count(F.when(first_in_row, 1)).alias("n_rows")))
 
 
+def row_fingerprint(columns) -> F.Column:
+    """A 32-byte SHA-256 fingerprint of text columns, NULL distinct from ''.
+
+    Each value is written with its length in front (``V<len>:<text>``, or
+    ``N`` for NULL) before hashing, so the encoding is injective and two rows
+    share a fingerprint only if they are equal column by column (barring a
+    SHA-256 collision).  Grouping by the fingerprint moves 32 bytes per row
+    through the shuffle instead of every text column.
+    """
+    parts = [F.when(F.col(c).isNull(), F.lit("N"))
+              .otherwise(F.concat(F.lit("V"), F.length(c).cast("string"), F.lit(":"), F.col(c)))
+             for c in columns]
+    return F.unhex(F.sha2(F.concat(*parts), 256))
+
+
 def audit_duplicate_ids(raw: DataFrame) -> DataFrame:
-    """Ids delivered more than once: copies, distinct versions, distinct days."""
+    """Ids delivered more than once: copies, distinct versions, distinct days.
+
+    Versions are compared by fingerprint (``row_fingerprint``), and both
+    distinct counts run in two aggregation steps, (id, value) then id, so an
+    id delivered millions of times is combined map-side.
+    """
     keyed = raw.where(F.col("gkgrecordid").isNotNull())
-    version = F.struct(*[F.col(c) for c in FEED_TEXT_COLUMNS]).alias("version")
+    version = row_fingerprint(FEED_TEXT_COLUMNS).alias("version")
     versions = (keyed.groupBy("gkgrecordid", version).agg(F.count(F.lit(1)).alias("n"))
                 .groupBy("gkgrecordid").agg(F.sum("n").alias("n_copies"),
                                             F.count(F.lit(1)).alias("n_versions"))
