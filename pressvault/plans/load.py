@@ -142,8 +142,9 @@ def load_periods(raw: DataFrame, stored: DataFrame, periods: list[tuple[dt.date,
     bad = F.col("gkgrecordid").isNull() | (
         F.col("date").isNotNull() & parse_feed_timestamp("date").isNull())
     winners_path = f"{run_dir}/winners"
-    winners.withColumn("_bad", bad).write.mode("overwrite").parquet(winners_path)
-    winners = spark.read.parquet(winners_path)
+    flagged = winners.withColumn("_bad", bad)
+    flagged.write.mode("overwrite").parquet(winners_path)
+    winners = spark.read.schema(flagged.schema).parquet(winners_path)
     failed = sorted(r["period_start"] for r in
                     winners.where("_bad").select("period_start").distinct().collect())
 
@@ -195,26 +196,54 @@ def load_range(raw: DataFrame, archive_path: str, start, end, loaded_at=None,
 def run_calendar(raw: DataFrame, archive_path: str, ledger: DataFrame, key: str, grain: str,
                  start, end, loaded_at=None, batch_id: str = DEFAULT_BATCH_ID,
                  inclusive_end: bool = True, run_dir: str | None = None,
-                 extra_periods: list | None = None, base_path: str | None = None) -> LoadResult:
+                 extra_periods: list | None = None, base_path: str | None = None,
+                 ledger_path: str | None = None,
+                 periods_per_job: int | None = None) -> LoadResult:
     """Load every pending period of ``[start, end]`` and fold outcomes into the ledger.
 
     The pending list is collected: it is bounded by the calendar (one row per
     month or day), and its bounds drive partition pruning.
+
+    ``periods_per_job`` splits the pending periods, in ascending order, into
+    consecutive chunks loaded one after another; each chunk is one set-based
+    plan that sees the archive the earlier chunks left, so the result is the
+    same as a single plan.  A chunk bounds what one job scans and shuffles
+    (a few months of the feed instead of all of it), and with ``ledger_path``
+    the ledger is written after every chunk, so a stopped run resumes from the
+    first chunk it did not finish.
     """
+    from pressvault.sources.ledger import write_ledger
+
     spark = raw.sparkSession
+    run_dir = run_dir or work_dir(spark, "load")
     pend = pending_periods(ledger, start, end, grain, key)
     periods = [(r["period_start"], r["period_end"]) for r in pend.collect()]
     for p in extra_periods or []:
         if p not in periods:
             periods.append(p)
-    stored = read_archive(spark, archive_path, base_path)
-    res = load_periods(raw, stored, periods, grain, archive_path, loaded_at, batch_id,
-                       inclusive_end, run_dir)
+    periods.sort()
     processed_at = loaded_at if loaded_at is not None else dt.datetime.now()
     if isinstance(processed_at, str):
         processed_at = dt.datetime.fromisoformat(processed_at)
-    res.ledger = upsert_ledger(ledger, res.outcomes, key, processed_at)
-    return res
+    size = periods_per_job or max(len(periods), 1)
+    chunks = [periods[i:i + size] for i in range(0, len(periods), size)] or [[]]
+    results = []
+    for i, chunk in enumerate(chunks):
+        stored = read_archive(spark, archive_path, base_path)
+        chunk_dir = run_dir if len(chunks) == 1 else f"{run_dir}/chunk-{i:05d}"
+        res = load_periods(raw, stored, chunk, grain, archive_path, loaded_at, batch_id,
+                           inclusive_end, chunk_dir)
+        ledger = upsert_ledger(ledger, res.outcomes, key, processed_at)
+        if ledger_path is not None:
+            ledger = write_ledger(ledger, ledger_path, key)
+        results.append(res)
+    appended, outcomes = results[0].appended, results[0].outcomes
+    for res in results[1:]:
+        appended = appended.unionByName(res.appended)
+        outcomes = outcomes.unionByName(res.outcomes)
+    counts = {k: v for res in results for k, v in res.counts.items()}
+    failed = sorted(f for res in results for f in res.failed)
+    return LoadResult(appended, outcomes, ledger, counts, failed)
 
 
 BACKFILL_START = dt.date(2015, 2, 1)
@@ -223,30 +252,32 @@ BACKFILL_START = dt.date(2015, 2, 1)
 def backfill_monthly(raw: DataFrame, archive_path: str, ledger_path: str, today,
                      start=BACKFILL_START, loaded_at=None, batch_id: str = DEFAULT_BATCH_ID,
                      inclusive_end: bool = True, run_dir: str | None = None,
-                     base_path: str | None = None, base_ledger_path: str | None = None) -> LoadResult:
+                     base_path: str | None = None, base_ledger_path: str | None = None,
+                     periods_per_job: int | None = None) -> LoadResult:
     """Resumable monthly backfill from ``start`` through the month of ``today``.
 
     Every month without a 'done' ledger row is loaded; a failed month writes
     nothing, is recorded as 'error' and does not stop the others.  The ledger
     is written only after the articles.  ``base_path`` and ``base_ledger_path``
     name read-only earlier snapshots of the archive and the ledger.
+    ``periods_per_job`` loads the pending months in chunks (see ``run_calendar``).
     """
     from pressvault.schema import MONTHLY_LEDGER_KEY
-    from pressvault.sources.ledger import read_ledger, write_ledger
+    from pressvault.sources.ledger import read_ledger
 
     spark = raw.sparkSession
     key = MONTHLY_LEDGER_KEY
     ledger = read_ledger(spark, ledger_path, key, base_ledger_path)
-    res = run_calendar(raw, archive_path, ledger, key, "month", start, _as_date(today),
-                       loaded_at, batch_id, inclusive_end, run_dir, base_path=base_path)
-    res.ledger = write_ledger(res.ledger, ledger_path, key)
-    return res
+    return run_calendar(raw, archive_path, ledger, key, "month", start, _as_date(today),
+                        loaded_at, batch_id, inclusive_end, run_dir, base_path=base_path,
+                        ledger_path=ledger_path, periods_per_job=periods_per_job)
 
 
 def catch_up_daily(raw: DataFrame, archive_path: str, ledger_path: str, today,
                    loaded_at=None, batch_id: str = DEFAULT_BATCH_ID, inclusive_end: bool = True,
                    retry_gaps: bool = False, run_dir: str | None = None,
-                   base_path: str | None = None, base_ledger_path: str | None = None) -> LoadResult:
+                   base_path: str | None = None, base_ledger_path: str | None = None,
+                   periods_per_job: int | None = None) -> LoadResult:
     """Daily catch-up: each day after the archive's newest article through yesterday.
 
     Does nothing when the archive is empty or already current.  Days with a
@@ -255,7 +286,7 @@ def catch_up_daily(raw: DataFrame, archive_path: str, ledger_path: str, today,
     original loader never revisits.
     """
     from pressvault.schema import DAILY_LEDGER_KEY
-    from pressvault.sources.ledger import read_ledger, write_ledger
+    from pressvault.sources.ledger import read_ledger
 
     spark = raw.sparkSession
     key = DAILY_LEDGER_KEY
@@ -276,20 +307,20 @@ def catch_up_daily(raw: DataFrame, archive_path: str, ledger_path: str, today,
                        .select(key).collect()]
     if first_day > last_day and not extra:
         return LoadResult(empty, no_outcomes, ledger, {}, [])
-    res = run_calendar(raw, archive_path, ledger, key, "day", first_day, last_day,
-                       loaded_at, batch_id, inclusive_end, run_dir, extra_periods=extra,
-                       base_path=base_path)
-    res.ledger = write_ledger(res.ledger, ledger_path, key)
-    return res
+    return run_calendar(raw, archive_path, ledger, key, "day", first_day, last_day,
+                        loaded_at, batch_id, inclusive_end, run_dir, extra_periods=extra,
+                        base_path=base_path, ledger_path=ledger_path,
+                        periods_per_job=periods_per_job)
 
 
 def rebuild_archive(raw: DataFrame, archive_path: str, ledger_path: str, today,
                     start=BACKFILL_START, loaded_at=None, batch_id: str = DEFAULT_BATCH_ID,
-                    inclusive_end: bool = True, run_dir: str | None = None) -> LoadResult:
+                    inclusive_end: bool = True, run_dir: str | None = None,
+                    periods_per_job: int | None = None) -> LoadResult:
     """Rebuild an archive from scratch over the whole feed, month by month.
 
     ``archive_path`` and ``ledger_path`` must be fresh locations; the result
     equals a monthly backfill over an empty archive and an empty ledger.
     """
     return backfill_monthly(raw, archive_path, ledger_path, today, start, loaded_at, batch_id,
-                            inclusive_end, run_dir)
+                            inclusive_end, run_dir, periods_per_job=periods_per_job)

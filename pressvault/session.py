@@ -15,10 +15,46 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # Streaming state (ids already counted per day) can grow with the feed;
+    # RocksDB keeps it on local disk and in the checkpoint, not on the heap.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
 
+# Target bytes per task for scans and shuffles: large enough to amortize task
+# start-up, small enough to sort and aggregate without heavy spilling.
+TARGET_PARTITION_BYTES = 256 * 1024 * 1024
+
+
+# Beyond this many shuffle partitions the map-output bookkeeping (maps x
+# reducers) dominates; larger inputs should be loaded in period chunks.
+MAX_SHUFFLE_PARTITIONS = 100_000
+
+
+def sizing_conf(input_bytes: int, total_cores: int,
+                partition_bytes: int = TARGET_PARTITION_BYTES,
+                max_partitions: int = MAX_SHUFFLE_PARTITIONS) -> dict:
+    """Scan and shuffle settings for a job reading about ``input_bytes``.
+
+    The initial shuffle partition count gives every task about
+    ``partition_bytes`` of input (never fewer than two tasks per core, never
+    more than ``max_partitions``); AQE then coalesces small partitions and
+    splits skewed ones at run time.  ``input_bytes`` is what one job reads:
+    for a backfill loaded in chunks of a few months, a chunk of the feed, not
+    all of it.
+    """
+    partitions = min(max_partitions,
+                     max(2 * total_cores, -(-input_bytes // partition_bytes)))
+    size = f"{partition_bytes // (1024 * 1024)}m"
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": size,
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": size,
+        "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
+    }
+
 
 def build_session(master: str | None = None, app_name: str = "pressvault",
                   shuffle_partitions: int | None = None,

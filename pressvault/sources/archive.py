@@ -8,10 +8,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pressvault.schema import ARCHIVE_PARTITION_COLUMN, ARTICLE_COLUMNS, ARTICLE_SCHEMA
 
 
+_ARCHIVE_FILE_SCHEMA = T.StructType(
+    ARTICLE_SCHEMA.fields + [T.StructField(ARCHIVE_PARTITION_COLUMN, T.DateType())])
+
+
 def with_partition_column(articles: DataFrame) -> DataFrame:
     """Add the month partition column derived from ``published_at``."""
     return articles.withColumn(
@@ -48,7 +53,9 @@ def read_archive(spark: SparkSession, path: str, base_path: str | None = None,
         base = spark.read.parquet(base_path)
         parts.append(base.select(*ARTICLE_COLUMNS, *month_of(base)))
     if _has_data(spark, path):
-        own = spark.read.parquet(path)
+        # The archive's own layout is known, so it is read by schema: a folder
+        # that holds no data file yet (only empty appends) reads as empty.
+        own = spark.read.schema(_ARCHIVE_FILE_SCHEMA).parquet(path)
         parts.append(own.select(*ARTICLE_COLUMNS, *month_of(own)))
     if not parts:
         empty = spark.createDataFrame([], ARTICLE_SCHEMA)

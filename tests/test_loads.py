@@ -92,3 +92,51 @@ def test_load_range_matches_sequential_model(spark, request, which):
     expected, _ = run_periods(tables_dir, [(start, end)], _stored_ids(tables_dir))
     got = _got(jobs.load_range(spark, tables_dir, start=start, end=end))
     assert got == {k: (v[1], v[2]) for k, v in expected.items()}
+
+
+def _rows(df):
+    return sorted((r["gkg_record_id"], r["url"], r["tone_raw"], r["published_at"])
+                  for r in df.collect())
+
+
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+@pytest.mark.parametrize("chunk", [1, 7])
+def test_backfill_in_chunks_equals_one_plan(spark, request, tmp_path, which, chunk):
+    from pressvault.plans import load as loads
+    from pressvault.plans import tables as tb
+
+    tables_dir = request.getfixturevalue(which)
+    feed = tb.feed(spark, tables_dir)
+    base = tb.table_path(tables_dir, tb.ARCHIVE)
+    base_ledger = tb.table_path(tables_dir, tb.MONTHLY_LEDGER)
+    loaded_at = dt.datetime(2027, 1, 1)
+    runs = {}
+    for name, size in (("whole", None), ("chunked", chunk)):
+        root = tmp_path / name
+        res = loads.backfill_monthly(feed, str(root / "archive"), str(root / "ledger"), TODAY,
+                                     loaded_at=loaded_at, run_dir=str(root / "run"),
+                                     base_path=base, base_ledger_path=base_ledger,
+                                     periods_per_job=size)
+        runs[name] = (_rows(res.appended), sorted(tuple(r) for r in res.ledger.collect()),
+                      res.counts, res.failed)
+    assert runs["whole"] == runs["chunked"]
+
+
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+def test_catch_up_in_chunks_equals_one_plan(spark, request, tmp_path, which):
+    from pressvault.plans import load as loads
+    from pressvault.plans import tables as tb
+
+    tables_dir = request.getfixturevalue(which)
+    feed = tb.feed(spark, tables_dir)
+    base = tb.table_path(tables_dir, tb.ARCHIVE)
+    base_ledger = tb.table_path(tables_dir, tb.DAILY_LEDGER)
+    runs = {}
+    for name, size in (("whole", None), ("chunked", 10)):
+        root = tmp_path / name
+        res = loads.catch_up_daily(feed, str(root / "archive"), str(root / "ledger"), TODAY,
+                                   loaded_at=dt.datetime(2027, 1, 1), run_dir=str(root / "run"),
+                                   base_path=base, base_ledger_path=base_ledger,
+                                   periods_per_job=size)
+        runs[name] = (_rows(res.appended), sorted(tuple(r) for r in res.ledger.collect()))
+    assert runs["whole"] == runs["chunked"]
