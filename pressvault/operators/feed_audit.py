@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 from pressvault.functions.casts import parse_feed_timestamp
 from pressvault.functions.fields import blocks
 from pressvault.operators.relevance import filter_relevant
-from pressvault.schema import FEED_COLUMNS, FEED_TEXT_COLUMNS
+from pressvault.schema import FEED_COLUMNS, FEED_TEXT_COLUMNS, LOCATION_TYPE
+
+LOCATION_ARRAY_TYPE = "array<" + LOCATION_TYPE.simpleString() + ">"
 
 
 def audit_location_blocks(raw: DataFrame) -> DataFrame:
@@ -44,6 +46,38 @@ def row_fingerprint(columns) -> F.Column:
     return F.unhex(F.sha2(F.concat(*parts), 256))
 
 
+def location_block_repairs(raw: DataFrame) -> DataFrame:
+    """Every location block that does not have nine fields, with what the
+    positional reading stores for it, for review.
+
+    One row per such block of every feed row (repeats kept): the id, delivery
+    day, 1-based position among the row's non-blank blocks, field count, the
+    raw block, and the parsed type, name, country, latitude, longitude,
+    feature id and offset exactly as the archive stores them.  An extra field
+    shifts the later values (a ten-field block can store its feature id as
+    the longitude); a missing field leaves them blank or NULL.  Row-local: no
+    shuffle.
+    """
+    from pressvault.functions.fields import parse_locations
+
+    parsed = raw.select(
+        "gkgrecordid", "partition_date",
+        F.arrays_zip(blocks("v2locations").alias("block"),
+                     F.coalesce(parse_locations("v2locations"),
+                                F.array().cast(LOCATION_ARRAY_TYPE)).alias("m")).alias("z"))
+    exploded = parsed.select("gkgrecordid", "partition_date",
+                             F.posexplode("z").alias("pos", "e"))
+    n_fields = F.size(F.split(F.col("e.block"), "#", -1))
+    return (exploded.where(n_fields != 9)
+            .select("gkgrecordid", "partition_date",
+                    (F.col("pos") + 1).cast("int").alias("position"),
+                    n_fields.cast("int").alias("n_fields"),
+                    F.col("e.block").alias("block"),
+                    *[F.col(f"e.m.{f}").alias(f) for f in
+                      ("location_type", "name", "country_code", "lat", "long", "feature_id",
+                       "char_offset")]))
+
+
 def audit_duplicate_ids(raw: DataFrame) -> DataFrame:
     """Ids delivered more than once: copies, distinct versions, distinct days.
 

@@ -81,3 +81,35 @@ def relevance_breakdown(raw: DataFrame, country: str = DEFAULT_COUNTRY,
                  n(F.col("b") & ~F.col("a")).alias("n_outlet_only"),
                  n(F.col("a") & F.col("b")).alias("n_both"),
                  n(~F.col("a") & ~F.col("b")).alias("n_neither")))
+
+
+def outlet_relevance_mix(raw: DataFrame, country: str = DEFAULT_COUNTRY,
+                         tld: str = DEFAULT_TLD) -> DataFrame:
+    """Per outlet with at least one relevant row: how its rows are admitted.
+
+    Counts rows admitted by the location test only, by the outlet test only,
+    by both, and rows not admitted; ``domain_match`` tells whether the outlet
+    really ends in ``.tld`` and ``look_alike`` whether it only contains it
+    (``x.club``), which makes every row of that outlet relevant by accident.
+    Outlets compare exactly; a NULL outlet is one group.  A partial
+    aggregation per outlet, so an outlet holding a large share of the feed is
+    combined map-side.
+    """
+    a, b = location_test(country), outlet_test(tld)
+
+    def n(cond: Column) -> Column:
+        return F.count(F.when(cond, 1))
+
+    outlet = F.col("outlet")
+    contains = F.coalesce(outlet.contains(f".{tld}"), F.lit(False))
+    domain = F.coalesce(outlet.endswith(f".{tld}"), F.lit(False))
+    counts = (raw.select(F.col("sourcecommonname").alias("outlet"), a.alias("a"), b.alias("b"))
+              .groupBy("outlet")
+              .agg(F.count(F.lit(1)).alias("n_rows"),
+                   n(F.col("a") & ~F.col("b")).alias("n_location_only"),
+                   n(F.col("b") & ~F.col("a")).alias("n_outlet_only"),
+                   n(F.col("a") & F.col("b")).alias("n_both"),
+                   n(~F.col("a") & ~F.col("b")).alias("n_neither")))
+    return (counts.where(F.col("n_rows") > F.col("n_neither"))
+            .select("outlet", "n_rows", "n_location_only", "n_outlet_only", "n_both", "n_neither",
+                    domain.alias("domain_match"), (contains & ~domain).alias("look_alike")))

@@ -191,6 +191,18 @@ def relevance_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
     return breakdown(tb.feed(spark, tables_dir))
 
 
+def outlet_relevance_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per outlet: rows admitted by location, by domain, both; look-alike domains."""
+    from pressvault.operators.relevance import outlet_relevance_mix as mix
+
+    return mix(tb.feed(spark, tables_dir))
+
+
+def location_block_repairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Location blocks without nine fields, with the values stored for them."""
+    return feed_audit.location_block_repairs(tb.feed(spark, tables_dir))
+
+
 def reconcile_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feed_audit.reconcile_archive(tb.feed(spark, tables_dir), tb.archive(spark, tables_dir))
 
@@ -305,6 +317,15 @@ def find_by_period_outlet(spark: SparkSession, tables_dir: str, start="2021-03-0
     return lookup.find_by_period_outlet(tb.archive(spark, tables_dir), start, end, outlets)
 
 
+def find_articles(spark: SparkSession, tables_dir: str, start="2020-01-01", end="2022-01-01",
+                  outlets=None, themes=("GEN_COMMENTARY", "ENV_NOT_IN_FEED"), organizations=None,
+                  persons=None, location=(("country_code", "CI"),), match="any") -> DataFrame:
+    """Combined archive lookup: every given criterion must hold."""
+    return lookup.find_articles(tb.archive(spark, tables_dir), start, end, outlets, themes,
+                                organizations, persons, dict(location) if location else None,
+                                match)
+
+
 def find_by_theme_any(spark: SparkSession, tables_dir: str,
                       themes=("GEN_COMMENTARY", "ENV_NOT_IN_FEED"), start="2020-01-01",
                       end="2021-01-01") -> DataFrame:
