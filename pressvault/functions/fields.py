@@ -46,17 +46,12 @@ def distinct_codes(c) -> Column:
     No trimming, case folding or Unicode normalization; a block ',12' yields ''.
     Never NULL: no blocks give [].
 
-    Works on the whole string with three compiled regular expressions instead
-    of one per block: blank blocks are squeezed out first (so a block that
-    strips to '' is still kept), then every block's final offset is removed in
-    one pass, and only then is the text split.
+    Each non-blank block is stripped on its own with one anchored regular
+    expression (compiled once per task); on long theme lists this is several
+    times faster than rewriting the whole string with a look-ahead pattern.
     """
-    text = F.coalesce(_col(c), F.lit(""))
-    squeezed = F.regexp_replace(F.regexp_replace(text, ";{2,}", ";"), r"^;|;\z", "")
-    stripped = F.regexp_replace(squeezed, r",[0-9]+(?=;|\z)", "")
-    values = F.when(squeezed == F.lit(""), F.array().cast("array<string>")).otherwise(
-        F.split(stripped, ";", -1))
-    return F.array_sort(F.array_distinct(values))
+    stripped = F.transform(blocks(c), lambda b: F.regexp_replace(b, OFFSET_SUFFIX, ""))
+    return F.array_sort(F.array_distinct(stripped))
 
 
 def _null_when_empty(arr: Column, parsed: Column) -> Column:
