@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pressvault.operators.cooccurrence import value_pairs
-from pressvault.session import work_dir
+from pressvault.session import remove_written_folder, work_dir
 
 CHECKPOINT_EVERY = 4
 
@@ -32,6 +32,12 @@ def _cut(df: DataFrame, i: int) -> DataFrame:
     return df
 
 
+def _source_folder(df: DataFrame) -> str | None:
+    """The folder a DataFrame written by ``_materialize`` was read from."""
+    files = df.inputFiles()
+    return files[0].rsplit("/", 1)[0] if files else None
+
+
 def connected_components(edges: DataFrame, max_iterations: int = 200) -> DataFrame:
     """``(node, component)``: the smallest node of each connected component.
 
@@ -43,6 +49,8 @@ def connected_components(edges: DataFrame, max_iterations: int = 200) -> DataFra
         edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
     both = _cut(both, 0)
     labels = both.select(F.col("src").alias("node")).distinct().withColumn("label", F.col("node"))
+    spark = edges.sparkSession
+    previous_cut = None
     for i in range(1, max_iterations + 1):
         offers = (both.join(labels.withColumnRenamed("node", "src"), "src")
                   .select(F.col("dst").alias("node"), "label"))
@@ -51,6 +59,12 @@ def connected_components(edges: DataFrame, max_iterations: int = 200) -> DataFra
         changed = (new.join(labels.withColumnRenamed("label", "old"), "node")
                    .where(F.col("label") != F.col("old")).limit(1).count())
         labels = new
+        if i % CHECKPOINT_EVERY == 0:
+            # The earlier written labels fed only plans that are now written
+            # out themselves; drop them so iterations do not pile up.
+            if previous_cut is not None:
+                remove_written_folder(spark, previous_cut)
+            previous_cut = _source_folder(labels)
         if changed == 0:
             break
     return labels.withColumnRenamed("label", "component")
@@ -97,6 +111,8 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-11,
             ranks = _materialize(ranks)
             delta = (ranks.join(last_checked.withColumnRenamed("rank", "old"), "node")
                      .agg(F.sum(F.abs(F.col("rank") - F.col("old")))).collect()[0][0])
+            # The previous written ranks fed only the chain now written out.
+            remove_written_folder(ranks.sparkSession, _source_folder(last_checked))
             last_checked = ranks
             if delta is not None and delta < tol:
                 break

@@ -36,7 +36,7 @@ from pressvault.operators.joins import new_records
 from pressvault.operators.ledger import pending_periods, upsert_ledger
 from pressvault.operators.relevance import filter_relevant
 from pressvault.schema import ARTICLE_SCHEMA, DEFAULT_BATCH_ID, FEED_TEXT_COLUMNS
-from pressvault.session import work_dir
+from pressvault.session import remove_written_folder, work_dir
 from pressvault.sources.archive import append_articles, read_archive
 from pressvault.sources.feed import filter_partition_range
 from pressvault.sources.staging import stage_batch
@@ -161,6 +161,10 @@ def load_periods(raw: DataFrame, stored: DataFrame, periods: list[tuple[dt.date,
     if archive_path is not None:
         append_articles(appended, archive_path)
 
+    # The winners table has served validation and the new rows; nothing reads
+    # it any more, so it does not stay behind in the shared folder.
+    remove_written_folder(spark, winners_path)
+
     outcome_rows = [(p[0], p[0] not in failed, int(counts.get(p[0], 0))) for p in periods]
     outcomes = spark.createDataFrame(outcome_rows, "period_start date, ok boolean, rows_loaded int")
     return LoadResult(appended, outcomes, None, counts, failed)
@@ -236,6 +240,10 @@ def run_calendar(raw: DataFrame, archive_path: str, ledger: DataFrame, key: str,
         ledger = upsert_ledger(ledger, res.outcomes, key, processed_at)
         if ledger_path is not None:
             ledger = write_ledger(ledger, ledger_path, key)
+        if i > 0:
+            # Staging holds one batch: the finished chunk's batch replaces the
+            # one before it, so a long backfill never keeps a copy of the feed.
+            remove_written_folder(spark, f"{run_dir}/chunk-{i - 1:05d}/staging")
         results.append(res)
     appended, outcomes = results[0].appended, results[0].outcomes
     for res in results[1:]:

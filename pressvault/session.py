@@ -104,3 +104,18 @@ def ensure_dir(path: str) -> None:
     p = local_path(path)
     if "://" not in p:
         os.makedirs(p, exist_ok=True)
+
+
+def remove_written_folder(spark: SparkSession, path: str | None) -> None:
+    """Delete a folder this package wrote earlier in the same job run.
+
+    Only for intermediate results whose readers are gone (a superseded graph
+    iteration, a load's winners table); callers never pass a path that came
+    from their own caller, a setting or the data.
+    """
+    if not path:
+        return
+    hpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
+    if fs.exists(hpath):
+        fs.delete(hpath, True)

@@ -232,3 +232,22 @@ def test_export_round_trip(spark, odd_dir):
             assert [m["name"] for m in d["location_mentions"]] == [m["name"] for m in a["location_mentions"]]
         if a["published_at"] is not None:
             assert dt.datetime.fromisoformat(d["published_at"]) == a["published_at"]
+
+
+def test_graph_iterations_do_not_pile_up(spark, small_dir):
+    import os
+
+    from pressvault.session import checkpoint_root, local_path
+
+    root = os.path.join(local_path(checkpoint_root(spark)), "pressvault")
+
+    def graph_folders():
+        if not os.path.isdir(root):
+            return set()
+        return {d for d in os.listdir(root) if d.startswith("graph-")}
+
+    before = graph_folders()
+    jobs.person_centrality(spark, small_dir).collect()
+    jobs.organization_comention_components(spark, small_dir).collect()
+    # Each run keeps its edge table and its last written iteration only.
+    assert len(graph_folders() - before) <= 4

@@ -140,3 +140,21 @@ def test_catch_up_in_chunks_equals_one_plan(spark, request, tmp_path, which):
                                    periods_per_job=size)
         runs[name] = (_rows(res.appended), sorted(tuple(r) for r in res.ledger.collect()))
     assert runs["whole"] == runs["chunked"]
+
+
+def test_chunked_backfill_keeps_only_the_last_staged_batch(spark, small_dir, tmp_path):
+    import os
+
+    from pressvault.plans import load as loads
+    from pressvault.plans import tables as tb
+
+    run = tmp_path / "run"
+    loads.backfill_monthly(tb.feed(spark, small_dir), str(tmp_path / "archive"),
+                           str(tmp_path / "ledger"), TODAY, loaded_at=dt.datetime(2027, 1, 1),
+                           run_dir=str(run), periods_per_job=50)
+    chunks = sorted(os.listdir(run))
+    assert len(chunks) == 3
+    staged = [c for c in chunks if os.path.exists(run / c / "staging")]
+    assert staged == [chunks[-1]]
+    assert not any(os.path.exists(run / c / "winners") for c in chunks)
+    assert all(os.path.exists(run / c / "new_articles") for c in chunks)
