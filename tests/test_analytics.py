@@ -251,3 +251,20 @@ def test_graph_iterations_do_not_pile_up(spark, small_dir):
     jobs.organization_comention_components(spark, small_dir).collect()
     # Each run keeps its edge table and its last written iteration only.
     assert len(graph_folders() - before) <= 4
+
+
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+@pytest.mark.parametrize("min_articles", [5, 50])
+def test_matrix_free_ridge_equals_direct_solve(spark, request, which, min_articles):
+    from pressvault.operators import models
+    from pressvault.plans import tables as tb
+
+    arts = tb.archive(spark, request.getfixturevalue(which))
+    direct = {r["theme_code"]: (r["coefficient"], r["n_articles"]) for r in
+              models.ridge_by_theme(arts, min_articles).collect()}
+    iterative = {r["theme_code"]: (r["coefficient"], r["n_articles"]) for r in
+                 models.ridge_by_theme(arts, min_articles, direct_max_features=0).collect()}
+    assert set(direct) == set(iterative)
+    for k, (b, n) in direct.items():
+        assert iterative[k][1] == n
+        assert abs(iterative[k][0] - b) < 1e-7 * max(1.0, abs(b))
