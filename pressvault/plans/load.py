@@ -202,7 +202,8 @@ def run_calendar(raw: DataFrame, archive_path: str, ledger: DataFrame, key: str,
                  inclusive_end: bool = True, run_dir: str | None = None,
                  extra_periods: list | None = None, base_path: str | None = None,
                  ledger_path: str | None = None,
-                 periods_per_job: int | None = None) -> LoadResult:
+                 periods_per_job: int | None = None,
+                 closed_before: dt.date | None = None) -> LoadResult:
     """Load every pending period of ``[start, end]`` and fold outcomes into the ledger.
 
     The pending list is collected: it is bounded by the calendar (one row per
@@ -215,6 +216,11 @@ def run_calendar(raw: DataFrame, archive_path: str, ledger: DataFrame, key: str,
     (a few months of the feed instead of all of it), and with ``ledger_path``
     the ledger is written after every chunk, so a stopped run resumes from the
     first chunk it did not finish.
+
+    ``closed_before`` (a date, usually today) records only closed periods: a
+    period whose batch still reads partitions from that day on is loaded, but
+    its outcome is not written to the ledger, so the next run loads it again
+    and picks up rows delivered since (stored ids are never added twice).
     """
     from pressvault.sources.ledger import write_ledger
 
@@ -237,7 +243,14 @@ def run_calendar(raw: DataFrame, archive_path: str, ledger: DataFrame, key: str,
         chunk_dir = run_dir if len(chunks) == 1 else f"{run_dir}/chunk-{i:05d}"
         res = load_periods(raw, stored, chunk, grain, archive_path, loaded_at, batch_id,
                            inclusive_end, chunk_dir)
-        ledger = upsert_ledger(ledger, res.outcomes, key, processed_at)
+        recorded = res.outcomes
+        if closed_before is not None:
+            last_read = {p[0]: (p[1] if inclusive_end else p[1] - dt.timedelta(days=1))
+                         for p in chunk}
+            closed = [ps for ps, last in last_read.items() if last < closed_before]
+            recorded = recorded.where(F.col("period_start").isin(closed)) if closed else \
+                recorded.limit(0)
+        ledger = upsert_ledger(ledger, recorded, key, processed_at)
         if ledger_path is not None:
             ledger = write_ledger(ledger, ledger_path, key)
         if i > 0:
@@ -261,7 +274,7 @@ def backfill_monthly(raw: DataFrame, archive_path: str, ledger_path: str, today,
                      start=BACKFILL_START, loaded_at=None, batch_id: str = DEFAULT_BATCH_ID,
                      inclusive_end: bool = True, run_dir: str | None = None,
                      base_path: str | None = None, base_ledger_path: str | None = None,
-                     periods_per_job: int | None = None) -> LoadResult:
+                     periods_per_job: int | None = None, closed_only: bool = False) -> LoadResult:
     """Resumable monthly backfill from ``start`` through the month of ``today``.
 
     Every month without a 'done' ledger row is loaded; a failed month writes
@@ -269,6 +282,9 @@ def backfill_monthly(raw: DataFrame, archive_path: str, ledger_path: str, today,
     is written only after the articles.  ``base_path`` and ``base_ledger_path``
     name read-only earlier snapshots of the archive and the ledger.
     ``periods_per_job`` loads the pending months in chunks (see ``run_calendar``).
+    ``closed_only=True`` still loads the current, unfinished month but does
+    not mark it done, so a later run revisits it; by default every processed
+    month is recorded, as the original loader did.
     """
     from pressvault.schema import MONTHLY_LEDGER_KEY
     from pressvault.sources.ledger import read_ledger
@@ -276,22 +292,26 @@ def backfill_monthly(raw: DataFrame, archive_path: str, ledger_path: str, today,
     spark = raw.sparkSession
     key = MONTHLY_LEDGER_KEY
     ledger = read_ledger(spark, ledger_path, key, base_ledger_path)
-    return run_calendar(raw, archive_path, ledger, key, "month", start, _as_date(today),
+    today = _as_date(today)
+    return run_calendar(raw, archive_path, ledger, key, "month", start, today,
                         loaded_at, batch_id, inclusive_end, run_dir, base_path=base_path,
-                        ledger_path=ledger_path, periods_per_job=periods_per_job)
+                        ledger_path=ledger_path, periods_per_job=periods_per_job,
+                        closed_before=today if closed_only else None)
 
 
 def catch_up_daily(raw: DataFrame, archive_path: str, ledger_path: str, today,
                    loaded_at=None, batch_id: str = DEFAULT_BATCH_ID, inclusive_end: bool = True,
                    retry_gaps: bool = False, run_dir: str | None = None,
                    base_path: str | None = None, base_ledger_path: str | None = None,
-                   periods_per_job: int | None = None) -> LoadResult:
+                   periods_per_job: int | None = None, closed_only: bool = False) -> LoadResult:
     """Daily catch-up: each day after the archive's newest article through yesterday.
 
     Does nothing when the archive is empty or already current.  Days with a
     'done' ledger row are skipped.  With ``retry_gaps=True`` it also retries
     ledger days in 'error' that lie before the high-water mark, which the
-    original loader never revisits.
+    original loader never revisits.  ``closed_only=True`` does not mark done a
+    day whose batch reads today's still-growing partition (yesterday, with the
+    inclusive end), so the next run loads it again.
     """
     from pressvault.schema import DAILY_LEDGER_KEY
     from pressvault.sources.ledger import read_ledger
@@ -318,17 +338,19 @@ def catch_up_daily(raw: DataFrame, archive_path: str, ledger_path: str, today,
     return run_calendar(raw, archive_path, ledger, key, "day", first_day, last_day,
                         loaded_at, batch_id, inclusive_end, run_dir, extra_periods=extra,
                         base_path=base_path, ledger_path=ledger_path,
-                        periods_per_job=periods_per_job)
+                        periods_per_job=periods_per_job,
+                        closed_before=today if closed_only else None)
 
 
 def rebuild_archive(raw: DataFrame, archive_path: str, ledger_path: str, today,
                     start=BACKFILL_START, loaded_at=None, batch_id: str = DEFAULT_BATCH_ID,
                     inclusive_end: bool = True, run_dir: str | None = None,
-                    periods_per_job: int | None = None) -> LoadResult:
+                    periods_per_job: int | None = None, closed_only: bool = False) -> LoadResult:
     """Rebuild an archive from scratch over the whole feed, month by month.
 
     ``archive_path`` and ``ledger_path`` must be fresh locations; the result
     equals a monthly backfill over an empty archive and an empty ledger.
     """
     return backfill_monthly(raw, archive_path, ledger_path, today, start, loaded_at, batch_id,
-                            inclusive_end, run_dir, periods_per_job=periods_per_job)
+                            inclusive_end, run_dir, periods_per_job=periods_per_job,
+                            closed_only=closed_only)

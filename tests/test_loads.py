@@ -158,3 +158,39 @@ def test_chunked_backfill_keeps_only_the_last_staged_batch(spark, small_dir, tmp
     assert staged == [chunks[-1]]
     assert not any(os.path.exists(run / c / "winners") for c in chunks)
     assert all(os.path.exists(run / c / "new_articles") for c in chunks)
+
+
+@pytest.mark.parametrize("inclusive_end", [True, False])
+def test_closed_only_backfill_revisits_open_months(spark, odd_dir, tmp_path, inclusive_end):
+    from pressvault.plans import load as loads
+    from pressvault.plans import tables as tb
+
+    feed = tb.feed(spark, odd_dir)
+    today = dt.date(2026, 11, 1)
+    kwargs = dict(loaded_at=dt.datetime(2027, 1, 1), inclusive_end=inclusive_end,
+                  base_path=tb.table_path(odd_dir, tb.ARCHIVE),
+                  base_ledger_path=tb.table_path(odd_dir, tb.MONTHLY_LEDGER))
+    plain = loads.backfill_monthly(feed, str(tmp_path / "a1"), str(tmp_path / "l1"), today,
+                                   run_dir=str(tmp_path / "r1"), **kwargs)
+    closed = loads.backfill_monthly(feed, str(tmp_path / "a2"), str(tmp_path / "l2"), today,
+                                    run_dir=str(tmp_path / "r2"), closed_only=True, **kwargs)
+    assert _rows(plain.appended) == _rows(closed.appended)
+    before = {r["month_start"]: r for r in
+              spark.read.parquet(tb.table_path(odd_dir, tb.MONTHLY_LEDGER)).collect()}
+    ledger = {r["month_start"]: r for r in closed.ledger.collect()}
+    # The current month is open; with the inclusive end the month before it
+    # also reads today's partition.  Neither is recorded as processed.
+    open_months = [dt.date(2026, 11, 1)] + ([dt.date(2026, 10, 1)] if inclusive_end else [])
+    for m in open_months:
+        assert ledger.get(m) == before.get(m)
+    assert all(r["month_start"] in ledger for r in plain.ledger.collect()
+               if r["month_start"] not in open_months)
+    # A second run reloads the open months and adds nothing already stored.
+    again = loads.backfill_monthly(feed, str(tmp_path / "a2"), str(tmp_path / "l2"), today,
+                                   run_dir=str(tmp_path / "r3"), closed_only=True, **kwargs)
+    assert again.appended.count() == 0
+    processed_first = {r["period_start"] for r in closed.outcomes.collect()}
+    assert set(open_months) <= processed_first
+    errors = {m for m, r in ledger.items() if r["status"] == "error"}
+    processed_again = {r["period_start"] for r in again.outcomes.collect()}
+    assert processed_again == ({m for m in open_months if m in processed_first} | errors)
