@@ -187,7 +187,7 @@ def load_range(raw: DataFrame, archive_path: str, start, end, loaded_at=None,
     Returns ``(appended rows, rows extracted before dedup)``.  A batch whose
     winners include a NULL id or an invalid date writes nothing (empty result).
     ``base_path`` names a read-only earlier snapshot of the archive.
-    ``inclusive_end=True`` reads ``[start, end]`` as the original loader did;
+    ``inclusive_end=True`` reads ``[start, end]``, both days included (the default);
     pass False for the half-open ``[start, end)``.
     """
     spark = raw.sparkSession
@@ -284,7 +284,7 @@ def backfill_monthly(raw: DataFrame, archive_path: str, ledger_path: str, today,
     ``periods_per_job`` loads the pending months in chunks (see ``run_calendar``).
     ``closed_only=True`` still loads the current, unfinished month but does
     not mark it done, so a later run revisits it; by default every processed
-    month is recorded, as the original loader did.
+    month is recorded.
     """
     from pressvault.schema import MONTHLY_LEDGER_KEY
     from pressvault.sources.ledger import read_ledger
@@ -309,7 +309,7 @@ def catch_up_daily(raw: DataFrame, archive_path: str, ledger_path: str, today,
     Does nothing when the archive is empty or already current.  Days with a
     'done' ledger row are skipped.  With ``retry_gaps=True`` it also retries
     ledger days in 'error' that lie before the high-water mark, which the
-    original loader never revisits.  ``closed_only=True`` does not mark done a
+    catch-up would otherwise never revisit.  ``closed_only=True`` does not mark done a
     day whose batch reads today's still-growing partition (yesterday, with the
     inclusive end), so the next run loads it again.
     """

@@ -1,4 +1,8 @@
-"""Field parsers on hand-made rows, including malformed ones."""
+"""Field parsers on hand-made rows, including malformed ones.
+
+Every input here is made up for the tests: invented themes, names, places
+and amounts, some deliberately corrupted to exercise the tolerant parsing.
+"""
 
 import datetime as dt
 

@@ -8,7 +8,7 @@ import pytest
 
 from pressvault.plans import tables as tb
 from pressvault.sources.archive import read_archive
-from pressvault.streaming import read_daily_counts, start_daily_counts, ingest_stream
+from pressvault.streaming import ingest_stream, read_daily_counts, start_daily_counts
 
 VALID = "^[0-9]{8}([01][0-9]|2[0-3])[0-5][0-9][0-5][0-9]$"
 RELEVANT = ("(coalesce(contains(v2locations, '#CI#'), false) "
