@@ -172,22 +172,27 @@ def invalid_rows_quarantine(spark: SparkSession, tables_dir: str,
 
 
 def audit_location_blocks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Location blocks counted by number of '#'-fields, exposing blocks that shift values."""
     return feed_audit.audit_location_blocks(tb.feed(spark, tables_dir))
 
 
 def audit_duplicate_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ids delivered more than once: copies, distinct versions, distinct delivery days."""
     return feed_audit.audit_duplicate_ids(tb.feed(spark, tables_dir))
 
 
 def late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per delivery month: rows, rows delivered after their publication day, how late."""
     return feed_audit.late_arrivals(tb.feed(spark, tables_dir))
 
 
 def cross_month_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Relevant ids whose copies arrive in more than one monthly batch (first writer wins)."""
     return feed_audit.cross_month_duplicates(tb.feed(spark, tables_dir))
 
 
 def relevance_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per delivery month: rows admitted by location only, outlet only, both, neither."""
     return breakdown(tb.feed(spark, tables_dir))
 
 
@@ -204,6 +209,7 @@ def location_block_repairs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def reconcile_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per publication month: stored ids gone from the feed, relevant feed ids not stored."""
     return feed_audit.reconcile_archive(tb.feed(spark, tables_dir), tb.archive(spark, tables_dir))
 
 
@@ -314,6 +320,7 @@ def verify_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 def find_by_period_outlet(spark: SparkSession, tables_dir: str, start="2021-03-01 00:00:00",
                           end="2021-04-01 00:00:00",
                           outlets=("vientosur24.cl", "VIENTOSUR24.CL")) -> DataFrame:
+    """Archive rows published in [start, end) by one of the outlets, compared exactly."""
     return lookup.find_by_period_outlet(tb.archive(spark, tables_dir), start, end, outlets)
 
 
@@ -329,11 +336,13 @@ def find_articles(spark: SparkSession, tables_dir: str, start="2020-01-01", end=
 def find_by_theme_any(spark: SparkSession, tables_dir: str,
                       themes=("GEN_COMMENTARY", "ENV_NOT_IN_FEED"), start="2020-01-01",
                       end="2021-01-01") -> DataFrame:
+    """Archive rows carrying at least one of the themes, optionally in a time range."""
     return lookup.find_by_themes(tb.archive(spark, tables_dir), themes, "any", start, end)
 
 
 def find_by_theme_all(spark: SparkSession, tables_dir: str,
                       themes=("GEN_MEDIA_NOTE", "GEN_OFFICIAL_VOICE", "GEN_COMMENTARY")) -> DataFrame:
+    """Archive rows carrying every one of the themes."""
     return lookup.find_by_themes(tb.archive(spark, tables_dir), themes, "all")
 
 
@@ -355,140 +364,173 @@ def find_by_person(spark: SparkSession, tables_dir: str, persons=None) -> DataFr
 
 def find_by_location(spark: SparkSession, tables_dir: str, country_code="CI", adm1_code="CI05",
                      adm2_code=None, name=None, location_type=4) -> DataFrame:
+    """Archive rows with one location mention matching all given fields at once."""
     return lookup.find_by_location(tb.archive(spark, tables_dir), country_code, adm1_code,
                                    adm2_code, name, location_type)
 
 
 def search_quotes(spark: SparkSession, tables_dir: str, pattern="%water%río%") -> DataFrame:
+    """Articles whose raw quotations match a SQL LIKE pattern."""
     return lookup.search_quotes(tb.archive(spark, tables_dir), pattern)
 
 
 def thematic_tags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Research categories per article from the curated theme and organization rules."""
     return tagging.thematic_tags(tb.archive(spark, tables_dir), tb.rules(spark, tables_dir))
 
 
 def category_view(spark: SparkSession, tables_dir: str, category="mining") -> DataFrame:
+    """The archive rows tagged with one category (a thematic view)."""
     return tagging.category_view(tb.archive(spark, tables_dir), tb.rules(spark, tables_dir), category)
 
 
 def category_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per category and month: tagged articles, their mean tone, share of the month."""
     return tagging.category_monthly(tb.archive(spark, tables_dir), tb.rules(spark, tables_dir))
 
 
 def category_theme_lift(spark: SparkSession, tables_dir: str, min_articles=10) -> DataFrame:
+    """Themes over-represented among a category's articles, to refine its rules."""
     return tagging.category_theme_lift(tb.archive(spark, tables_dir), tb.rules(spark, tables_dir),
                                        min_articles)
 
 
 def theme_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of archive articles carrying each theme code."""
     return reports.theme_frequency(tb.archive(spark, tables_dir))
 
 
 def generic_themes(spark: SparkSession, tables_dir: str, threshold=0.25) -> DataFrame:
+    """Theme codes carried by at least ``threshold`` of all articles."""
     return reports.generic_themes(tb.archive(spark, tables_dir), threshold)
 
 
 def corpus_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row: articles, time span, undated articles, distinct outlets."""
     return reports.corpus_summary(tb.archive(spark, tables_dir))
 
 
 def yearly_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Articles and distinct outlets per publication year."""
     return reports.yearly_coverage(tb.archive(spark, tables_dir))
 
 
 def coverage_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pearson correlation across years of article volume and outlet count."""
     return reports.coverage_correlation(tb.archive(spark, tables_dir))
 
 
 def theme_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Theme codes with article counts and first and last appearance."""
     return catalogs.value_catalog(tb.archive(spark, tables_dir), "theme_codes", "theme_code")
 
 
 def organization_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Organization spellings with article counts and first and last appearance."""
     return catalogs.value_catalog(tb.archive(spark, tables_dir), "organization_names",
                                   "organization_name")
 
 
 def person_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Person spellings with article counts and first and last appearance."""
     return catalogs.value_catalog(tb.archive(spark, tables_dir), "person_names", "person_name")
 
 
 def location_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct places mentioned, with mention and article counts."""
     return catalogs.location_catalog(tb.archive(spark, tables_dir))
 
 
 def article_theme_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Article-to-theme link table (an inverted index over themes)."""
     return catalogs.value_links(tb.archive(spark, tables_dir), "theme_codes", "theme_code")
 
 
 def article_organization_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Article-to-organization link table."""
     return catalogs.value_links(tb.archive(spark, tables_dir), "organization_names",
                                 "organization_name")
 
 
 def article_person_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Article-to-person link table."""
     return catalogs.value_links(tb.archive(spark, tables_dir), "person_names", "person_name")
 
 
 def article_location_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per location mention with its position in the article."""
     return catalogs.location_links(tb.archive(spark, tables_dir))
 
 
 def organization_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Spellings of one organization grouped by a normalized key, with the commonest."""
     return catalogs.name_variants(tb.archive(spark, tables_dir), "organization_names")
 
 
 def person_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Spellings of one person grouped by a normalized key, with the commonest."""
     return catalogs.name_variants(tb.archive(spark, tables_dir), "person_names")
 
 
 def outlet_monthly_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Articles per outlet per publication month."""
     return reports.outlet_monthly_volume(tb.archive(spark, tables_dir))
 
 
 def top_outlets_yearly(spark: SparkSession, tables_dir: str, k=5) -> DataFrame:
+    """The k outlets with most articles per year, ties included (dense rank)."""
     return catalogs.yearly_top_outlets(tb.archive(spark, tables_dir), k)
 
 
 def top_organizations_monthly(spark: SparkSession, tables_dir: str, k=10) -> DataFrame:
+    """The k most mentioned organization spellings per month, ties included."""
     return catalogs.monthly_top_values(tb.archive(spark, tables_dir), "organization_names",
                                        "organization_name", k)
 
 
 def top_persons_monthly(spark: SparkSession, tables_dir: str, k=10) -> DataFrame:
+    """The k most mentioned person spellings per month, ties included."""
     return catalogs.monthly_top_values(tb.archive(spark, tables_dir), "person_names",
                                        "person_name", k)
 
 
 def outlet_tone_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tone count, mean, sample deviation, least and greatest per outlet and month."""
     return reports.outlet_tone_monthly(tb.archive(spark, tables_dir))
 
 
 def theme_tone(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean tone of the articles carrying each theme, beside the overall mean."""
     return reports.theme_tone(tb.archive(spark, tables_dir))
 
 
 def theme_share_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly theme shares with change from the previous month and a three-month mean."""
     return reports.theme_share_trend(tb.archive(spark, tables_dir))
 
 
 def country_mentions_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Location mentions and articles per country code and month."""
     return reports.country_mentions_monthly(tb.archive(spark, tables_dir))
 
 
 def geo_grid_counts(spark: SparkSession, tables_dir: str, country="CI") -> DataFrame:
+    """Location mentions binned into one-degree latitude/longitude cells."""
     return reports.geo_grid_counts(tb.archive(spark, tables_dir), country)
 
 
 def amounts_by_object(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mentioned quantities totalled per counted object."""
     return reports.amounts_by_object(tb.archive(spark, tables_dir))
 
 
 def outlet_lifespan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First and last publication, articles and active months per outlet."""
     return reports.outlet_lifespan(tb.archive(spark, tables_dir))
 
 
 def new_outlets_yearly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per year: active outlets, outlets appearing first, outlets seen last."""
     return reports.new_outlets_yearly(tb.archive(spark, tables_dir))
 
 
@@ -501,50 +543,61 @@ def export_archive_json(spark: SparkSession, tables_dir: str, path: str | None =
 
 
 def theme_cooccurrence(spark: SparkSession, tables_dir: str, min_articles=20) -> DataFrame:
+    """Theme pairs held by at least ``min_articles`` articles, with lift."""
     return cooccurrence.theme_cooccurrence(tb.archive(spark, tables_dir), min_articles)
 
 
 def organization_cooccurrence(spark: SparkSession, tables_dir: str, min_articles=5) -> DataFrame:
+    """Organization pairs named together by at least ``min_articles`` articles."""
     return cooccurrence.organization_cooccurrence(tb.archive(spark, tables_dir), min_articles)
 
 
 def person_organization_links(spark: SparkSession, tables_dir: str, min_articles=5) -> DataFrame:
+    """Person-organization pairs held together, with first co-appearance."""
     return cooccurrence.person_organization_links(tb.archive(spark, tables_dir), min_articles)
 
 
 def organization_comention_components(spark: SparkSession, tables_dir: str,
                                       min_articles=3) -> DataFrame:
+    """Connected components of the organization co-mention network."""
     comp = graph.comention_components(tb.archive(spark, tables_dir), "organization_names",
                                       min_articles)
     return comp.select(F.col("node").alias("organization_name"), "component", "component_size")
 
 
 def person_centrality(spark: SparkSession, tables_dir: str, min_articles=2) -> DataFrame:
+    """Weighted PageRank of persons in the co-mention network."""
     pr = graph.comention_centrality(tb.archive(spark, tables_dir), "person_names", min_articles)
     return pr.select(F.col("node").alias("person_name"), "rank", "degree")
 
 
 def approx_distinct_outlets_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate distinct outlets per month (HLL sketch), exact article count."""
     return sketches.approx_distinct_outlets_monthly(tb.archive(spark, tables_dir))
 
 
 def approx_tone_quantiles_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate 10th, 50th and 90th tone percentiles per month."""
     return sketches.approx_tone_quantiles_monthly(tb.archive(spark, tables_dir))
 
 
 def sample_articles_monthly(spark: SparkSession, tables_dir: str, k=20, seed=42) -> DataFrame:
+    """Seeded uniform sample of up to k articles per month, for rule curation."""
     return sketches.sample_per_month(tb.archive(spark, tables_dir), k, seed)
 
 
 def tone_model_by_theme(spark: SparkSession, tables_dir: str, min_articles=50, l2=1.0) -> DataFrame:
+    """Ridge regression of tone on frequent-theme indicators."""
     return models.ridge_by_theme(tb.archive(spark, tables_dir), min_articles, l2)
 
 
 def theme_clusters(spark: SparkSession, tables_dir: str, k=8) -> DataFrame:
+    """k-means clusters of articles by theme profile."""
     return models.theme_clusters(tb.archive(spark, tables_dir), k)
 
 
 def article_topic_model(spark: SparkSession, tables_dir: str, k=10) -> DataFrame:
+    """LDA topics over theme and organization tokens, with per-article mixtures."""
     return models.topic_model(tb.archive(spark, tables_dir), k)
 
 
