@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pressvault.session import work_dir
+
 LOCATION_PLACE_FIELDS = ["location_type", "name", "country_code", "adm1_code", "adm2_code",
                          "feature_id"]
 LOCATION_FIELDS = ["location_type", "name", "country_code", "adm1_code", "adm2_code", "lat",
@@ -109,20 +111,29 @@ def name_key(values: pd.Series) -> pd.Series:
 def name_variants(articles: DataFrame, column: str) -> DataFrame:
     """Group spellings of one name; the canonical form is the commonest variant.
 
-    Only distinct values (the catalog) go through the key function.  Keys with
-    at least two distinct spellings are reported.
+    The key function runs once per distinct value: the catalog of distinct
+    values with their keys is written under the checkpoint folder and every
+    later step reads it.  Left lazy, the optimizer would push filters inferred
+    from the joins below the per-value aggregation and run the Python key on
+    every (article, value) link instead.  Keys with at least two distinct
+    spellings are reported; articles per key are counted in two steps,
+    (key, article) then key, so a very common name is combined map-side.
     """
+    spark = articles.sparkSession
     links = value_links(articles, column, "value")
     per_value = links.groupBy("value").agg(F.count(F.lit(1)).alias("n"))
-    keyed = per_value.withColumn("name_key", name_key("value"))
-    grouped = keyed.groupBy("name_key").agg(
+    keyed_path = work_dir(spark, "name-keys")
+    per_value.withColumn("name_key", name_key("value")).write.parquet(keyed_path)
+    keyed = spark.read.schema("value string, n bigint, name_key string").parquet(keyed_path)
+    multi = (keyed.groupBy("name_key").agg(
         F.array_sort(F.collect_list("value")).alias("variants"),
         F.sort_array(F.collect_list(F.struct((-F.col("n")).alias("neg_n"),
                                              F.col("value").alias("value"))))[0]["value"]
         .alias("canonical"))
-    multi = grouped.where(F.size("variants") >= 2)
-    article_keys = (links.join(keyed.select("value", "name_key"), "value")
-                    .join(multi.select("name_key"), "name_key", "left_semi")
+        .where(F.size("variants") >= 2))
+    multi_values = keyed.join(multi.select("name_key"), "name_key", "left_semi").select(
+        "value", "name_key")
+    article_keys = (links.join(multi_values, "value")
                     .select("name_key", "gkg_record_id").distinct()
                     .groupBy("name_key").agg(F.count(F.lit(1)).alias("n_articles")))
     return multi.join(article_keys, "name_key").select("name_key", "canonical", "variants",
