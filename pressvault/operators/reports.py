@@ -179,15 +179,29 @@ def theme_share_trend(articles: DataFrame) -> DataFrame:
     Built from the sparse (theme, month) counts alone: each count contributes
     to its own month and the next two, so no theme x month grid is formed.
     Only rows where the theme appears that month or the one before are kept.
-    The month totals and the month calendar hold one row per month with
-    articles (a dozen per year), so they are broadcast.
+    The month totals hold one row per month with articles (a dozen per year):
+    they are aggregated once, the month calendar (which earlier months have
+    articles) is built from them on the driver, and it is broadcast.
     """
+    import datetime as dt
+
+    spark = articles.sparkSession
     dated = articles.where(F.col("published_at").isNotNull())
-    totals = dated.groupBy(month_of().alias("month")).agg(F.count(F.lit(1)).alias("n_month"))
+    totals = {r["month"]: r["n_month"] for r in
+              dated.groupBy(month_of().alias("month"))
+                   .agg(F.count(F.lit(1)).alias("n_month")).collect()}
+
+    def back(m: dt.date, k: int) -> dt.date:
+        y, mo = divmod(m.year * 12 + m.month - 1 - k, 12)
+        return dt.date(y, mo + 1, 1)
+
+    cal = spark.createDataFrame(
+        [(m, n, back(m, 1) in totals, back(m, 2) in totals) for m, n in totals.items()],
+        "month date, n_month bigint, has1 boolean, has2 boolean")
     counts = (dated.select(month_of().alias("month"),
                            F.explode(F.array_distinct("theme_codes")).alias("theme_code"))
               .groupBy("theme_code", "month").agg(F.count(F.lit(1)).alias("n")))
-    shares = counts.join(F.broadcast(totals), "month").select(
+    shares = counts.join(F.broadcast(cal.select("month", "n_month")), "month").select(
         "theme_code", "month", (F.col("n") / F.col("n_month")).alias("s"))
     spread = shares.select("theme_code", "s", F.explode(F.array(
         F.struct(F.lit(0).alias("lag"), F.col("month").alias("target")),
@@ -198,14 +212,7 @@ def theme_share_trend(articles: DataFrame) -> DataFrame:
                       F.max(F.when(F.col("t.lag") == 1, F.col("s"))).alias("s1"),
                       F.max(F.when(F.col("t.lag") == 2, F.col("s"))).alias("s2"))
                  .where(F.col("s0").isNotNull() | F.col("s1").isNotNull()))
-    months = totals.select("month")
-    cal = (months.join(months.select(F.add_months("month", 1).alias("month"),
-                                     F.lit(True).alias("has1")), "month", "left")
-           .join(months.select(F.add_months("month", 2).alias("month"),
-                               F.lit(True).alias("has2")), "month", "left")
-           .select("month", F.coalesce("has1", F.lit(False)).alias("has1"),
-                   F.coalesce("has2", F.lit(False)).alias("has2")))
-    j = by_target.join(F.broadcast(cal), "month")
+    j = by_target.join(F.broadcast(cal.select("month", "has1", "has2")), "month")
     s0 = F.coalesce("s0", F.lit(0.0))
     s1 = F.coalesce("s1", F.lit(0.0))
     s2 = F.coalesce("s2", F.lit(0.0))
