@@ -32,11 +32,17 @@ def thematic_tags(articles: DataFrame, rules: DataFrame) -> DataFrame:
     checked, so the exploded article values are matched map-side without a
     shuffle.  A rule table past ``RULES_BROADCAST_LIMIT`` is joined by shuffle.
     """
-    values = None
-    for kind, column in KIND_COLUMNS.items():
-        part = articles.select("gkg_record_id", F.lit(kind).alias("kind"),
-                               F.explode(F.array_distinct(column)).alias("term"))
-        values = part if values is None else values.unionByName(part)
+    # One pass over the archive: each article's themes and organizations as
+    # (kind, term) pairs, exploded together.
+    def tagged_with(kind: str):
+        return lambda t: F.struct(F.lit(kind).alias("kind"), t.alias("term"))
+
+    pairs = F.concat(*[
+        F.transform(F.coalesce(F.array_distinct(column), F.array().cast("array<string>")),
+                    tagged_with(kind))
+        for kind, column in KIND_COLUMNS.items()])
+    values = (articles.select("gkg_record_id", F.explode(pairs).alias("p"))
+              .select("gkg_record_id", "p.kind", "p.term"))
     matched = values.join(broadcast_if_small(_rules(rules), RULES_BROADCAST_LIMIT),
                           ["kind", "term"])
     return (matched.groupBy("gkg_record_id", "category")
