@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from pressvault.functions.casts import parse_feed_timestamp
 from pressvault.functions.fields import blocks
-from pressvault.operators.relevance import filter_relevant
+from pressvault.operators.relevance import filter_relevant, relevance_condition
 from pressvault.schema import FEED_COLUMNS, FEED_TEXT_COLUMNS, LOCATION_TYPE
 
 LOCATION_ARRAY_TYPE = "array<" + LOCATION_TYPE.simpleString() + ">"
@@ -81,21 +81,18 @@ def location_block_repairs(raw: DataFrame) -> DataFrame:
 def audit_duplicate_ids(raw: DataFrame) -> DataFrame:
     """Ids delivered more than once: copies, distinct versions, distinct days.
 
-    Versions are compared by fingerprint (``row_fingerprint``), and both
-    distinct counts run in two aggregation steps, (id, value) then id, so an
-    id delivered millions of times is combined map-side.
+    One pass over the feed.  Versions are compared by fingerprint
+    (``row_fingerprint``).  Spark runs the two distinct counts as two
+    aggregation steps, (id, value) then id, so an id delivered millions of
+    times is combined map-side rather than collected in one task.
     """
-    keyed = raw.where(F.col("gkgrecordid").isNotNull())
-    version = row_fingerprint(FEED_TEXT_COLUMNS).alias("version")
-    versions = (keyed.groupBy("gkgrecordid", version).agg(F.count(F.lit(1)).alias("n"))
-                .groupBy("gkgrecordid").agg(F.sum("n").alias("n_copies"),
-                                            F.count(F.lit(1)).alias("n_versions"))
-                .where(F.col("n_copies") >= 2))
-    days = (keyed.groupBy("gkgrecordid", "partition_date").agg(F.count(F.lit(1)).alias("n"))
-            .groupBy("gkgrecordid").agg(F.count("partition_date").alias("n_partitions"),
-                                        F.sum("n").alias("n_rows"))
-            .where(F.col("n_rows") >= 2).drop("n_rows"))
-    return (versions.join(days, "gkgrecordid")
+    keyed = raw.where(F.col("gkgrecordid").isNotNull()).select(
+        "gkgrecordid", row_fingerprint(FEED_TEXT_COLUMNS).alias("version"), "partition_date")
+    return (keyed.groupBy("gkgrecordid")
+            .agg(F.count(F.lit(1)).alias("n_copies"),
+                 F.countDistinct("version").alias("n_versions"),
+                 F.countDistinct("partition_date").alias("n_partitions"))
+            .where(F.col("n_copies") >= 2)
             .select("gkgrecordid", "n_copies", "n_versions", "n_partitions",
                     (F.col("n_versions") > 1).alias("differs")))
 
@@ -135,27 +132,36 @@ def cross_month_duplicates(raw: DataFrame) -> DataFrame:
 
 def reconcile_archive(raw: DataFrame, articles: DataFrame) -> DataFrame:
     """Per publication month: stored ids gone from the feed, relevant feed ids
-    missing from the archive."""
-    all_feed_ids = (raw.where(F.col("gkgrecordid").isNotNull())
-                    .select(F.col("gkgrecordid").alias("gkg_record_id")).distinct())
-    feed = (filter_relevant(raw).where(F.col("gkgrecordid").isNotNull())
-            .select(F.col("gkgrecordid").alias("gkg_record_id"),
-                    parse_feed_timestamp("date").alias("ts"))
-            .where(F.col("ts").isNotNull())
-            .groupBy("gkg_record_id").agg(F.min("ts").alias("ts"))
-            .select("gkg_record_id", F.trunc(F.to_date("ts"), "month").alias("month")))
-    stored_ids = articles.select("gkg_record_id")
-    stored = (articles.where(F.col("published_at").isNotNull())
-              .select("gkg_record_id", F.trunc(F.to_date("published_at"), "month").alias("month")))
-    gone = stored.join(all_feed_ids.withColumn("in_feed", F.lit(True)), "gkg_record_id", "left")
-    stored_side = gone.groupBy("month").agg(
-        F.count(F.lit(1)).alias("n_stored"),
-        F.count(F.when(F.col("in_feed").isNull(), 1)).alias("n_stored_not_in_feed"))
-    missing = feed.join(stored_ids.withColumn("stored", F.lit(True)), "gkg_record_id", "left")
-    feed_side = missing.groupBy("month").agg(
-        F.count(F.lit(1)).alias("n_feed_ids"),
-        F.count(F.when(F.col("stored").isNull(), 1)).alias("n_feed_not_stored"))
-    return (stored_side.join(feed_side, "month", "full_outer")
-            .select("month",
-                    *[F.coalesce(c, F.lit(0)).alias(c) for c in
-                      ["n_stored", "n_stored_not_in_feed", "n_feed_ids", "n_feed_not_stored"]]))
+    missing from the archive.
+
+    One pass over each table: the feed is aggregated once per id (does the id
+    occur at all, and the earliest valid date among its relevant rows), the
+    archive contributes (id, month); a full outer join on the id answers both
+    questions, and one aggregation per month counts them.
+    """
+    ts = parse_feed_timestamp("date")
+    relevant = relevance_condition()
+    feed = (raw.where(F.col("gkgrecordid").isNotNull())
+            .groupBy(F.col("gkgrecordid").alias("gkg_record_id"))
+            .agg(F.min(F.when(relevant & ts.isNotNull(), ts)).alias("ts"))
+            .select("gkg_record_id", F.lit(True).alias("in_feed"),
+                    F.trunc(F.to_date("ts"), "month").alias("feed_month")))
+    stored = articles.select("gkg_record_id", F.lit(True).alias("stored"),
+                             F.trunc(F.to_date("published_at"), "month").alias("stored_month"))
+    j = stored.join(feed, "gkg_record_id", "full_outer")
+    one, zero = F.lit(1), F.lit(0)
+    sides = F.array(
+        F.when(F.col("stored_month").isNotNull(), F.struct(
+            F.col("stored_month").alias("month"), one.alias("s"),
+            F.when(F.col("in_feed").isNull(), one).otherwise(zero).alias("s_gone"),
+            zero.alias("f"), zero.alias("f_missing"))),
+        F.when(F.col("feed_month").isNotNull(), F.struct(
+            F.col("feed_month").alias("month"), zero.alias("s"), zero.alias("s_gone"),
+            one.alias("f"),
+            F.when(F.col("stored").isNull(), one).otherwise(zero).alias("f_missing"))))
+    facts = j.select(F.explode(F.filter(sides, lambda x: x.isNotNull())).alias("x"))
+    return (facts.groupBy(F.col("x.month").alias("month"))
+            .agg(F.sum("x.s").cast("bigint").alias("n_stored"),
+                 F.sum("x.s_gone").cast("bigint").alias("n_stored_not_in_feed"),
+                 F.sum("x.f").cast("bigint").alias("n_feed_ids"),
+                 F.sum("x.f_missing").cast("bigint").alias("n_feed_not_stored")))
