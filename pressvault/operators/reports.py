@@ -102,18 +102,23 @@ def outlet_lifespan(articles: DataFrame) -> DataFrame:
 
 
 def new_outlets_yearly(articles: DataFrame) -> DataFrame:
-    """Per year: outlets active, appearing for the first time, seen for the last time."""
-    active = (articles.where(F.col("media_outlet").isNotNull() & F.col("published_at").isNotNull())
-              .select(F.col("media_outlet").alias("outlet"),
-                      F.year("published_at").cast("int").alias("year")).distinct())
-    span = active.groupBy("outlet").agg(F.min("year").alias("first"), F.max("year").alias("last"))
-    n_active = active.groupBy("year").agg(F.count(F.lit(1)).alias("n_active"))
-    n_new = span.groupBy(F.col("first").alias("year")).agg(F.count(F.lit(1)).alias("n_new"))
-    n_last = span.groupBy(F.col("last").alias("year")).agg(F.count(F.lit(1)).alias("n_last"))
-    return (n_active.join(n_new, "year", "full_outer").join(n_last, "year", "full_outer")
-            .select("year", F.coalesce("n_active", F.lit(0)).alias("n_active"),
-                    F.coalesce("n_new", F.lit(0)).alias("n_new"),
-                    F.coalesce("n_last", F.lit(0)).alias("n_last")))
+    """Per year: outlets active, appearing for the first time, seen for the last time.
+
+    One aggregation per outlet collects its set of active years (at most one
+    entry per calendar year, combined map-side, so a dominant outlet costs no
+    more than a small one); each outlet then contributes one fact per active
+    year, flagged first or last, and one aggregation per year counts them.
+    """
+    years = (articles.where(F.col("media_outlet").isNotNull() & F.col("published_at").isNotNull())
+             .groupBy("media_outlet")
+             .agg(F.array_sort(F.collect_set(F.year("published_at").cast("int"))).alias("ys")))
+    facts = years.select(F.explode("ys").alias("year"),
+                         (F.col("year") == F.col("ys")[0]).alias("first"),
+                         (F.col("year") == F.element_at("ys", -1)).alias("last"))
+    return facts.groupBy("year").agg(
+        F.count(F.lit(1)).alias("n_active"),
+        F.count(F.when(F.col("first"), 1)).alias("n_new"),
+        F.count(F.when(F.col("last"), 1)).alias("n_last"))
 
 
 def country_mentions_monthly(articles: DataFrame) -> DataFrame:

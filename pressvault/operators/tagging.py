@@ -25,9 +25,12 @@ def _rules(rules: DataFrame) -> DataFrame:
                  .select("kind", "term", "category").distinct())
 
 
-def thematic_tags(articles: DataFrame, rules: DataFrame) -> DataFrame:
+def thematic_tags(articles: DataFrame, rules: DataFrame, carry: tuple = ()) -> DataFrame:
     """One row per (article, category) with the distinct matching terms.
 
+    ``carry`` names scalar article columns (or aliased expressions) kept on
+    each output row, so reports need not join the tags back to the archive.
+
     The rule table is curated and small: it is broadcast after its size is
     checked, so the exploded article values are matched map-side without a
     shuffle.  A rule table past ``RULES_BROADCAST_LIMIT`` is joined by shuffle.
@@ -41,12 +44,14 @@ def thematic_tags(articles: DataFrame, rules: DataFrame) -> DataFrame:
         F.transform(F.coalesce(F.array_distinct(column), F.array().cast("array<string>")),
                     tagged_with(kind))
         for kind, column in KIND_COLUMNS.items()])
-    values = (articles.select("gkg_record_id", F.explode(pairs).alias("p"))
-              .select("gkg_record_id", "p.kind", "p.term"))
+    carried = articles.select("gkg_record_id", *carry, F.explode(pairs).alias("p"))
+    extra = [c for c in carried.columns if c not in ("gkg_record_id", "p")]
+    values = carried.select("gkg_record_id", *extra, "p.kind", "p.term")
     matched = values.join(broadcast_if_small(_rules(rules), RULES_BROADCAST_LIMIT),
                           ["kind", "term"])
     return (matched.groupBy("gkg_record_id", "category")
-            .agg(F.array_sort(F.collect_set("term")).alias("matched_terms")))
+            .agg(F.array_sort(F.collect_set("term")).alias("matched_terms"),
+                 *[F.first(c).alias(c) for c in extra]))
 
 
 def category_view(articles: DataFrame, rules: DataFrame, category: str) -> DataFrame:
@@ -78,16 +83,21 @@ def thematic_views(articles: DataFrame, rules: DataFrame,
 
 
 def category_monthly(articles: DataFrame, rules: DataFrame) -> DataFrame:
-    """Per category and publication month: tagged articles, mean tone, share."""
+    """Per category and publication month: tagged articles, mean tone, share.
+
+    Month and tone travel with the tags (no join back to the archive); the
+    month totals, one row per month, are aggregated once and broadcast.
+    """
+    spark = articles.sparkSession
     dated = articles.where(F.col("published_at").isNotNull())
     month = F.trunc(F.to_date("published_at"), "month").alias("month")
-    facts = dated.select("gkg_record_id", "tone_avg", month)
-    tags = thematic_tags(dated, rules).select("gkg_record_id", "category")
-    per_month = facts.groupBy("month").agg(F.count(F.lit(1)).alias("n_month"))
-    return (tags.join(facts, "gkg_record_id")
-            .groupBy("category", "month")
+    totals = [(r["month"], r["n_month"]) for r in
+              dated.groupBy(month).agg(F.count(F.lit(1)).alias("n_month")).collect()]
+    per_month = spark.createDataFrame(totals, "month date, n_month bigint")
+    tags = thematic_tags(dated, rules, carry=("tone_avg", month))
+    return (tags.groupBy("category", "month")
             .agg(F.count(F.lit(1)).alias("n_articles"), F.avg("tone_avg").alias("mean_tone"))
-            .join(per_month, "month")
+            .join(F.broadcast(per_month), "month")
             .select("category", "month", "n_articles", "mean_tone",
                     (F.col("n_articles") / F.col("n_month")).alias("share")))
 
