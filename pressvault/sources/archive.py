@@ -69,12 +69,15 @@ def read_archive(spark: SparkSession, path: str, base_path: str | None = None,
 def write_articles(articles: DataFrame, path: str, mode: str = "append") -> None:
     """Write archive rows partitioned by publication month.
 
-    Rows are clustered by month before the write so that each task writes few
-    files per month (no small-file explosion), and sorted by outlet and time
-    within a file so row-group statistics serve outlet and time lookups.
+    Rows are clustered by month before the write (a REBALANCE by month), so
+    each task writes few files per month and there is no small-file
+    explosion; adaptive execution splits a month too large for one task into
+    advisory-sized pieces, so a spike month or a dominant outlet does not land
+    in a single task.  Within a file rows are sorted by outlet and time so
+    row-group statistics serve outlet and time lookups.
     """
     out = with_partition_column(articles.select(*ARTICLE_COLUMNS))
-    (out.repartition(ARCHIVE_PARTITION_COLUMN)
+    (out.hint("rebalance", ARCHIVE_PARTITION_COLUMN)
         .sortWithinPartitions(ARCHIVE_PARTITION_COLUMN, "media_outlet", "published_at")
         .write.mode(mode)
         .partitionBy(ARCHIVE_PARTITION_COLUMN)
