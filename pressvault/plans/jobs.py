@@ -233,6 +233,21 @@ def load_range(spark: SparkSession, tables_dir: str, start="2016-01-01", end="20
     return appended
 
 
+def load_range_half_open(spark: SparkSession, tables_dir: str, start="2016-01-01",
+                         end="2016-02-01", loaded_at=EXAMPLE_LOADED_AT,
+                         batch_id: str = DEFAULT_BATCH_ID) -> DataFrame:
+    """Load [start, end) into (a working copy of) the archive; return appended rows.
+
+    The half-open reading: consecutive batches never share a boundary day.
+    """
+    ws = _workspace(spark, "load-range")
+    appended, _count = loads.load_range(tb.feed(spark, tables_dir), ws["archive"], start, end,
+                                        loaded_at, batch_id, inclusive_end=False,
+                                        run_dir=f"{ws['root']}/run",
+                                        base_path=tb.table_path(tables_dir, tb.ARCHIVE))
+    return appended
+
+
 def _backfill(spark: SparkSession, tables_dir: str, today, loaded_at, batch_id) -> loads.LoadResult:
     ws = _workspace(spark, "backfill")
     return loads.backfill_monthly(tb.feed(spark, tables_dir), ws["archive"], ws["ledger"], today,
@@ -254,10 +269,11 @@ def monthly_backfill_ledger(spark: SparkSession, tables_dir: str, today=EXAMPLE_
     return _backfill(spark, tables_dir, today, loaded_at, batch_id).ledger
 
 
-def _catch_up(spark: SparkSession, tables_dir: str, today, loaded_at, batch_id) -> loads.LoadResult:
+def _catch_up(spark: SparkSession, tables_dir: str, today, loaded_at, batch_id,
+              retry_gaps: bool = False) -> loads.LoadResult:
     ws = _workspace(spark, "catch-up")
     return loads.catch_up_daily(tb.feed(spark, tables_dir), ws["archive"], ws["ledger"], today,
-                                loaded_at=loaded_at, batch_id=batch_id,
+                                loaded_at=loaded_at, batch_id=batch_id, retry_gaps=retry_gaps,
                                 run_dir=f"{ws['root']}/run",
                                 base_path=tb.table_path(tables_dir, tb.ARCHIVE),
                                 base_ledger_path=tb.table_path(tables_dir, tb.DAILY_LEDGER))
@@ -275,6 +291,15 @@ def daily_catch_up_ledger(spark: SparkSession, tables_dir: str, today=EXAMPLE_TO
     return _catch_up(spark, tables_dir, today, loaded_at, batch_id).ledger
 
 
+def catch_up_retrying_gaps(spark: SparkSession, tables_dir: str, today=EXAMPLE_TODAY,
+                           loaded_at=EXAMPLE_LOADED_AT,
+                           batch_id: str = DEFAULT_BATCH_ID) -> DataFrame:
+    """Daily catch-up that also retries ledger days in 'error' before the
+    high-water mark, which a plain catch-up never revisits; returns the rows
+    it appended."""
+    return _catch_up(spark, tables_dir, today, loaded_at, batch_id, retry_gaps=True).appended
+
+
 def full_rebuild(spark: SparkSession, tables_dir: str, today=EXAMPLE_TODAY,
                  loaded_at=EXAMPLE_LOADED_AT, batch_id: str = DEFAULT_BATCH_ID) -> DataFrame:
     """Rebuild the archive from the feed alone into a fresh location; return it."""
