@@ -248,10 +248,12 @@ def load_range_half_open(spark: SparkSession, tables_dir: str, start="2016-01-01
     return appended
 
 
-def _backfill(spark: SparkSession, tables_dir: str, today, loaded_at, batch_id) -> loads.LoadResult:
+def _backfill(spark: SparkSession, tables_dir: str, today, loaded_at, batch_id,
+              periods_per_job: int | None = None, closed_only: bool = False) -> loads.LoadResult:
     ws = _workspace(spark, "backfill")
     return loads.backfill_monthly(tb.feed(spark, tables_dir), ws["archive"], ws["ledger"], today,
                                   loaded_at=loaded_at, batch_id=batch_id,
+                                  periods_per_job=periods_per_job, closed_only=closed_only,
                                   run_dir=f"{ws['root']}/run",
                                   base_path=tb.table_path(tables_dir, tb.ARCHIVE),
                                   base_ledger_path=tb.table_path(tables_dir, tb.MONTHLY_LEDGER))
@@ -269,6 +271,25 @@ def monthly_backfill_ledger(spark: SparkSession, tables_dir: str, today=EXAMPLE_
     return _backfill(spark, tables_dir, today, loaded_at, batch_id).ledger
 
 
+def backfill_in_chunks(spark: SparkSession, tables_dir: str, today=EXAMPLE_TODAY,
+                       loaded_at=EXAMPLE_LOADED_AT, batch_id: str = DEFAULT_BATCH_ID,
+                       months_per_job: int = 12) -> DataFrame:
+    """The monthly backfill run a year of pending months per Spark job, with the
+    ledger written after each chunk; returns the rows it appended (the same as
+    one plan over all months)."""
+    return _backfill(spark, tables_dir, today, loaded_at, batch_id,
+                     periods_per_job=months_per_job).appended
+
+
+def monthly_backfill_closed_ledger(spark: SparkSession, tables_dir: str, today=EXAMPLE_TODAY,
+                                   loaded_at=EXAMPLE_LOADED_AT,
+                                   batch_id: str = DEFAULT_BATCH_ID) -> DataFrame:
+    """The monthly ledger after a backfill that records only closed months: the
+    months whose batch still reads partitions from ``today`` on are loaded but
+    left unrecorded, so the next run revisits them."""
+    return _backfill(spark, tables_dir, today, loaded_at, batch_id, closed_only=True).ledger
+
+
 def _catch_up(spark: SparkSession, tables_dir: str, today, loaded_at, batch_id,
               retry_gaps: bool = False) -> loads.LoadResult:
     ws = _workspace(spark, "catch-up")
