@@ -132,11 +132,7 @@ def load_periods(raw: DataFrame, stored: DataFrame, periods: list[tuple[dt.date,
     tagged = tag_periods(raw, periods, grain, inclusive_end)
     staged = stage_batch(tagged, f"{run_dir}/staging", extra_columns=("period_start",))
 
-    # 3. Rows extracted per period (0 for an empty period).
-    counts = {r["period_start"]: r["n"] for r in
-              staged.groupBy("period_start").agg(F.count(F.lit(1)).alias("n")).collect()}
-
-    # 4. One winner per (period, id), with its validation flag.
+    # 3. One winner per (period, id), with its validation flag.
     winners = keep_most_complete(staged.select(*FEED_TEXT_COLUMNS, "period_start"),
                                  partition_by=("period_start",))
     bad = F.col("gkgrecordid").isNull() | (
@@ -145,8 +141,16 @@ def load_periods(raw: DataFrame, stored: DataFrame, periods: list[tuple[dt.date,
     flagged = winners.withColumn("_bad", bad)
     flagged.write.mode("overwrite").parquet(winners_path)
     winners = spark.read.schema(flagged.schema).parquet(winners_path)
-    failed = sorted(r["period_start"] for r in
-                    winners.where("_bad").select("period_start").distinct().collect())
+
+    # 4. Per period, in one small job: rows extracted before any dedup (the
+    # ledger count; a period without rows has none) and whether it failed.
+    summary = (staged.groupBy("period_start").agg(F.count(F.lit(1)).alias("n"))
+               .withColumn("bad", F.lit(False))
+               .unionByName(winners.where("_bad").select("period_start").distinct()
+                            .withColumns({"n": F.lit(0).cast("bigint"), "bad": F.lit(True)}))
+               .collect())
+    counts = {r["period_start"]: r["n"] for r in summary if not r["bad"]}
+    failed = sorted(r["period_start"] for r in summary if r["bad"])
 
     # 5. Earliest surviving period per id, then only ids not stored yet.
     good = winners.where(~F.col("period_start").isin(failed)) if failed else winners
