@@ -14,22 +14,13 @@ from pyspark.sql import functions as F
 from pressvault.operators.cooccurrence import value_pairs
 from pressvault.session import remove_written_folder, work_dir
 
-CHECKPOINT_EVERY = 4
-
-
 def _materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` once to a fresh folder under the checkpoint root and read it
     back: the lineage is cut and, unlike an RDD checkpoint, nothing is computed
     twice."""
     path = work_dir(df.sparkSession, "graph")
     df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
-def _cut(df: DataFrame, i: int) -> DataFrame:
-    if i % CHECKPOINT_EVERY == 0:
-        return _materialize(df)
-    return df
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def _source_folder(df: DataFrame) -> str | None:
@@ -38,36 +29,50 @@ def _source_folder(df: DataFrame) -> str | None:
     return files[0].rsplit("/", 1)[0] if files else None
 
 
-def connected_components(edges: DataFrame, max_iterations: int = 200) -> DataFrame:
+def _drop(*written: DataFrame) -> None:
+    """Delete tables of ``_materialize`` whose readers are all written out."""
+    for df in written:
+        remove_written_folder(df.sparkSession, _source_folder(df))
+
+
+def _state(links: DataFrame) -> tuple:
+    """Count and hash sum of a set of links; equal for equal sets."""
+    return tuple(links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
     """``(node, component)``: the smallest node of each connected component.
 
-    Min-label propagation over an undirected edge list ``(src, dst)``: every
-    node repeatedly takes the least label among itself and its neighbours
-    until no label changes.  The result does not depend on processing order.
+    Alternates large-star and small-star steps over an undirected edge list
+    ``(src, dst)`` until nothing changes: every node ends up linked to the
+    smallest node it can reach, after O(log^2 n) steps whatever the diameter.
+    Loops only say that a node exists; null ends are ignored.
+
+    Each step joins links with the least neighbour of every node.  Those are
+    written first, so that both sides of the join are plain shuffles and
+    adaptive execution can split a node that very many links share.
     """
-    both = edges.select(F.col("src"), F.col("dst")).union(
-        edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
-    both = _cut(both, 0)
-    labels = both.select(F.col("src").alias("node")).distinct().withColumn("label", F.col("node"))
-    spark = edges.sparkSession
-    previous_cut = None
-    for i in range(1, max_iterations + 1):
-        offers = (both.join(labels.withColumnRenamed("node", "src"), "src")
-                  .select(F.col("dst").alias("node"), "label"))
-        new = (labels.union(offers).groupBy("node").agg(F.min("label").alias("label")))
-        new = _cut(new, i)
-        changed = (new.join(labels.withColumnRenamed("label", "old"), "node")
-                   .where(F.col("label") != F.col("old")).limit(1).count())
-        labels = new
-        if i % CHECKPOINT_EVERY == 0:
-            # The earlier written labels fed only plans that are now written
-            # out themselves; drop them so iterations do not pile up.
-            if previous_cut is not None:
-                remove_written_folder(spark, previous_cut)
-            previous_cut = _source_folder(labels)
-        if changed == 0:
-            break
-    return labels.withColumnRenamed("label", "component")
+    edges = edges.select("src", "dst").where("src is not null and dst is not null")
+    nodes = _materialize(edges.select(F.col("src").alias("node"))
+                         .union(edges.select(F.col("dst").alias("node"))).distinct())
+    links = _materialize(edges.where("src != dst").select(
+        F.greatest("src", "dst").alias("a"), F.least("src", "dst").alias("b")).distinct())
+    before, state = None, _state(links)
+    while state != before:
+        # Large star: the greater end of a link moves to the least neighbour of the other.
+        low = _materialize(links.union(links.select("b", "a")).groupBy(F.col("a").alias("b"))
+                           .agg(F.min("b").alias("low")).where("low < b"))
+        large = _materialize(links.join(low, "b", "left")
+                             .select("a", F.coalesce("low", "b").alias("b")).distinct())
+        # Small star: a node and its smaller neighbours move to the least of them.
+        least = _materialize(large.groupBy("a").agg(F.min("b").alias("low")))
+        small = _materialize(large.join(least, "a").where("b != low").select(F.col("b").alias("a"), F.col("low").alias("b"))
+                             .union(least.select("a", F.col("low").alias("b"))).distinct())
+        _drop(links, low, large, least)
+        links = small
+        before, state = state, _state(links)
+    return (nodes.join(links.withColumnRenamed("a", "node"), "node", "left")
+            .select("node", F.coalesce("b", "node").alias("component")))
 
 
 def comention_components(articles: DataFrame, column: str, min_articles: int) -> DataFrame:
