@@ -126,7 +126,7 @@ def whole_windows(words: Words, size: int) -> np.ndarray:
     return np.flatnonzero(texts[:n] == texts[size - 1:size - 1 + n]) if n else np.empty(0, np.int64)
 
 
-def pieces(batches: Iterator[pa.RecordBatch], text: str, max_bytes: int = 32 << 20
+def pieces(batches: Iterator[pa.RecordBatch], text: str, max_bytes: int = 12 << 20
            ) -> Iterator[pa.RecordBatch]:
     """Cut record batches between rows so that each piece holds about ``max_bytes`` of text."""
     for batch in batches:
