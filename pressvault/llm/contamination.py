@@ -9,6 +9,7 @@ are dealt over several of them, each searched by a pass of its own.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from functools import reduce
 
@@ -22,7 +23,10 @@ from pressvault.llm.words import pieces, split_words
 WINDOW_WORDS = 10
 # Everything in ASCII but letters and digits separates words.
 SEPARATORS = bytes(c for c in range(128) if not chr(c).isalnum())
+_WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 AUTOMATON_WORDS = 100_000
+# Documents with a larger share of matching words are no use without them.
+MOST_SHARE = 0.5
 
 _MATCHES = "doc_id long, n_words long, starts array<int>, ends array<int>, items array<long>"
 
@@ -212,6 +216,45 @@ def benchmark_matches(documents: DataFrame, benchmark: DataFrame, window: int =
         .withColumn("spans", joined))
 
 
+def _cut(text: str, spans: list[dict]) -> str:
+    """A text without the words of each span and what stands between them."""
+    words = [m.span() for m in _WORD.finditer(text)]
+    kept, at = [], 0
+    for span in spans:
+        kept.append(text[at:words[span["start"]][0]])
+        at = words[span["end"] - 1][1]
+    return "".join([*kept, text[at:]])
+
+
+def remove_matches(documents: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS,
+                   most_share: float = MOST_SHARE) -> DataFrame:
+    """The documents without passages of benchmark items.
+
+    Spans of at least ``window`` matching words are cut from ``text``; documents
+    with more than ``most_share`` of their words in such spans are left out.
+    Other documents and columns stay as they are.
+    """
+    found = benchmark_matches(documents, benchmark, window).where(F.size("spans") > 0)
+    hit = F.aggregate("spans", F.lit(0), lambda n, s: n + s.end - s.start)
+    found = found.select(F.col("doc_id").alias("_doc"), F.col("spans").alias("_spans"),
+                         (hit / F.col("n_words")).alias("_share"))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            spans = batch["_spans"]
+            at = np.flatnonzero(np.asarray(spans.is_valid()))
+            texts = batch["text"].to_pylist() if len(at) else None
+            for i in at.tolist():
+                texts[i] = _cut(texts[i], spans[i].as_py())
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(texts, batch["text"].type) if texts and c == "text" else batch[c] for c in documents.columns],
+                names=documents.columns)
+
+    joined = documents.join(found.hint("shuffle_hash"), documents["doc_id"] == found["_doc"], "left")
+    return joined.where(F.coalesce("_share", F.lit(0.0)) <= most_share).drop("_doc", "_share").mapInArrow(
+        run, documents.schema)
+
+
 def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much of each document repeats benchmark items, and which ones."""
     found = benchmark_matches(spark.read.parquet(f"{tables_dir}/documents.parquet"),

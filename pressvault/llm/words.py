@@ -70,10 +70,12 @@ def _bounds(data: np.ndarray, offsets: np.ndarray, in_word: np.ndarray):
     return starts, ends
 
 
-def split_words(texts: pa.Array, separators: bytes = BLANKS, fold_case: bool = False) -> Words:
+def split_words(texts: pa.Array, separators: bytes = BLANKS, fold_case: bool = False,
+                stem_bytes: int | None = None) -> Words:
     """Hash the words of an Arrow string column; null texts have none.
 
     ``separators`` are ASCII characters; ``fold_case`` reads A-Z as a-z.
+    With ``stem_bytes`` a hash covers that many bytes of a word at most.
     """
     texts = texts.fill_null("").cast(pa.large_binary())
     _, offsets, data = texts.buffers()
@@ -88,6 +90,8 @@ def split_words(texts: pa.Array, separators: bytes = BLANKS, fold_case: bool = F
     if fold_case:
         value[65:91] = value[97:123]
     starts, ends = _bounds(data, offsets, in_word)
+    if stem_bytes:
+        ends = np.minimum(ends, starts + stem_bytes)
     hashes = np.empty(len(starts), U64)
     lengths = ends - starts
     long_words = np.flatnonzero(lengths > LONG_WORD)
