@@ -238,6 +238,7 @@ def remove_matches(documents: DataFrame, benchmark: DataFrame, window: int = WIN
     hit = F.aggregate("spans", F.lit(0), lambda n, s: n + s.end - s.start)
     found = found.select(F.col("doc_id").alias("_doc"), F.col("spans").alias("_spans"),
                          (hit / F.col("n_words")).alias("_share"))
+    columns = documents.columns
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -247,8 +248,8 @@ def remove_matches(documents: DataFrame, benchmark: DataFrame, window: int = WIN
             for i in at.tolist():
                 texts[i] = _cut(texts[i], spans[i].as_py())
             yield pa.RecordBatch.from_arrays(
-                [pa.array(texts, batch["text"].type) if texts and c == "text" else batch[c] for c in documents.columns],
-                names=documents.columns)
+                [pa.array(texts, batch["text"].type) if texts and c == "text" else batch[c] for c in columns],
+                names=columns)
 
     joined = documents.join(found.hint("shuffle_hash"), documents["doc_id"] == found["_doc"], "left")
     return joined.where(F.coalesce("_share", F.lit(0.0)) <= most_share).drop("_doc", "_share").mapInArrow(

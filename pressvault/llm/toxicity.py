@@ -114,16 +114,15 @@ def learn_severity(documents: DataFrame, labels: DataFrame) -> SeverityModel:
 
 
 def score_severity(documents: DataFrame, model: SeverityModel) -> DataFrame:
-    """``(doc_id, severity, grade, toxic)``: expected grade, likeliest grade, and whether
-    a grade above 0 is likelier than not.  Null and empty texts get the sample's prior."""
+    """``(doc_id, severity, grade, toxic)``: expected grade, highest grade that is
+    likelier reached than not, and whether that is above 0.  Null and empty texts get the sample's prior."""
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches, "text"):
             chance = shared.value.at_least(_terms(batch["text"]))
-            of_grade = -np.diff(chance, prepend=1, append=0, axis=1)
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array(chance.sum(axis=1)), pa.array(of_grade.argmax(axis=1), pa.int32()),
+                [batch["doc_id"], pa.array(chance.sum(axis=1)), pa.array((chance > 0.5).sum(axis=1), pa.int32()),
                  pa.array(chance[:, 0] > 0.5)], names=["doc_id", "severity", "grade", "toxic"])
 
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(
