@@ -9,17 +9,21 @@ held by more articles than either of its values.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pressvault.session import written
+
 
 def _frequent_values(articles: DataFrame, column: str, min_articles: int,
                      extra: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
     """``(links, frequent)``: (article, value) links of values held by at least
     ``min_articles`` articles, and those values with their article counts."""
     links = articles.select("gkg_record_id", *extra, F.explode(F.array_distinct(column)).alias("v"))
-    frequent = (links.groupBy("v").agg(F.count(F.lit(1)).alias("n_v"))
-                .where(F.col("n_v") >= min_articles))
+    # Written first: both sides of the join are then plain shuffles, and adaptive
+    # execution can split a value that most articles carry.
+    frequent = written(links.groupBy("v").agg(F.count(F.lit(1)).alias("n_v"))
+                       .where(F.col("n_v") >= min_articles), "frequent-values")
     return links.join(frequent.select("v"), "v"), frequent
 
 
@@ -29,22 +33,16 @@ def _frequent_links(articles: DataFrame, column: str, min_articles: int,
     return _frequent_values(articles, column, min_articles, extra)[0]
 
 
-def _pairs_of(sorted_values: Column) -> Column:
-    """All (a, b) with a < b from a sorted array of distinct values."""
-    return F.flatten(F.transform(
-        sorted_values,
-        lambda x, i: F.transform(F.slice(sorted_values, i + 2, F.size(sorted_values)),
-                                 lambda y: F.struct(x.alias("a"), y.alias("b")))))
-
-
 def value_pairs(articles: DataFrame, column: str, min_articles: int) -> DataFrame:
     """``(a, b, n_both, n_a, n_b)`` for pairs held together by >= min_articles articles."""
     links, counts = _frequent_values(articles, column, min_articles)
     per_article = (links.groupBy("gkg_record_id")
                    .agg(F.array_sort(F.collect_list("v")).alias("vs"))
                    .where(F.size("vs") >= 2))
-    pairs = (per_article.select(F.explode(_pairs_of(F.col("vs"))).alias("p"))
-             .groupBy(F.col("p.a").alias("a"), F.col("p.b").alias("b"))
+    # Two steps, so that no row ever holds all pairs of an article.
+    pairs = (per_article.select("vs", F.posexplode("vs").alias("i", "a"))
+             .select("a", F.explode(F.slice("vs", F.col("i") + 2, F.size("vs"))).alias("b"))
+             .groupBy("a", "b")
              .agg(F.count(F.lit(1)).alias("n_both"))
              .where(F.col("n_both") >= min_articles))
     return (pairs.join(counts.select(F.col("v").alias("a"), F.col("n_v").alias("n_a")), "a")
@@ -78,12 +76,8 @@ def person_organization_links(articles: DataFrame, min_articles: int = 5) -> Dat
                    .join(orgs.groupBy("gkg_record_id")
                          .agg(F.collect_list("organization_name").alias("os"),
                               F.first("published_at").alias("published_at")), "gkg_record_id"))
-    pairs = per_article.select(
-        "published_at",
-        F.explode(F.flatten(F.transform("ps", lambda p: F.transform(
-            "os", lambda o: F.struct(p.alias("person_name"), o.alias("organization_name")))))
-        ).alias("pair"))
-    return (pairs.groupBy(F.col("pair.person_name").alias("person_name"),
-                          F.col("pair.organization_name").alias("organization_name"))
+    pairs = (per_article.select("published_at", "os", F.explode("ps").alias("person_name"))
+             .select("published_at", "person_name", F.explode("os").alias("organization_name")))
+    return (pairs.groupBy("person_name", "organization_name")
             .agg(F.count(F.lit(1)).alias("n_both"), F.min("published_at").alias("first_seen"))
             .where(F.col("n_both") >= min_articles))

@@ -74,9 +74,15 @@ def extract_names(raw: DataFrame) -> DataFrame:
 
 
 def coerce_columns(df: DataFrame, types: dict[str, str]) -> DataFrame:
-    """Type dirty text columns tolerantly: a bad value becomes NULL, the row stays."""
-    casters = {"int": safe_int, "integer": safe_int, "double": safe_double}
-    return df.withColumns({c: casters[t](c) for c, t in types.items()})
+    """Type dirty text columns as int or double: a bad value becomes NULL, its row stays.
+
+    ``lost`` names the columns, in the order given, whose text was not empty but
+    did not convert.
+    """
+    casters = {"int": safe_int, "double": safe_double}
+    lost = F.array_compact(F.array(*(
+        F.when((F.col(c) != "") & casters[t](c).isNull(), F.lit(c)) for c, t in types.items())))
+    return df.withColumns({**{c: casters[t](c) for c, t in types.items()}, "lost": lost})
 
 
 def _timestamp_literal(value) -> F.Column:
@@ -87,15 +93,6 @@ def _timestamp_literal(value) -> F.Column:
     return F.lit(value).cast("timestamp_ntz")
 
 
-def stamp_lineage(df: DataFrame, batch_id: str = DEFAULT_BATCH_ID, loaded_at=None) -> DataFrame:
-    """Add the load time, the batch label and the (always NULL) title."""
-    return df.withColumns({
-        "title": F.lit(None).cast("string"),
-        "loaded_at": _timestamp_literal(loaded_at),
-        "extraction_batch_id": F.lit(batch_id).cast("string"),
-    })
-
-
 def article_columns(loaded_at=None, batch_id: str = DEFAULT_BATCH_ID) -> list:
     """The 17 archive columns as expressions over one feed row."""
     exprs = {

@@ -12,25 +12,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pressvault.operators.cooccurrence import value_pairs
-from pressvault.session import remove_written_folder, work_dir
-
-def _materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` once to a fresh folder under the checkpoint root and read it
-    back: the lineage is cut and, unlike an RDD checkpoint, nothing is computed
-    twice."""
-    path = work_dir(df.sparkSession, "graph")
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
+from pressvault.session import remove_written_folder, written
 
 def _source_folder(df: DataFrame) -> str | None:
-    """The folder a DataFrame written by ``_materialize`` was read from."""
+    """The folder a DataFrame written by ``written`` was read from."""
     files = df.inputFiles()
     return files[0].rsplit("/", 1)[0] if files else None
 
 
 def _drop(*written: DataFrame) -> None:
-    """Delete tables of ``_materialize`` whose readers are all written out."""
+    """Delete written tables whose readers are all written out."""
     for df in written:
         remove_written_folder(df.sparkSession, _source_folder(df))
 
@@ -53,21 +44,21 @@ def connected_components(edges: DataFrame) -> DataFrame:
     adaptive execution can split a node that very many links share.
     """
     edges = edges.select("src", "dst").where("src is not null and dst is not null")
-    nodes = _materialize(edges.select(F.col("src").alias("node"))
-                         .union(edges.select(F.col("dst").alias("node"))).distinct())
-    links = _materialize(edges.where("src != dst").select(
-        F.greatest("src", "dst").alias("a"), F.least("src", "dst").alias("b")).distinct())
+    nodes = written(edges.select(F.col("src").alias("node"))
+                         .union(edges.select(F.col("dst").alias("node"))).distinct(), "graph")
+    links = written(edges.where("src != dst").select(
+        F.greatest("src", "dst").alias("a"), F.least("src", "dst").alias("b")).distinct(), "graph")
     before, state = None, _state(links)
     while state != before:
         # Large star: the greater end of a link moves to the least neighbour of the other.
-        low = _materialize(links.union(links.select("b", "a")).groupBy(F.col("a").alias("b"))
-                           .agg(F.min("b").alias("low")).where("low < b"))
-        large = _materialize(links.join(low, "b", "left")
-                             .select("a", F.coalesce("low", "b").alias("b")).distinct())
+        low = written(links.union(links.select("b", "a")).groupBy(F.col("a").alias("b"))
+                           .agg(F.min("b").alias("low")).where("low < b"), "graph")
+        large = written(links.join(low, "b", "left")
+                             .select("a", F.coalesce("low", "b").alias("b")).distinct(), "graph")
         # Small star: a node and its smaller neighbours move to the least of them.
-        least = _materialize(large.groupBy("a").agg(F.min("b").alias("low")))
-        small = _materialize(large.join(least, "a").where("b != low").select(F.col("b").alias("a"), F.col("low").alias("b"))
-                             .union(least.select("a", F.col("low").alias("b"))).distinct())
+        least = written(large.groupBy("a").agg(F.min("b").alias("low")), "graph")
+        small = written(large.join(least, "a").where("b != low").select(F.col("b").alias("a"), F.col("low").alias("b"))
+                             .union(least.select("a", F.col("low").alias("b"))).distinct(), "graph")
         _drop(links, low, large, least)
         links = small
         before, state = state, _state(links)
@@ -95,17 +86,18 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-11,
     ``check_every`` steps; the run stops when the L1 distance between two
     consecutive checkpoints falls below ``tol``.
     """
-    both = edges.select("src", "dst", "w").union(
+    edges = written(edges.select("src", "dst", "w"), "graph")
+    both = edges.union(
         edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"), "w"))
-    out_w = both.groupBy("src").agg(F.sum("w").alias("total_w"),
-                                    F.count(F.lit(1)).alias("degree"))
+    out_w = written(both.groupBy("src").agg(F.sum("w").alias("total_w"),
+                                    F.count(F.lit(1)).alias("degree")), "graph")
     trans = (both.join(out_w.select("src", "total_w"), "src")
              .select("src", "dst", (F.col("w") / F.col("total_w")).alias("p")))
-    trans = _cut(trans, 0)
+    trans = written(trans, "graph")
     n = out_w.count()
     if n == 0:
         return out_w.select(F.col("src").alias("node"), F.lit(0.0).alias("rank"), "degree")
-    ranks = _cut(out_w.select(F.col("src").alias("node"), F.lit(1.0 / n).alias("rank")), 0)
+    ranks = written(out_w.select(F.col("src").alias("node"), F.lit(1.0 / n).alias("rank")), "graph")
     last_checked = ranks
     for i in range(1, max_iterations + 1):
         contrib = (trans.join(ranks.withColumnRenamed("node", "src"), "src")
@@ -113,7 +105,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-11,
                    .agg(F.sum(F.col("rank") * F.col("p")).alias("s")))
         ranks = contrib.select("node", (F.lit((1 - damping) / n) + damping * F.col("s")).alias("rank"))
         if i % check_every == 0 or i == max_iterations:
-            ranks = _materialize(ranks)
+            ranks = written(ranks, "graph")
             delta = (ranks.join(last_checked.withColumnRenamed("rank", "old"), "node")
                      .agg(F.sum(F.abs(F.col("rank") - F.col("old")))).collect()[0][0])
             # The previous written ranks fed only the chain now written out.
@@ -121,6 +113,8 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-11,
             last_checked = ranks
             if delta is not None and delta < tol:
                 break
+    else:
+        raise RuntimeError(f"ranks still change after {max_iterations} iterations")
     return ranks.join(out_w.select(F.col("src").alias("node"), "degree"), "node")
 
 

@@ -110,8 +110,9 @@ def find_by_location(articles: DataFrame, country_code=None, adm1_code=None, adm
 
 
 def search_quotes(articles: DataFrame, pattern: str) -> DataFrame:
-    """Articles whose raw quotations match a SQL LIKE pattern (case-sensitive)."""
-    return (articles.where(F.col("mentioned_quotes").like(pattern))
+    """Articles whose raw quotations match a pattern (case-sensitive), in which only
+    '%' and '_' are special; a backslash is an ordinary character."""
+    return (articles.where(F.col("mentioned_quotes").like(pattern.replace("\\", "\\\\")))
             .select("gkg_record_id", "published_at", "media_outlet", "mentioned_quotes"))
 
 

@@ -147,34 +147,16 @@ def geo_grid_counts(articles: DataFrame, country: str | None = "CI") -> DataFram
         F.sum("n").alias("n_mentions"), F.count(F.lit(1)).alias("n_articles"))
 
 
-# Scale of the exact decimal sum of amounts: amounts are parsed from short
-# decimal text, so nine places keep them whole, and up to 29 integer digits fit.
-_AMOUNT_DECIMAL = "decimal(38,9)"
-
-
 def amounts_by_object(articles: DataFrame) -> DataFrame:
-    """Totals of mentioned quantities per counted object (lower-cased, trimmed).
-
-    Totals are summed as exact decimals, so they do not depend on the order
-    in which partitions are combined; a group whose decimal sum overflows
-    falls back to the floating-point sum.
-    """
+    """Totals of mentioned quantities per counted object (lower-cased, trimmed)."""
     amount = F.col("a.amount")
     per_article = (articles.select("gkg_record_id", F.explode("mentioned_amounts").alias("a"))
                    .where(amount.isNotNull() & F.col("a.object").isNotNull())
                    .groupBy(F.lower(F.trim(F.col("a.object"))).alias("object_key"), "gkg_record_id")
-                   .agg(F.count(F.lit(1)).alias("n"),
-                        F.try_sum(amount.try_cast(_AMOUNT_DECIMAL)).alias("s_exact"),
-                        F.count(amount.try_cast(_AMOUNT_DECIMAL)).alias("n_exact"),
-                        F.sum(amount).alias("s"), F.max(amount).alias("mx")))
-    totals = per_article.groupBy("object_key").agg(
+                   .agg(F.count(F.lit(1)).alias("n"), F.sum(amount).alias("s"), F.max(amount).alias("mx")))
+    return per_article.groupBy("object_key").agg(
         F.sum("n").alias("n_mentions"), F.count(F.lit(1)).alias("n_articles"),
-        F.try_sum("s_exact").alias("s_exact"), F.sum("n_exact").alias("n_exact"),
-        F.sum("s").alias("s"), F.max("mx").alias("max_amount"))
-    exact = F.when((F.col("n_exact") == F.col("n_mentions")) & F.col("s_exact").isNotNull(),
-                   F.col("s_exact").cast("double"))
-    return totals.select("object_key", "n_mentions", "n_articles",
-                         F.coalesce(exact, F.col("s")).alias("total_amount"), "max_amount")
+        F.sum("s").alias("total_amount"), F.max("mx").alias("max_amount"))
 
 
 def theme_share_trend(articles: DataFrame) -> DataFrame:

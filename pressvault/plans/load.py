@@ -38,7 +38,7 @@ from pressvault.operators.relevance import filter_relevant
 from pressvault.schema import ARTICLE_SCHEMA, DEFAULT_BATCH_ID, FEED_TEXT_COLUMNS
 from pressvault.session import remove_written_folder, work_dir
 from pressvault.sources.archive import append_articles, read_archive
-from pressvault.sources.feed import filter_partition_range
+from pressvault.sources.feed import filter_partition_ranges
 from pressvault.sources.staging import stage_batch
 
 
@@ -84,13 +84,11 @@ def tag_periods(raw: DataFrame, periods: list[tuple[dt.date, dt.date]], grain: s
     """Relevant rows of the periods' ranges, each tagged with ``period_start``.
 
     ``periods`` is the short pending list (bounded by the calendar, a few
-    hundred entries at most); its outer bounds become literal partition
-    filters so the scan reads only the partitions in range.
+    hundred entries at most); its ranges become literal partition
+    filters, so the scan skips what lies between two pending periods.
     """
     spark = raw.sparkSession
-    lo = min(p[0] for p in periods)
-    hi = max(p[1] for p in periods)
-    scan = filter_partition_range(raw, lo, hi, inclusive_end=inclusive_end)
+    scan = filter_partition_ranges(raw, periods, inclusive_end=inclusive_end)
     relevant = filter_relevant(scan)
     cal = spark.createDataFrame(periods, "period_start date, period_end date")
     if grain is None:

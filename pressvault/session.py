@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-import os
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job in this package assumes.  The session time zone only
 # matters for display; all timestamps here are TIMESTAMP_NTZ (wall clock).
@@ -99,11 +98,12 @@ def local_path(path: str) -> str:
     return path[5:] if path.startswith("file:") else path
 
 
-def ensure_dir(path: str) -> None:
-    """Create a local folder if the path is local; remote stores need nothing."""
-    p = local_path(path)
-    if "://" not in p:
-        os.makedirs(p, exist_ok=True)
+def written(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written once to a fresh work folder and read back: the lineage is cut,
+    nothing is computed twice, and a join can split its large partitions."""
+    path = work_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def remove_written_folder(spark: SparkSession, path: str | None) -> None:

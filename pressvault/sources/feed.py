@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,7 +42,25 @@ def filter_partition_range(raw: DataFrame, start, end, inclusive_end: bool = Fal
     Literal bounds on the bare partition column let Spark prune partitions and
     skip row groups; the filter is never wrapped in a function.
     """
-    start, end = _as_date(start), _as_date(end)
+    return raw.where(_in_range(start, end, inclusive_end, column))
+
+
+def _in_range(start, end, inclusive_end: bool, column: str):
     c = F.col(column)
-    upper = c <= F.lit(end) if inclusive_end else c < F.lit(end)
-    return raw.where((c >= F.lit(start)) & upper)
+    end = F.lit(_as_date(end))
+    return (c >= F.lit(_as_date(start))) & (c <= end if inclusive_end else c < end)
+
+
+def filter_partition_ranges(raw: DataFrame, ranges: list[tuple], inclusive_end: bool = False,
+                            column: str = "partition_date") -> DataFrame:
+    """Keep the rows delivered in any of several ranges, and scan nothing between them.
+
+    Ranges that touch are merged first, so a long gapless list is one condition.
+    """
+    merged: list[list] = []
+    for start, end in sorted((_as_date(a), _as_date(b)) for a, b in ranges):
+        if merged and start <= merged[-1][1]:
+            merged[-1][1] = max(merged[-1][1], end)
+        else:
+            merged.append([start, end])
+    return raw.where(reduce(or_, [_in_range(a, b, inclusive_end, column) for a, b in merged], F.lit(False)))

@@ -1,8 +1,9 @@
 """Load ledgers: one row per period attempted, with status, count and time.
 
 A ledger is small (one row per month or day of the load calendar), so each
-update writes a complete new version into a fresh folder and then records that
-version in a pointer file; readers always see a whole version.
+update writes a complete new version into a fresh folder and then names that
+version in a new, numbered pointer file.  Readers follow the highest number, and
+no pointer is ever removed, so they see a whole version whenever a writer stops.
 """
 
 from __future__ import annotations
@@ -21,30 +22,36 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark._jsc.hadoopConfiguration()), hpath
 
 
+def _pointers(spark: SparkSession, path: str) -> list:
+    """Paths of the pointer files, oldest first."""
+    fs, pattern = _fs(spark, f"{path}/{_POINTER}-*")
+    return sorted((s.getPath() for s in fs.globStatus(pattern) or []), key=lambda p: p.getName())
+
+
 def _read_pointer(spark: SparkSession, path: str) -> str | None:
-    fs, hpath = _fs(spark, f"{path}/{_POINTER}")
-    if not fs.exists(hpath):
+    pointers = _pointers(spark, path)
+    if not pointers:
         return None
-    stream = fs.open(hpath)
+    stream = _fs(spark, path)[0].open(pointers[-1])
     try:
         reader = spark._jvm.java.io.BufferedReader(spark._jvm.java.io.InputStreamReader(stream))
-        line = reader.readLine()
+        return reader.readLine().strip()
     finally:
         stream.close()
-    return line.strip() if line else None
 
 
 def _write_pointer(spark: SparkSession, path: str, version: str) -> None:
-    fs, hpath = _fs(spark, f"{path}/{_POINTER}")
-    tmp = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/{_POINTER}.{uuid.uuid4().hex}")
+    pointers = _pointers(spark, path)
+    number = int(pointers[-1].getName().rsplit("-", 1)[1]) + 1 if pointers else 0
+    fs, target = _fs(spark, f"{path}/{_POINTER}-{number:012d}")
+    tmp = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/_new-{uuid.uuid4().hex}")
     out = fs.create(tmp, True)
     try:
         out.write(bytearray(version.encode("utf-8")))
     finally:
         out.close()
-    if fs.exists(hpath):
-        fs.delete(hpath, False)
-    fs.rename(tmp, hpath)
+    if not fs.rename(tmp, target):
+        raise RuntimeError(f"another writer has just updated the ledger at {path}")
 
 
 def read_ledger(spark: SparkSession, path: str, key: str, base_path: str | None = None) -> DataFrame:

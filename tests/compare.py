@@ -39,3 +39,23 @@ def duck_rows(tables_dir: str, sql: str) -> tuple[list[str], Counter]:
     cur = con.execute(sql)
     cols = [d[0] for d in cur.description]
     return cols, Counter(norm(r) for r in cur.fetchall())
+
+
+def unmatched(got: Counter, expected: Counter) -> tuple[list, list]:
+    """Rows on one side only; doubles may differ by a billionth of themselves,
+    as sums depend on the order of their terms."""
+    missing, extra = list((expected - got).elements()), list((got - expected).elements())
+    for row in list(missing):
+        near = next((e for e in extra if _close(row, e)), None)
+        if near is not None:
+            missing.remove(row)
+            extra.remove(near)
+    return missing, extra
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(map(_close, a, b))
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=3e-9)
+    return a == b

@@ -268,3 +268,41 @@ def test_matrix_free_ridge_equals_direct_solve(spark, request, which, min_articl
     for k, (b, n) in direct.items():
         assert iterative[k][1] == n
         assert abs(iterative[k][0] - b) < 1e-7 * max(1.0, abs(b))
+
+
+def test_quote_pattern_reads_a_backslash_literally(spark):
+    from pressvault.operators.lookup import search_quotes
+
+    rows = [("a", None, "x", "see C:\\dir\\file"), ("b", None, "x", "see C:dir")]
+    articles = spark.createDataFrame(
+        rows, "gkg_record_id string, published_at timestamp_ntz, media_outlet string, mentioned_quotes string")
+    assert [r.gkg_record_id for r in search_quotes(articles, "%C:\\dir%").collect()] == ["a"]
+
+
+def test_components_of_a_long_chain(spark):
+    from pressvault.operators.graph import connected_components
+
+    names = [f"n{i * 7919 % 500:03d}" for i in range(500)]
+    edges = spark.createDataFrame(list(zip(names, names[1:])), "src string, dst string")
+    found = connected_components(edges).collect()
+    assert len(found) == 500 and {r.component for r in found} == {"n000"}
+
+
+def test_small_amounts_keep_their_value(spark):
+    from pressvault.operators.reports import amounts_by_object
+
+    articles = spark.createDataFrame(
+        [("a", [(1e-10, "Gold", 1)])],
+        "gkg_record_id string, mentioned_amounts array<struct<amount double, object string, char_offset int>>")
+    assert amounts_by_object(articles).first().total_amount == 1e-10
+
+
+def test_topic_mixtures(spark):
+    from pressvault.operators.models import topic_model
+
+    articles = spark.createDataFrame(
+        [(f"a{i}", ["COMMON"], []) for i in range(6)] + [("rare", ["ONCE"], [])],
+        "gkg_record_id string, theme_codes array<string>, organization_names array<string>")
+    found = {r.gkg_record_id: r for r in topic_model(articles, k=2, max_iter=3).collect()}
+    assert len(found) == 7 and found["rare"].dominant_topic is None
+    assert all(abs(sum(found[f"a{i}"].topic_mixture) - 1) < 1e-6 for i in range(6))

@@ -1,7 +1,7 @@
-"""Field parsers on hand-made rows, including malformed ones.
+"""Field parsers on single values, including malformed ones.
 
-Every input here is made up for the tests: invented themes, names, places
-and amounts, some deliberately corrupted to exercise the tolerant parsing.
+The inputs are made up for the tests, some deliberately corrupted to exercise
+the tolerant parsing; the ten-field place is a row of the test tables.
 """
 
 import datetime as dt
@@ -50,11 +50,11 @@ def test_distinct_codes(spark, text, expected):
 
 @pytest.mark.parametrize("text,expected", [
     ("1#Chile#CI#CI##-30#-71#CI#12;", [[1, "Chile", "CI", "CI", None, -30.0, -71.0, "CI", 12]]),
-    ("0#Georgia, , Georgia#GG#GG##42#.5#1#GG#417",
-     [[0, "Georgia, , Georgia", "GG", "GG", None, 42.0, 0.5, "1", None]]),
     ("4#Town", [[4, "Town", "", None, None, None, None, "", None]]),
     ("", None),
     (None, None),
+    ("4#Alto Marhotel, , Alto Marhotel#CI#CI#CI02#-26.5174#-71.3242#2463463#CI#5583",
+     [[4, "Alto Marhotel, , Alto Marhotel", "CI", "CI", "CI02", -26.5174, -71.3242, "2463463", None]]),
     ("x#A#CI#B#C#n/a#NaN#F#99999999999", [[None, "A", "CI", "B", "C", None, None, "F", None]]),
 ])
 def test_parse_locations(spark, text, expected):

@@ -194,3 +194,31 @@ def test_closed_only_backfill_revisits_open_months(spark, odd_dir, tmp_path, inc
     errors = {m for m, r in ledger.items() if r["status"] == "error"}
     processed_again = {r["period_start"] for r in again.outcomes.collect()}
     assert processed_again == ({m for m in open_months if m in processed_first} | errors)
+
+
+def test_scan_skips_what_lies_between_pending_periods(spark, small_dir):
+    from pressvault.plans import tables
+    from pressvault.plans.load import tag_periods
+
+    day = dt.date
+    pending = [(day(2016, 3, 1), day(2016, 4, 1)), (day(2021, 5, 1), day(2021, 6, 1))]
+    spark.conf.set("spark.sql.maxMetadataStringLength", "10000")
+    for inclusive in (True, False):
+        rows = tag_periods(tables.feed(spark, small_dir), pending, "month", inclusive)
+        plan = rows._jdf.queryExecution().toString()
+        pushed = next(x for x in plan.splitlines() if "PushedFilters" in x)
+        assert "Or(" in pushed and "2016-04-01" in pushed and "2021-05-01" in pushed
+
+
+def test_ledger_is_whole_when_a_writer_stops_before_the_pointer(spark, tmp_path):
+    from pressvault.sources import ledger as led
+
+    path = str(tmp_path / "ledger")
+    row = spark.createDataFrame([(dt.date(2020, 1, 1), "done", 5, dt.datetime(2020, 2, 1))],
+                                led.ledger_schema("month_start"))
+    led.write_ledger(row, path, "month_start")
+    # A stopped writer leaves a version that no pointer names.
+    row.limit(0).write.parquet(f"{path}/v-unfinished")
+    assert led.read_ledger(spark, path, "month_start").count() == 1
+    led.write_ledger(row.union(row), path, "month_start")
+    assert led.read_ledger(spark, path, "month_start").count() == 2

@@ -4,7 +4,7 @@ import pytest
 
 from pressvault.plans import jobs
 from pressvault.plans.reference import reference_names, reference_sql
-from tests.compare import duck_rows, spark_rows
+from tests.compare import duck_rows, spark_rows, unmatched
 
 JOB_FUNCTIONS = {name: getattr(jobs, f"{name}_job", None) or getattr(jobs, name)
                  for name in reference_names()}
@@ -17,9 +17,6 @@ def test_job_matches_reference_sql(spark, request, name, which):
     df = JOB_FUNCTIONS[name](spark, tables_dir)
     cols, expected = duck_rows(tables_dir, reference_sql(name))
     assert df.columns == cols
-    got = spark_rows(df)
-    missing = expected - got
-    extra = got - expected
+    missing, extra = unmatched(spark_rows(df), expected)
     assert not missing and not extra, (
-        f"{name}: {sum(missing.values())} missing, {sum(extra.values())} extra; "
-        f"e.g. missing {list(missing)[:2]} extra {list(extra)[:2]}")
+        f"{name}: {len(missing)} missing, {len(extra)} extra; e.g. missing {missing[:2]} extra {extra[:2]}")
