@@ -25,7 +25,7 @@ from pressvault.llm.words import pieces
 
 NO_MERGE = np.int32(2**31 - 1)
 # Encoded chunks that a Python worker remembers between texts.
-REMEMBERED_CHUNKS = 800_000
+REMEMBERED_CHUNKS = 400_000
 # Marks that are a word of their own after letters.
 MARKS = "!#$%&()*+,-./:;?"
 

@@ -29,9 +29,9 @@ from tokenizers import Tokenizer
 from pressvault.llm.bpe import MARKS, byte_characters
 from pressvault.llm.words import pieces
 
-REMEMBERED_CHUNKS = 600_000
+REMEMBERED_CHUNKS = 300_000
 # Transitions compiled before a worker starts afresh.
-REMEMBERED_STEPS = 600_000
+REMEMBERED_STEPS = 400_000
 TOKEN_LIMIT = 1024
 
 # Blanks with the word after them; four control characters are blanks only here in Python.
