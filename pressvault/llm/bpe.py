@@ -17,6 +17,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -144,7 +145,8 @@ class TextCodec:
         self.special_pattern = re.compile("(" + "|".join(map(re.escape, self.special)) + ")")
         rules = Tokenizer.from_str(definition)
         self.normalize, self.cut = rules.normalizer.normalize_str, rules.pre_tokenizer.pre_tokenize_str
-        self.tokens = {i: t for t, i in (model["vocab"] | self.special).items()}
+        token_of = {i: t for t, i in (model["vocab"] | self.special).items()}
+        self.tokens = pa.array([token_of[i] for i in range(len(token_of))], pa.string())
         self._forget()
 
     def _forget(self) -> None:
@@ -203,9 +205,12 @@ class TextCodec:
         offsets = np.append(0, np.cumsum(sizes))[np.append(0, np.cumsum(counts))]
         return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids, pa.int32()))
 
-    def decode(self, ids: list[int]) -> str:
-        """Tokens joined by spaces, as the file names no decoder; word ends stay visible."""
-        return " ".join(map(self.tokens.__getitem__, ids))
+    def decode(self, ids: pa.ListArray) -> pa.StringArray:
+        """Tokens of each row joined by spaces, as the file names no decoder; word ends
+        stay visible.  Rows without ids, null ones included, give empty texts."""
+        ends = np.append(0, np.cumsum(pc.fill_null(pc.list_value_length(ids), 0)))
+        tokens = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), self.tokens.take(ids.flatten()))
+        return pc.binary_join(tokens, " ")
 
 
 _codecs: dict[int, TextCodec] = {}
@@ -249,9 +254,8 @@ def decode_ids(encoded: DataFrame, tokenizer: str) -> DataFrame:
         for batch in batches:
             for at in range(0, batch.num_rows, 1000):
                 some = batch.slice(at, 1000)
-                texts = [_codec(shared).decode(ids or ()) for ids in some["ids"].to_pylist()]
                 yield pa.RecordBatch.from_arrays(
-                    [some["doc_id"], some["ids"], pa.array(texts, pa.string())], names=["doc_id", "ids", "text"])
+                    [some["doc_id"], some["ids"], _codec(shared).decode(some["ids"])], names=["doc_id", "ids", "text"])
 
     return encoded.select("doc_id", "ids").mapInArrow(run, "doc_id long, ids array<int>, text string")
 
