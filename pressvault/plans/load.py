@@ -24,8 +24,11 @@ anti-join against stored keys makes the replay add only what is missing.
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass
+from collections import deque
+from dataclasses import dataclass, field
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,7 +53,8 @@ class LoadResult:
     outcomes: DataFrame           # (period_start, ok, rows_loaded) per processed period
     ledger: DataFrame | None      # the ledger after the run, if one was kept
     counts: dict                  # period_start -> rows extracted (before dedup)
-    failed: list                  # period_starts that failed validation
+    failed: list                  # period_starts that wrote nothing
+    errors: dict = field(default_factory=dict)  # period_start -> message, where Spark itself failed
 
 
 def _as_date(value) -> dt.date:
@@ -61,6 +65,35 @@ def _as_date(value) -> dt.date:
     return value
 
 
+# Feed rows that one set-based load takes on, unless a single period has more.
+ROWS_PER_JOB = 100_000_000
+
+
+def chunk_periods(raw: DataFrame, periods: list[tuple[dt.date, dt.date]], inclusive_end: bool,
+                  rows_per_job: int = ROWS_PER_JOB) -> list[list[tuple[dt.date, dt.date]]]:
+    """Consecutive periods grouped so that each group reads at most ``rows_per_job`` rows.
+
+    Counts rows per delivery day, which reads only the partition column.  A feed
+    that can't be counted, say for one unreadable file, is loaded period by period.
+    """
+    try:
+        per_day = {r["partition_date"]: r["count"] for r in
+                   filter_partition_ranges(raw, periods, inclusive_end=inclusive_end)
+                   .groupBy("partition_date").count().collect()}
+    except (PySparkException, Py4JJavaError):
+        return [[p] for p in periods]
+    chunks, room = [], 0
+    for start, end in periods:
+        rows = sum(n for day, n in per_day.items()
+                   if start <= day and (day <= end if inclusive_end else day < end))
+        if not chunks or rows > room:
+            chunks.append([])
+            room = rows_per_job
+        chunks[-1].append((start, end))
+        room -= rows
+    return chunks
+
+
 def _candidate_periods(grain: str | None, inclusive_end: bool) -> F.Column:
     """Period starts that can hold a row delivered on ``partition_date``."""
     d = F.col("partition_date")
@@ -119,6 +152,7 @@ def load_periods(raw: DataFrame, stored: DataFrame, periods: list[tuple[dt.date,
     per-period outcomes and counts.
     """
     spark = raw.sparkSession
+    own_dir = run_dir is None
     run_dir = run_dir or work_dir(spark, "load")
     periods = sorted((_as_date(a), _as_date(b)) for a, b in periods)
     if not periods:
@@ -166,6 +200,8 @@ def load_periods(raw: DataFrame, stored: DataFrame, periods: list[tuple[dt.date,
     # The winners table has served validation and the new rows; nothing reads
     # it any more, so it does not stay behind in the shared folder.
     remove_written_folder(spark, winners_path)
+    if own_dir:  # a caller who names the folder may want to look at the staged batch
+        remove_written_folder(spark, f"{run_dir}/staging")
 
     outcome_rows = [(p[0], p[0] not in failed, int(counts.get(p[0], 0))) for p in periods]
     outcomes = spark.createDataFrame(outcome_rows, "period_start date, ok boolean, rows_loaded int")
@@ -211,14 +247,19 @@ def run_calendar(raw: DataFrame, archive_path: str, ledger: DataFrame, key: str,
     The pending list is collected: it is bounded by the calendar (one row per
     month or day), and its bounds drive partition pruning.
 
-    ``periods_per_job`` splits the pending periods, in ascending order, into
-    consecutive chunks loaded one after another; each chunk is one set-based
+    The pending periods are loaded in consecutive chunks, in ascending order: of
+    ``periods_per_job`` periods, or by default as many as hold ``ROWS_PER_JOB``
+    feed rows.  Each chunk is one set-based
     plan that sees the archive the earlier chunks left, so the result is the
     same as a single plan.  A chunk bounds what one job scans and shuffles
     (a few months of the feed instead of all of it), and with ``ledger_path``
     the ledger is written after every chunk, so a stopped run resumes from the
     first chunk it did not finish.
 
+    If Spark fails on a chunk, say at an unreadable file, its periods are loaded
+    again one by one.  Those that still fail are recorded as 'error', the others
+    go on, and ``errors`` of the result holds the messages.
+
     ``closed_before`` (a date, usually today) records only closed periods: a
     period whose batch still reads partitions from that day on is loaded, but
     its outcome is not written to the ledger, so the next run loads it again
@@ -227,6 +268,7 @@ def run_calendar(raw: DataFrame, archive_path: str, ledger: DataFrame, key: str,
     from pressvault.sources.ledger import write_ledger
 
     spark = raw.sparkSession
+    own_dir = run_dir is None
     run_dir = run_dir or work_dir(spark, "load")
     pend = pending_periods(ledger, start, end, grain, key)
     periods = [(r["period_start"], r["period_end"]) for r in pend.collect()]
@@ -237,14 +279,30 @@ def run_calendar(raw: DataFrame, archive_path: str, ledger: DataFrame, key: str,
     processed_at = loaded_at if loaded_at is not None else dt.datetime.now()
     if isinstance(processed_at, str):
         processed_at = dt.datetime.fromisoformat(processed_at)
-    size = periods_per_job or max(len(periods), 1)
-    chunks = [periods[i:i + size] for i in range(0, len(periods), size)] or [[]]
+    if periods_per_job:
+        chunks = [periods[i:i + periods_per_job] for i in range(0, len(periods), periods_per_job)]
+    else:
+        chunks = chunk_periods(raw, periods, inclusive_end) if periods else []
+    chunks = chunks or [[]]
     results = []
-    for i, chunk in enumerate(chunks):
-        stored = read_archive(spark, archive_path, base_path)
-        chunk_dir = run_dir if len(chunks) == 1 else f"{run_dir}/chunk-{i:05d}"
-        res = load_periods(raw, stored, chunk, grain, archive_path, loaded_at, batch_id,
-                           inclusive_end, chunk_dir)
+    single = len(chunks) == 1
+    queue = deque(chunks)
+    staged_dir = None
+    while queue:
+        chunk = queue.popleft()
+        chunk_dir = run_dir if single else f"{run_dir}/chunk-{len(results):05d}"
+        try:
+            res = load_periods(raw, read_archive(spark, archive_path, base_path), chunk, grain,
+                               archive_path, loaded_at, batch_id, inclusive_end, chunk_dir)
+        except (PySparkException, Py4JJavaError) as error:
+            if own_dir:
+                remove_written_folder(spark, f"{chunk_dir}/staging")
+                remove_written_folder(spark, f"{chunk_dir}/winners")
+            if len(chunk) > 1:
+                queue.extendleft([p] for p in reversed(chunk))
+                single = False
+                continue
+            res = _failed_period(spark, chunk[0][0], error)
         recorded = res.outcomes
         if closed_before is not None:
             last_read = {p[0]: (p[1] if inclusive_end else p[1] - dt.timedelta(days=1))
@@ -255,18 +313,28 @@ def run_calendar(raw: DataFrame, archive_path: str, ledger: DataFrame, key: str,
         ledger = upsert_ledger(ledger, recorded, key, processed_at)
         if ledger_path is not None:
             ledger = write_ledger(ledger, ledger_path, key)
-        if i > 0:
-            # Staging holds one batch: the finished chunk's batch replaces the
-            # one before it, so a long backfill never keeps a copy of the feed.
-            remove_written_folder(spark, f"{run_dir}/chunk-{i - 1:05d}/staging")
+        # Staging holds one batch: the finished chunk's batch replaces the
+        # one before it, so a long backfill never keeps a copy of the feed.
+        remove_written_folder(spark, staged_dir)
+        staged_dir = f"{chunk_dir}/staging"
         results.append(res)
+    if own_dir:
+        remove_written_folder(spark, staged_dir)
     appended, outcomes = results[0].appended, results[0].outcomes
     for res in results[1:]:
         appended = appended.unionByName(res.appended)
         outcomes = outcomes.unionByName(res.outcomes)
     counts = {k: v for res in results for k, v in res.counts.items()}
     failed = sorted(f for res in results for f in res.failed)
-    return LoadResult(appended, outcomes, ledger, counts, failed)
+    errors = {k: v for res in results for k, v in res.errors.items()}
+    return LoadResult(appended, outcomes, ledger, counts, failed, errors)
+
+
+def _failed_period(spark: SparkSession, start: dt.date, error: Exception) -> LoadResult:
+    """The result of a period that Spark could not load."""
+    outcomes = spark.createDataFrame([(start, False, 0)], "period_start date, ok boolean, rows_loaded int")
+    return LoadResult(spark.createDataFrame([], ARTICLE_SCHEMA), outcomes, None, {}, [start],
+                      {start: str(error)})
 
 
 BACKFILL_START = dt.date(2015, 2, 1)

@@ -8,18 +8,24 @@ from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from pressvault.schema import FEED_COLUMNS, FEED_SCHEMA
 
 
-def read_feed(spark: SparkSession, path: str, format: str = "parquet", **options) -> DataFrame:
+def read_feed(spark: SparkSession, path: str, format: str = "parquet",
+              partition_column: str = "partition_date", **options) -> DataFrame:
     """Read the feed by its explicit 14-column schema (no inference).
 
     Any Spark file format or connector works; Parquet is the default.  Filters
     on ``partition_date`` applied later reach the scan (partition pruning for a
     directory-partitioned source, row-group statistics for Parquet files).
+    ``partition_column`` is the source's own name for that column of dates.
     """
-    return spark.read.format(format).options(**options).schema(FEED_SCHEMA).load(path)
+    schema = StructType([StructField(partition_column, f.dataType) if f.name == "partition_date" else f
+                         for f in FEED_SCHEMA])
+    return (spark.read.format(format).options(**options).schema(schema).load(path)
+            .withColumnRenamed(partition_column, "partition_date"))
 
 
 def scan_records(spark: SparkSession, path: str, format: str = "parquet", **options) -> DataFrame:

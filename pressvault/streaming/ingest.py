@@ -28,6 +28,10 @@ from pressvault.sources.archive import append_articles, read_archive
 from pressvault.streaming.source import read_feed_stream
 
 
+# A backlog is taken in several batches of at most this many files.
+FILES_PER_BATCH = 500
+
+
 def ingest_batch(batch: DataFrame, batch_id: int, archive_path: str, quarantine_path: str,
                  loaded_at=None, batch_label: str = DEFAULT_BATCH_ID,
                  base_path: str | None = None) -> None:
@@ -56,7 +60,7 @@ def ingest_batch(batch: DataFrame, batch_id: int, archive_path: str, quarantine_
 def ingest_stream(spark: SparkSession, source_path: str, archive_path: str, checkpoint_path: str,
                  quarantine_path: str, loaded_at=None, batch_label: str = DEFAULT_BATCH_ID,
                  available_now: bool = True, processing_time: str | None = None,
-                 max_files_per_trigger: int | None = None,
+                 max_files_per_trigger: int | None = FILES_PER_BATCH,
                  base_path: str | None = None) -> StreamingQuery:
     """Start the ingestion stream; ``available_now`` processes what has arrived
     and stops (a scheduled catch-up), otherwise it runs on ``processing_time``.
