@@ -16,10 +16,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pressvault.llm.words import Words, pieces, split_words
+from pressvault.llm.words import U64, Words, pieces, split_words
 
 # Labelled texts to learn from, at most.
 SAMPLE_TEXTS = 8_000
+SPLIT_TEXTS = 100
 # Everything in ASCII but letters and digits, so that marks don't hide a word.
 SEPARATORS = bytes(c for c in range(128) if not chr(c).isalnum())
 # A word becomes a feature if this many sampled texts hold it, and if its share of
@@ -68,6 +69,19 @@ def _features(texts: Words, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndar
     return pairs // len(vocabulary), pairs % len(vocabulary)
 
 
+def _distinct_terms(texts: pa.Array) -> Iterator[np.ndarray]:
+    """The distinct terms of each text, split some texts at a time to save memory."""
+    for at in range(0, len(texts), SPLIT_TEXTS):
+        words = _terms(texts[at:at + SPLIT_TEXTS])
+        for start, end in zip(words.first, words.first[1:]):
+            yield np.unique(words.hashes[start:end])
+
+
+def _text_counts(terms: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """All terms in order, and how many texts hold each."""
+    return np.unique(np.concatenate([np.empty(0, U64), *terms]), return_counts=True)
+
+
 def fit_severity(texts: pa.Array, grades: np.ndarray) -> SeverityModel:
     """Fit the model to texts with grades from 0; null texts have no words."""
     levels = np.arange(1, max(1, int(grades.max(initial=0))) + 1)
@@ -75,18 +89,18 @@ def fit_severity(texts: pa.Array, grades: np.ndarray) -> SeverityModel:
     # Smoothed shares keep thresholds finite if a grade is missing.
     share = (reached.sum(axis=0) + 0.5) / (len(grades) + 1)
     thresholds = np.log((1 - share) / share)
-    words = _terms(texts)
-    vocabulary = np.unique(words.hashes)
-    if not len(vocabulary):
-        return SeverityModel(vocabulary, np.empty(0), thresholds)
-    text, word = _features(words, vocabulary)
-    held = np.bincount(word, minlength=len(vocabulary))
-    toxic = np.bincount(word, reached[text, 0], len(vocabulary))
+    terms = list(_distinct_terms(texts))
+    vocabulary, held = _text_counts(terms)
+    rude, times = _text_counts([t for t, r in zip(terms, reached[:, 0]) if r])
+    toxic = np.zeros(len(vocabulary))
+    toxic[np.searchsorted(vocabulary, rude)] = times
     deviation = (toxic - held * share[0]) / np.sqrt(held * share[0] * (1 - share[0]))
     vocabulary = vocabulary[(held >= LEAST_TEXTS) & (np.abs(deviation) >= LEAST_DEVIATION)]
     weights = np.zeros(len(vocabulary))
     if len(vocabulary):
-        text, word = _features(words, vocabulary)
+        terms = [np.intersect1d(t, vocabulary, assume_unique=True) for t in terms]
+        text = np.repeat(np.arange(len(terms)), [len(t) for t in terms])
+        word = np.searchsorted(vocabulary, np.concatenate(terms))
         at, seen = np.concatenate([weights, thresholds]), np.full(len(weights) + len(levels), 1e-12)
         for _ in range(STEPS):
             position = np.bincount(text, at[word], len(grades))
