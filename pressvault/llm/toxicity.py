@@ -133,7 +133,7 @@ def score_severity(documents: DataFrame, model: SeverityModel) -> DataFrame:
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in pieces(batches, "text"):
+        for batch in pieces(batches, "text", 2 << 20):
             chance = shared.value.at_least(_terms(batch["text"]))
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], pa.array(chance.sum(axis=1)), pa.array((chance > 0.5).sum(axis=1), pa.int32()),
@@ -148,7 +148,7 @@ def drop_toxic(documents: DataFrame, model: SeverityModel) -> DataFrame:
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in pieces(batches, "text"):
+        for batch in pieces(batches, "text", 2 << 20):
             yield batch.filter(pa.array(shared.value.at_least(_terms(batch["text"]))[:, 0] <= 0.5))
 
     return documents.mapInArrow(run, documents.schema)
