@@ -159,6 +159,28 @@ def amounts_by_object(articles: DataFrame) -> DataFrame:
         F.sum("s").alias("total_amount"), F.max("mx").alias("max_amount"))
 
 
+def outlet_theme_profile(articles: DataFrame, min_articles: int = 10) -> DataFrame:
+    """Themes that an outlet carries more often than the archive as a whole.
+
+    ``lift`` is the theme's share of the outlet's articles over its share of all
+    articles.  Only pairs held by at least ``min_articles`` articles are listed.
+    Both joins are between counts, so a large outlet or a common theme is one row.
+    """
+    n_total = articles.count()
+    links = articles.select(F.col("media_outlet").alias("outlet"),
+                            F.explode(F.array_distinct("theme_codes")).alias("theme_code"))
+    pairs = (links.where(F.col("outlet").isNotNull()).groupBy("outlet", "theme_code")
+             .agg(F.count(F.lit(1)).alias("n_both")).where(F.col("n_both") >= min_articles))
+    outlets = articles.groupBy(F.col("media_outlet").alias("outlet")).agg(F.count(F.lit(1)).alias("n_outlet"))
+    themes = links.groupBy("theme_code").agg(F.count(F.lit(1)).alias("n_theme"))
+    # Whole numbers decide whether the lift exceeds 1, as the quotient is rounded.
+    whole = lambda c: c.cast("decimal(19,0)")
+    above = whole(F.col("n_both")) * whole(F.lit(n_total)) > whole(F.col("n_outlet")) * whole(F.col("n_theme"))
+    return pairs.join(outlets, "outlet").join(themes, "theme_code").where(above).select(
+        "outlet", "theme_code", "n_both", "n_outlet", "n_theme",
+        ((F.col("n_both") / F.col("n_outlet")) / (F.col("n_theme") / F.lit(n_total))).alias("lift"))
+
+
 def theme_share_trend(articles: DataFrame) -> DataFrame:
     """Monthly share of articles per theme, change from the previous month and
     the mean over the month and the two before it that have articles.

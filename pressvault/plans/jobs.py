@@ -550,6 +550,11 @@ def theme_tone(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.theme_tone(tb.archive(spark, tables_dir))
 
 
+def outlet_theme_profile(spark: SparkSession, tables_dir: str, min_articles=10) -> DataFrame:
+    """Themes that each outlet over-represents relative to the whole archive."""
+    return reports.outlet_theme_profile(tb.archive(spark, tables_dir), min_articles)
+
+
 def theme_share_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly theme shares with change from the previous month and a three-month mean."""
     return reports.theme_share_trend(tb.archive(spark, tables_dir))
