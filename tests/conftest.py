@@ -21,7 +21,9 @@ def spark():
                .config("spark.sql.adaptive.enabled", "true"))
     session = builder.getOrCreate()
     if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", f"{scratch}/checkpoints")
+        # Spark takes this setting only when a session starts.
+        session.stop()
+        session = builder.config("spark.checkpoint.dir", f"{scratch}/checkpoints").getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
     yield session
 
