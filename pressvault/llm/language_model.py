@@ -2,10 +2,10 @@
 
 The model keeps single words and neighbouring pairs in a log-frequency Bloom
 filter: an n-gram seen c times is entered once for each power of two up to c,
-so that repeated membership probes give back its rough count.  The filter has a
-fixed size and is broadcast.  Counting covers the whole corpus; each segment of
-the filter leaves out n-grams below the least count that lets the rest fit, and
-smoothing falls back from pairs to single words for them.
+so that repeated membership probes give back its rough count.  The filter holds
+every n-gram of the corpus: each of its segments is as large as its entries need.
+It is broadcast in groups of segments, and a task reads one group at a time, so
+memory stays bounded however large the filter is.
 
 Exact word counts, for the unigram baseline, are broadcast for the commonest
 ``COMMON_WORDS`` words and joined for the others.
@@ -14,20 +14,25 @@ Exact word counts, for the unigram baseline, are broadcast for the commonest
 from __future__ import annotations
 
 from collections.abc import Iterator
+from tempfile import TemporaryFile
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pressvault.llm.words import U64, mix, pieces, split_words, window_hashes
-from pressvault.session import work_dir
+from pressvault.session import work_dir, written
 
 COMMON_WORDS = 500_000
-SEGMENTS = 256
-# 32 MB in all, and four bits for each entry.
+# Training tokens whose n-grams one segment of the filter should hold.
+SEGMENT_TOKENS = 1 << 21
+# Bits of a segment at least, and bits set for each entry.
 SEGMENT_BITS = 1 << 20
 PROBES = 4
+# Bytes of the filter that a task holds at a time.
+GROUP_BYTES = 32 << 20
 # Weight of the single-word estimate, in observations of the context.
 SMOOTHING = 4.0
 
@@ -36,7 +41,7 @@ END = U64(0x5851F42D4C957F2D)
 
 _LEVEL_KEYS = mix(np.arange(64, dtype=U64))
 
-_BLOCK = "segment int, grams binary, counts binary"
+_BLOCK = "segment int, lead int, grams binary, counts binary"
 
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -57,22 +62,30 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             [pa.array(words.view(np.int64)), pa.array(counts, pa.int64())], names=["word", "n"])
 
 
-def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Counts of words and pairs in packed blocks, one for each segment of the filter."""
-    for batch in pieces(batches, "text"):
-        tokens, _ = _tokens(batch["text"])
-        grams, counts = np.unique(np.concatenate([tokens, _pairs(tokens)]), return_counts=True)
-        ends = np.searchsorted(grams >> U64(56), np.arange(SEGMENTS + 1))
-        # A segment's grams share their leading byte.
-        tails = grams.view(np.uint8).reshape(-1, 8)[:, :7]
-        for at in range(0, SEGMENTS, 32):
-            rows = [s for s in range(at, at + 32) if ends[s] < ends[s + 1]]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(rows, pa.int32()),
-                 pa.array([tails[ends[s]:ends[s + 1]].tobytes() for s in rows], pa.binary()),
-                 pa.array([pa.compress(counts[ends[s]:ends[s + 1]].astype(np.uint32), codec="zstd", asbytes=True)
-                           for s in rows], pa.binary())],
-                names=["segment", "grams", "counts"])
+def _count_grams(segment_bits: int):
+    """Counts of words and pairs in packed blocks, one for each segment of the filter.
+
+    An n-gram's segment is given by the leading ``segment_bits`` bits of its hash, 8 at least.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        segments = 1 << segment_bits
+        for batch in pieces(batches, "text"):
+            tokens, _ = _tokens(batch["text"])
+            grams, counts = np.unique(np.concatenate([tokens, _pairs(tokens)]), return_counts=True)
+            ends = np.searchsorted(grams >> U64(64 - segment_bits), np.arange(segments + 1))
+            # A segment's grams share their leading byte.
+            tails = grams.view(np.uint8).reshape(-1, 8)[:, :7]
+            for at in range(0, segments, 32):
+                rows = [s for s in range(at, at + 32) if ends[s] < ends[s + 1]]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(rows, pa.int32()), pa.array([s >> segment_bits - 8 for s in rows], pa.int32()),
+                     pa.array([tails[ends[s]:ends[s + 1]].tobytes() for s in rows], pa.binary()),
+                     pa.array([pa.compress(counts[ends[s]:ends[s + 1]].astype(np.uint32), codec="zstd", asbytes=True)
+                               for s in rows], pa.binary())],
+                    names=["segment", "lead", "grams", "counts"])
+
+    return run
 
 
 def _levels(counts: np.ndarray) -> np.ndarray:
@@ -80,14 +93,16 @@ def _levels(counts: np.ndarray) -> np.ndarray:
     return np.frexp(counts.astype(float))[1]
 
 
-def _bits(grams: np.ndarray, level: int) -> np.ndarray:
-    """Places of an entry inside its segment, ``PROBES`` for each n-gram."""
+def _bits(grams: np.ndarray, level: int, size: np.ndarray | int) -> Iterator[np.ndarray]:
+    """Places of an entry inside its segment of ``size`` bits, ``PROBES`` for each n-gram."""
     h = mix(grams + _LEVEL_KEYS[level])
-    return np.stack([(h >> U64(16 * k)) ^ (h << U64(7 * k)) for k in range(PROBES)]) % U64(SEGMENT_BITS)
+    low = U64(0xFFFFFFFF)
+    for k in range(PROBES):
+        yield ((((h >> U64(32)) + U64(k) * (h & low | U64(1))) & low) * np.asarray(size, U64) >> U64(32)).astype(np.int64)
 
 
 def _build_segment(blocks: pa.Table) -> pa.Table:
-    """Merge a segment's counts and enter all n-grams from the least count that fits."""
+    """Merge a segment's counts and enter all its n-grams."""
     grams, counts = [], []
     for row in blocks.to_pylist():
         full = np.zeros((len(row["grams"]) // 7, 8), np.uint8)
@@ -99,44 +114,81 @@ def _build_segment(blocks: pa.Table) -> pa.Table:
     grams, counts = grams[order], counts[order].astype(np.int64)
     new = np.flatnonzero(np.diff(grams, prepend=~grams[:1]) != 0)
     grams, counts = grams[new], np.add.reduceat(counts, new)
-    segment = blocks["segment"][0].as_py()
-    grams |= U64(segment) << U64(56)
+    grams |= U64(blocks["lead"][0].as_py()) << U64(56)
     levels = _levels(counts)
-    # Half of the bits set keeps false hits of one probe sequence at 2 ** -PROBES.
-    entries = np.cumsum(np.bincount(levels, levels)[::-1])[::-1]
-    least = int(np.flatnonzero(np.append(entries, 0) <= SEGMENT_BITS * np.log(2) / PROBES)[0])
-    kept = levels >= least
-    grams, levels = grams[kept], levels[kept]
-    bits = np.zeros(SEGMENT_BITS, bool)
-    for level in range(1, int(levels.max(initial=0)) + 1):
-        bits[_bits(grams[levels >= level], level)] = True
-    return pa.table({"segment": pa.array([segment], pa.int32()), "bits": pa.array([np.packbits(bits).tobytes()], pa.binary())})
+    # With at most half of the bits set, one probe sequence hits falsely in 2 ** -PROBES cases.
+    size = max(SEGMENT_BITS, 8 * int(np.ceil(levels.sum() * PROBES / np.log(2) / 8)))
+    bits = np.zeros(size, bool)
+    for level in range(1, int(levels.max()) + 1):
+        for place in _bits(grams[levels >= level], level, size):
+            bits[place] = True
+    return pa.table({"segment": blocks["segment"][:1], "bits": pa.array([np.packbits(bits).tobytes()], pa.binary())})
 
 
-class CountFilter:
-    """Rough n-gram counts from a log-frequency Bloom filter."""
+class FilterGroup:
+    """Bits of some segments.  A copy in another process keeps them in a nameless
+    temporary file, and in memory only while they are used."""
+
+    def __init__(self, bits: bytes):
+        self.bits = bits
+
+    def __getstate__(self) -> bytes:
+        return self.bits
 
-    def __init__(self, segments: dict[int, bytes]):
-        self.bits = np.zeros((SEGMENTS, SEGMENT_BITS // 8), np.uint8)
-        for segment, bits in segments.items():
-            self.bits[segment] = np.frombuffer(bits, np.uint8)
+    def __setstate__(self, bits: bytes):
+        self.file = TemporaryFile()
+        self.file.write(bits)
+        self.file.flush()
 
-    def counts(self, grams: np.ndarray) -> np.ndarray:
+    def read(self) -> np.ndarray:
+        self.file.seek(0)
+        return np.fromfile(self.file, np.uint8)
+
+
+class CountFilter:
+    """Rough n-gram counts from a log-frequency Bloom filter in several groups of segments."""
+
+    def __init__(self, segment_bits: int):
+        self.segment_bits = segment_bits
+        # Of each segment: its group, its first byte there and its size in bits.
+        self.group = np.zeros(1 << segment_bits, np.uint16)
+        self.start = np.zeros(1 << segment_bits, np.int64)
+        self.size = np.zeros(1 << segment_bits, np.int64)
+
+    def grouped(self, segments: Iterator[tuple[int, bytes]]) -> Iterator[FilterGroup]:
+        """Note the place of each segment and give back their groups, of ``GROUP_BYTES`` or one segment at most."""
+        held, n, group = [], 0, 0
+        for segment, bits in segments:
+            if held and n + len(bits) > GROUP_BYTES:
+                yield FilterGroup(b"".join(held))
+                held, n, group = [], 0, group + 1
+            self.group[segment], self.start[segment], self.size[segment] = group, n, 8 * len(bits)
+            held.append(bits)
+            n += len(bits)
+        if held:
+            yield FilterGroup(b"".join(held))
+
+    def counts(self, grams: np.ndarray, groups: list[Broadcast]) -> np.ndarray:
         """The middle of the range of counts that an n-gram's entries tell; 0 if it has none."""
         levels = np.zeros(len(grams), np.int64)
-        left = np.arange(len(grams))
-        while len(left):
-            level = int(levels[left[0]]) + 1
-            row = (grams[left] >> U64(56)).astype(np.int64)
-            hit = np.ones(len(left), bool)
-            for place in _bits(grams[left], level).astype(np.int64):
-                hit &= (self.bits[row, place >> 3] >> (7 - (place & 7)).astype(np.uint8)) & 1 == 1
-            left = left[hit]
-            levels[left] = level
+        segment = (grams >> U64(64 - self.segment_bits)).astype(np.int32)
+        held = np.flatnonzero(self.size[segment])
+        held = held[np.argsort(self.group[segment[held]], kind="stable")]
+        ends = np.searchsorted(self.group[segment[held]], np.arange(len(groups) + 1))
+        for number, group in enumerate(groups):
+            left, level = held[ends[number]:ends[number + 1]], 0
+            bits = group.value.read() if len(left) else None
+            while len(left):
+                level += 1
+                start, hit = self.start[segment[left]], np.ones(len(left), bool)
+                for place in _bits(grams[left], level, self.size[segment[left]]):
+                    hit &= (bits[start + (place >> 3)] >> (7 - (place & 7)).astype(np.uint8)) & 1 == 1
+                left = left[hit]
+                levels[left] = level
         return np.where(levels > 0, (3 * 2.0 ** (levels - 1) - 1) / 2, 0)
 
 
-def _score(shared, total: int, distinct: int):
+def _score(shared: Broadcast, groups: list[Broadcast], total: int, distinct: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         common, common_counts, model = shared.value
         for batch in pieces(batches, "text"):
@@ -145,11 +197,12 @@ def _score(shared, total: int, distinct: int):
             at = np.minimum(np.searchsorted(common, words), max(0, len(common) - 1))
             known = common[at] == words if len(common) else np.zeros(len(words), bool)
             exact = np.where(known, common_counts[at], 0) if len(common) else np.zeros(len(words))
-            rough = model.counts(words)
+            rough, pair = np.split(model.counts(np.concatenate([words, _pairs(tokens)]), groups), [len(words)])
             alone = ((rough + 1) / (total + distinct + 1))[number]
-            context = np.append(model.counts(np.array([END])), rough[number][:-1])
+            # The last token is an end token, too.
+            context = np.roll(rough[number], 1)
             # A pair is no commoner than its parts.
-            pair = np.minimum(model.counts(_pairs(tokens)), np.minimum(context, rough[number]))
+            pair = np.minimum(pair, np.minimum(context, rough[number]))
             log_p = np.log10((pair + SMOOTHING * alone) / (context + SMOOTHING))
             rest = ~known[number]
             offsets = np.append(0, np.cumsum(rest))[first]
@@ -201,12 +254,15 @@ def score_texts(documents: DataFrame, training: DataFrame) -> DataFrame:
     counts = word_counts(training)
     total, distinct = counts.agg(F.sum("n"), F.count("n")).first()
     total = total or 0
-    segments = (training.select("text").mapInArrow(_count_grams, _BLOCK)
-                .groupBy("segment").applyInArrow(_build_segment, "segment int, bits binary"))
-    model = CountFilter({row.segment: bytes(row.bits) for row in segments.collect()})
+    segment_bits = max(8, (total // SEGMENT_TOKENS).bit_length())
+    segments = written(training.select("text").mapInArrow(_count_grams(segment_bits), _BLOCK)
+                       .groupBy("segment").applyInArrow(_build_segment, "segment int, bits binary"), "count-filter")
+    model = CountFilter(segment_bits)
+    groups = [spark.sparkContext.broadcast(group) for group in model.grouped(
+        (row.segment, bytes(row.bits)) for row in segments.toLocalIterator())]
     shared = spark.sparkContext.broadcast((*_common_words(counts), model))
     scored = documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        _score(shared, total, distinct),
+        _score(shared, groups, total, distinct),
         "doc_id long, n_tokens long, n_common long, common_score double, score double, rare array<long>")
     parts = ["doc_id", "n_tokens", "n_common", "common_score", "score"]
     return (scored.select(*parts, F.explode_outer("rare").alias("word")).join(counts, "word", "left")

@@ -2,9 +2,14 @@
 
 import math
 import os
+import pickle
 import re
 from collections import Counter
+from types import SimpleNamespace
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from pressvault.llm import bpe, language_model, token_counts
@@ -49,3 +54,23 @@ def test_base_score_is_exact_and_the_model_knows_its_texts(documents, texts, no_
     mean = lambda ids: sum(found[i].score for i in ids) / sum(found[i].n_tokens for i in ids)
     assert mean(range(50)) > mean(range(50, 60))
     assert {r.n_known for r in language_model.score_texts(documents, no_documents).collect()} == {0}
+
+
+def test_the_model_holds_rare_words_of_a_large_corpus(monkeypatch):
+    # So many different words that each segment must grow, and the filter needs two groups.
+    texts = pa.array([" ".join(f"w{i}" for i in range(at, at + 50_000)) for at in range(0, 400_000, 50_000)])
+    tokens, _ = language_model._tokens(texts)
+    monkeypatch.setattr(language_model, "SEGMENT_BITS", 1 << 10)
+    monkeypatch.setattr(language_model, "GROUP_BYTES", 300_000)
+    for segment_bits in (8, 10):
+        blocks = pa.Table.from_batches(language_model._count_grams(segment_bits)(
+            iter([pa.RecordBatch.from_arrays([texts], names=["text"])])))
+        built = [language_model._build_segment(blocks.filter(pc.equal(blocks["segment"], s))).to_pylist()[0]
+                 for s in range(1 << segment_bits)]
+        model = language_model.CountFilter(segment_bits)
+        groups = [SimpleNamespace(value=pickle.loads(pickle.dumps(g)))
+                  for g in model.grouped((row["segment"], row["bits"]) for row in built)]
+        assert len(groups) > 1
+        assert model.counts(np.concatenate([tokens, language_model._pairs(tokens)]), groups).min() >= 1
+        unseen = language_model._tokens(pa.array([" ".join(f"v{i}" for i in range(50_000))]))[0][:-1]
+        assert (model.counts(unseen, groups) > 0).mean() < 0.08
