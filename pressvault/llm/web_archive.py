@@ -48,7 +48,9 @@ def write_archive(pages: DataFrame, path: str, least_bytes: int = LEAST_REVISIT_
     Of rows with equal payloads of at least ``least_bytes`` bytes, the one with the
     largest ``page_id`` is a response record; the others are revisit records
     without payload that refer to it.  A null payload is an empty one.  Line
-    breaks in an address are left out, as they would end its header.
+    breaks in an address are left out, as they would end its header.  A null
+    ``page_id`` is written as an empty one, to which no record refers; if all
+    rows with a payload lack an id, each is a response record.
     """
     rows = pages.select(F.col("page_id").cast("long"), F.coalesce("url", F.lit("")).alias("url"),
                         F.coalesce("html", F.lit("")).alias("html"))
@@ -56,11 +58,11 @@ def write_archive(pages: DataFrame, path: str, least_bytes: int = LEAST_REVISIT_
     latest = _written(rows.where(F.octet_length("html") >= least_bytes).groupBy(digest.alias("digest"))
                       .agg(F.max("page_id").alias("response"), F.count(F.lit(1)).alias("copies"))
                       .where("copies > 1").select("digest", "response"), "responses")
-    again = F.col("response").isNotNull() & (F.col("response") != F.col("page_id"))
+    again = F.col("response").isNotNull() & ~F.col("response").eqNullSafe(F.col("page_id"))
     size = F.octet_length("html")
     header = F.concat(
         F.lit(MAGIC + "WARC-Type: "), F.when(again, "revisit").otherwise("response"),
-        F.lit("\r\nWARC-Record-ID: <urn:page:"), F.col("page_id").cast("string"),
+        F.lit("\r\nWARC-Record-ID: <urn:page:"), F.coalesce(F.col("page_id").cast("string"), F.lit("")),
         F.lit(">\r\nWARC-Target-URI: "), F.regexp_replace("url", "[\r\n]", ""),
         F.lit("\r\nWARC-Payload-Digest: sha1:"), F.col("digest"),
         F.lit("\r\nWARC-Payload-Length: "), size.cast("string"),

@@ -46,6 +46,16 @@ def test_archive_round_trip_with_records_inside_payloads(spark):
         assert r.refers_to == (None if number == last else f"<urn:page:{last}>")
 
 
+def test_pages_without_id_leave_their_file_whole(spark, tmp_path):
+    pages = [(1, "a"), (None, "b"), (2, "c"), (None, "a"), (None, "b"), (3, None)]
+    spark.createDataFrame([(i, None, h) for i, h in pages], "page_id long, url string, html string").coalesce(1).write.parquet(
+        str(tmp_path / "pages.parquet"))
+    found = [(r.page_id, r.payload_bytes, r.record_type, r.refers_to) for r in web_archive.archived_pages(spark, str(tmp_path)).collect()]
+    assert sorted(found, key=str) == sorted([
+        (1, 1, "response", None), (None, 1, "response", None), (2, 1, "response", None),
+        (None, 1, "revisit", 1), (None, 1, "response", None), (3, 0, "response", None)], key=str)
+
+
 def test_secrets(spark):
     # Invented credentials.
     random.seed(5)
