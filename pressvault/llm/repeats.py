@@ -120,8 +120,8 @@ def _later_windows(blocks: pa.Table) -> pa.Table:
 def repeated_windows(documents: DataFrame, size: int = WINDOW_WORDS) -> DataFrame:
     """``(doc_id, starts)``: word numbers (packed 32-bit integers) at which a window
     starts whose words also occur in a document with a smaller id.  A document may
-    have several rows."""
-    docs = documents.select(F.col("doc_id").cast("long"), "text")
+    have several rows; those without an id are left out."""
+    docs = documents.select(F.col("doc_id").cast("long"), "text").where("doc_id IS NOT NULL")
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     extra_bits = max(0, int(total // (256 * RANGE_BYTES)).bit_length())
     return (docs.mapInArrow(_pack_windows(size, extra_bits), _BLOCK)
@@ -167,7 +167,8 @@ def remove_repeats(documents: DataFrame, size: int = WINDOW_WORDS) -> DataFrame:
     Words are runs of characters other than ASCII blanks and are joined by one
     space in the result.  All windows are judged on the input.  A null or blank
     text has no words and gives an empty text; documents shorter than a window
-    stay whole; repeats inside one document stay.
+    stay whole; repeats inside one document stay.  A document with a null ``doc_id``
+    has no place in the order: it stays whole, and nothing is cut because of it.
     """
     found = (repeated_windows(documents, size).groupBy("doc_id")
              .agg(F.collect_list("starts").alias("starts")))

@@ -21,6 +21,14 @@ def test_repeated_windows_are_cut(documents, texts, no_documents):
     assert repeats.remove_repeats(no_documents).count() == 0
 
 
+def test_documents_without_id_stay_whole_and_their_neighbours_are_cut(spark):
+    rows = [(1, "a b c d e"), (None, "a b c d e"), (2, "x a b c d e y"), (None, "p q r s t"), (3, "p q r s t")]
+    table = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    found = [(r.doc_id, r.text, r.n_removed) for r in repeats.remove_repeats(table, 5).collect()]
+    assert sorted(found, key=str) == sorted([
+        (1, "a b c d e", 0), (None, "a b c d e", 0), (2, "x y", 5), (None, "p q r s t", 0), (3, "p q r s t", 0)], key=str)
+
+
 def test_near_duplicate_groups(documents, texts, no_documents):
     def shingles(text):
         w = re.findall(BLANKS, fold(text))
