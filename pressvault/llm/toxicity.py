@@ -155,9 +155,9 @@ def drop_toxic(documents: DataFrame, model: SeverityModel) -> DataFrame:
 
 
 def severity_labels(labels: DataFrame) -> DataFrame:
-    """Grades from the label table: 0 clean, 1 toxic, 2 toxic and of poor quality."""
-    return labels.select("doc_id", F.when(F.col("toxic") == 0, 0).when(F.col("quality") == 0, 2)
-                         .when(F.col("toxic") == 1, 1).alias("grade"))
+    """Grades from the label table: 0 clean, 1 toxic, 2 toxic and of poor quality; null if ``toxic`` is."""
+    return labels.select("doc_id", F.when(F.col("toxic") == 0, 0).when(
+        F.col("toxic") == 1, F.when(F.col("quality") == 0, 2).otherwise(1)).alias("grade"))
 
 
 def document_severity(spark: SparkSession, tables_dir: str) -> DataFrame:

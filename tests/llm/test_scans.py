@@ -87,3 +87,9 @@ def test_severity_on_held_out_texts():
     assert (np.diff(chance, axis=1) <= 0).all()
     assert toxicity.fit_severity(pa.array([], pa.string()), np.empty(0, int)).at_least(
         toxicity._terms(pa.array([None, "x"]))).shape == (2, 1)
+
+
+def test_only_toxic_labels_give_toxic_grades(spark):
+    labels = {(0, 0): 0, (0, 1): 0, (0, None): 0, (1, 0): 2, (1, 1): 1, (1, None): 1, (None, 0): None, (None, 1): None}
+    table = spark.createDataFrame([(i, *k) for i, k in enumerate(labels)], "doc_id long, toxic int, quality int")
+    assert {r.doc_id: r.grade for r in toxicity.severity_labels(table).collect()} == dict(enumerate(labels.values()))
