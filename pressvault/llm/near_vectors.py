@@ -156,32 +156,9 @@ def _compare(shared, least_cosine: float):
     return run
 
 
-def near_duplicate_vectors(embeddings: DataFrame, least_cosine: float = LEAST_COSINE) -> DataFrame:
-    """``(vec_id, n_links, component_id, kept)`` for each row of ``(vec_id, embedding)``.
-
-    Vectors are linked if their cosine, in double precision, is at least
-    ``least_cosine``.  ``component_id`` is the smallest id that links reach and
-    ``kept`` marks its row.  Null, zero and empty vectors and those with null or
-    non-finite components link with nothing; vectors of another length than most
-    count as such too.  Equal vectors are compared once, whatever their number.
-    """
-    spark = embeddings.sparkSession
-    doubles = F.col("embedding").cast("array<double>")
-    rows = embeddings.select(F.col("vec_id").cast("long"), doubles.alias("values"))
-    sound = ~F.exists("values", lambda v: v.isNull() | F.isnan(v) | (F.abs(v) == float("inf"))) & F.exists(
-        "values", lambda v: v != 0)
-    usual = rows.where(sound).groupBy(F.size("values").alias("size")).count().orderBy(F.desc("count"), "size").first()
-    size = usual["size"] if usual else 0
-    # Minus zero equals zero.
-    key = F.when(sound & (F.size("values") == size), F.transform("values", lambda v: v + F.lit(0.0)))
-    folder = work_dir(spark, "vectors")
-    rows.where(key.isNotNull()).groupBy(key.alias("values")).agg(
-        F.min("vec_id").alias("vec_id"), F.count(F.lit(1)).alias("copies")).write.parquet(folder)
-    distinct = spark.read.schema("values array<double>, vec_id long, copies long").parquet(folder)
-    n = distinct.count()
-    if not n:
-        return rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"),
-                           F.lit(True).alias("kept"))
+def _write_groups(distinct: DataFrame, size: int, n: int, least_cosine: float) -> str:
+    """Search ``n`` distinct vectors of length ``size``; the folder with each one's links and group."""
+    spark = distinct.sparkSession
     sample = distinct.select("values").orderBy(F.xxhash64("vec_id")).limit(SAMPLE_VECTORS).toArrow()["values"]
     sample = np.asarray(sample.combine_chunks().flatten()).reshape(-1, size)
     sample = sample / np.sqrt((sample ** 2).sum(axis=1))[:, None]
@@ -219,7 +196,36 @@ def near_duplicate_vectors(embeddings: DataFrame, least_cosine: float = LEAST_CO
      .join(groups.withColumnRenamed("node", "first_copy"), "first_copy", "left")
      .select("values", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
              F.coalesce("component", "first_copy").alias("component")).write.parquet(folder))
-    found = spark.read.schema("values array<double>, n_links long, component long").parquet(folder)
+    return folder
+
+
+def near_duplicate_vectors(embeddings: DataFrame, least_cosine: float = LEAST_COSINE) -> DataFrame:
+    """``(vec_id, n_links, component_id, kept)`` for each row of ``(vec_id, embedding)``.
+
+    Vectors are linked if their cosine, in double precision, is at least
+    ``least_cosine``.  ``component_id`` is the smallest id that links reach and
+    ``kept`` marks its row.  Null, zero and empty vectors and those with null or
+    non-finite components link with nothing.  Vectors of different lengths don't link;
+    each length is searched by itself.  Equal vectors are compared once, whatever
+    their number.
+    """
+    spark = embeddings.sparkSession
+    doubles = F.col("embedding").cast("array<double>")
+    rows = embeddings.select(F.col("vec_id").cast("long"), doubles.alias("values"))
+    sound = ~F.exists("values", lambda v: v.isNull() | F.isnan(v) | (F.abs(v) == float("inf"))) & F.exists(
+        "values", lambda v: v != 0)
+    # Minus zero equals zero.
+    key = F.when(sound, F.transform("values", lambda v: v + F.lit(0.0)))
+    folder = work_dir(spark, "vectors")
+    rows.where(key.isNotNull()).groupBy(key.alias("values")).agg(
+        F.min("vec_id").alias("vec_id"), F.count(F.lit(1)).alias("copies")).write.parquet(folder)
+    distinct = spark.read.schema("values array<double>, vec_id long, copies long").parquet(folder)
+    lengths = distinct.groupBy(F.size("values").alias("size")).agg(F.count(F.lit(1)).alias("n")).orderBy("size").collect()
+    if not lengths:
+        return rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"),
+                           F.lit(True).alias("kept"))
+    folders = [_write_groups(distinct.where(F.size("values") == r["size"]), r["size"], r["n"], least_cosine) for r in lengths]
+    found = spark.read.schema("values array<double>, n_links long, component long").parquet(*folders)
     return (rows.select("vec_id", key.alias("values")).join(found, "values", "left")
             .select("vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
                     F.coalesce("component", "vec_id").alias("component_id"))

@@ -28,6 +28,13 @@ def test_vector_groups(spark):
     assert near_vectors.near_duplicate_vectors(table.limit(0)).count() == 0
 
 
+def test_vectors_of_each_length_are_grouped(spark):
+    rows = [[1.0, 0.0, 0.0], [1.0, 0.0], [1.0, 0.01, 0.0], [0.0, 1.0, 0.0], [1.0, 0.0], [1.0, 0.01], [0.0, 1.0], [2.0]]
+    table = spark.createDataFrame(list(enumerate(rows)), "vec_id long, embedding array<double>")
+    found = {r.vec_id: (r.n_links, r.component_id) for r in near_vectors.near_duplicate_vectors(table).collect()}
+    assert found == {0: (1, 0), 1: (2, 1), 2: (1, 0), 3: (0, 3), 4: (2, 1), 5: (2, 1), 6: (0, 6), 7: (0, 7)}
+
+
 def test_archive_round_trip_with_records_inside_payloads(spark):
     inner = ("WARC/1.1\r\nWARC-Type: response\r\nWARC-Record-ID: <urn:page:99>\r\nContent-Length: 3\r\n\r\nabc\r\n\r\n")
     pages = [inner, "x" + inner * 3 + "WARC/1.1\r\n", None, "", "é\r\n\r\nWARC/1.1\r\n\r\n", inner, "y" * 50_000 + inner]
