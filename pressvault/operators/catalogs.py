@@ -9,13 +9,12 @@ articles is combined map-side instead of landing whole in one task.
 
 from __future__ import annotations
 
-import unicodedata
-
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pressvault.functions.names import name_key_of
 from pressvault.session import work_dir
 
 LOCATION_PLACE_FIELDS = ["location_type", "name", "country_code", "adm1_code", "adm2_code",
@@ -92,12 +91,6 @@ def entity_tables(articles: DataFrame) -> dict[str, DataFrame]:
     return tables
 
 
-def _name_key(s: str | None) -> str | None:
-    if s is None:
-        return None
-    return " ".join(unicodedata.normalize("NFC", s).lower().split())
-
-
 @F.pandas_udf(T.StringType())
 def name_key(values: pd.Series) -> pd.Series:
     """Spelling-insensitive key of a name: NFC, lower case, trimmed, single spaces.
@@ -105,7 +98,7 @@ def name_key(values: pd.Series) -> pd.Series:
     Unicode normalization has no built-in Spark function, so this small helper
     runs vectorized over Arrow batches; callers apply it to distinct values.
     """
-    return values.map(_name_key)
+    return values.map(name_key_of)
 
 
 def name_variants(articles: DataFrame, column: str) -> DataFrame:

@@ -19,14 +19,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pressvault.operators import (
+    attention,
     catalogs,
     cooccurrence,
     feed_audit,
     graph,
     lookup,
     models,
+    names,
     reports,
     sketches,
+    stories,
     tagging,
 )
 from pressvault.operators.dedup import keep_most_complete
@@ -560,6 +563,37 @@ def theme_share_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.theme_share_trend(tb.archive(spark, tables_dir))
 
 
+def theme_bursts(spark: SparkSession, tables_dir: str, min_articles=5, factor=3) -> DataFrame:
+    """Months in which a theme's share rises far above that of the year before."""
+    return attention.theme_bursts(tb.archive(spark, tables_dir), min_articles, factor)
+
+
+def category_panel_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly share of each category among the outlets present in every year."""
+    return attention.category_panel_share(tb.archive(spark, tables_dir), tb.rules(spark, tables_dir))
+
+
+def organization_category_exposure(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Yearly share of each organization's articles in each category, spellings unified."""
+    return attention.organization_category_exposure(tb.archive(spark, tables_dir), tb.rules(spark, tables_dir))
+
+
+def outlet_silences(spark: SparkSession, tables_dir: str, factor=5) -> DataFrame:
+    """Active and silent periods of each outlet, judged by its usual gap between dates."""
+    return attention.outlet_silences(tb.archive(spark, tables_dir), factor)
+
+
+def story_groups(spark: SparkSession, tables_dir: str, days=2, min_shared=2, similarity=0.5) -> DataFrame:
+    """Articles in which different outlets tell the same story."""
+    return stories.story_groups(tb.archive(spark, tables_dir), days, min_shared, similarity)
+
+
+def misspelled_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of organization or person names that differ by one character."""
+    return names.misspelled_names(tb.archive(spark, tables_dir), {
+        "organization": "organization_names", "person": "person_names"})
+
+
 def country_mentions_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Location mentions and articles per country code and month."""
     return reports.country_mentions_monthly(tb.archive(spark, tables_dir))
