@@ -14,12 +14,28 @@ from pyspark.sql import functions as F
 
 from pressvault.functions.casts import parse_feed_timestamp
 from pressvault.functions.fields import blocks
+from pressvault.operators.extract import coerce_columns
 from pressvault.operators.relevance import filter_relevant, relevance_condition
 from pressvault.schema import FEED_COLUMNS, FEED_TEXT_COLUMNS, LOCATION_TYPE
 
+# Numeric fields of a location block: place in the block and type.
+LOCATION_NUMBERS = {"location_type": (1, "int"), "lat": (6, "double"), "long": (7, "double"), "char_offset": (9, "int")}
+
 LOCATION_ARRAY_TYPE = "array<" + LOCATION_TYPE.simpleString() + ">"
 
 
+def typed_location_blocks(raw: DataFrame) -> DataFrame:
+    """Every location block with its numbers typed by position, and the names of those lost.
+
+    A missing field is empty, and a block with an extra field shows its shifted values.
+    """
+    fields = F.split("block", "#", -1)
+    text = [F.coalesce(F.get(fields, F.lit(at - 1)), F.lit("")).alias(name) for name, (at, _) in LOCATION_NUMBERS.items()]
+    found = raw.select("gkgrecordid", F.posexplode(blocks("v2locations")).alias("at", "block"))
+    return coerce_columns(found.select("gkgrecordid", (F.col("at") + 1).alias("block_no"), *text),
+                          {name: kind for name, (_, kind) in LOCATION_NUMBERS.items()})
+
+
 def audit_location_blocks(raw: DataFrame) -> DataFrame:
     """Location blocks by number of '#'-fields: blocks and rows holding one."""
     sizes = F.transform(blocks("v2locations"), lambda b: F.size(F.split(b, "#", -1)))

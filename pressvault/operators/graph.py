@@ -70,8 +70,9 @@ def comention_components(articles: DataFrame, column: str, min_articles: int) ->
     """Names linked by >= min_articles shared articles, grouped into components."""
     pairs = value_pairs(articles, column, min_articles).select(
         F.col("a").alias("src"), F.col("b").alias("dst"))
-    comp = connected_components(pairs)
-    sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
+    # Written first, so that adaptive execution can split a component that holds most names.
+    comp = written(connected_components(pairs), "components")
+    sizes = written(comp.groupBy("component").agg(F.count(F.lit(1)).alias("component_size")), "components")
     return comp.join(sizes, "component").select(F.col("node"), "component", "component_size")
 
 
@@ -94,6 +95,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-11,
     trans = (both.join(out_w.select("src", "total_w"), "src")
              .select("src", "dst", (F.col("w") / F.col("total_w")).alias("p")))
     trans = written(trans, "graph")
+    _drop(edges)
     n = out_w.count()
     if n == 0:
         return out_w.select(F.col("src").alias("node"), F.lit(0.0).alias("rank"), "degree")
@@ -115,6 +117,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-11,
                 break
     else:
         raise RuntimeError(f"ranks still change after {max_iterations} iterations")
+    _drop(trans)
     return ranks.join(out_w.select(F.col("src").alias("node"), "degree"), "node")
 
 

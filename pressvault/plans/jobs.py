@@ -50,15 +50,22 @@ from pressvault.operators.ledger import pending_periods
 from pressvault.operators.relevance import filter_relevant
 from pressvault.operators.relevance import relevance_breakdown as breakdown
 from pressvault.plans import load as loads
+from pressvault.plans import repair
 from pressvault.plans import tables as tb
 from pressvault.schema import DAILY_LEDGER_KEY, DEFAULT_BATCH_ID, MONTHLY_LEDGER_KEY
 from pressvault.session import work_dir
-from pressvault.sources.archive import read_archive
+from pressvault.sources.archive import adopt_archive, read_archive
 from pressvault.sources.export import archive_documents, export_json_lines
 from pressvault.sources.feed import filter_partition_range
 from pressvault.sources.ledger import read_ledger
 from pressvault.sources.staging import stage_batch as land_batch
-from pressvault.streaming import read_daily_counts, start_daily_counts, ingest_stream
+from pressvault.streaming import (
+    ingest_stream,
+    read_alerts,
+    read_daily_counts,
+    start_category_alerts,
+    start_daily_counts,
+)
 
 # Example parameters: the clock of a reference run, so results are repeatable.
 EXAMPLE_TODAY = dt.date(2027, 1, 1)
@@ -179,6 +186,11 @@ def audit_location_blocks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feed_audit.audit_location_blocks(tb.feed(spark, tables_dir))
 
 
+def coerce_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Location blocks with typed numbers, and the columns whose text did not convert."""
+    return feed_audit.typed_location_blocks(tb.feed(spark, tables_dir))
+
+
 def audit_duplicate_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ids delivered more than once: copies, distinct versions, distinct delivery days."""
     return feed_audit.audit_duplicate_ids(tb.feed(spark, tables_dir))
@@ -333,6 +345,15 @@ def full_rebuild(spark: SparkSession, tables_dir: str, today=EXAMPLE_TODAY,
     return read_archive(spark, ws["archive"])
 
 
+def refresh_incomplete_articles(spark: SparkSession, tables_dir: str, loaded_at=EXAMPLE_LOADED_AT,
+                                batch_id: str = DEFAULT_BATCH_ID) -> DataFrame:
+    """Replace articles stored without themes by complete copies from the feed, in a
+    working copy of the archive; return the repaired archive."""
+    archive = adopt_archive(spark, tb.table_path(tables_dir, tb.ARCHIVE), _workspace(spark, "repair")["archive"])
+    repair.refresh_incomplete(spark, tb.feed(spark, tables_dir), archive, loaded_at, batch_id)
+    return read_archive(spark, archive)
+
+
 def pending_months(spark: SparkSession, tables_dir: str, start="2015-02-01",
                    today=EXAMPLE_TODAY) -> DataFrame:
     """Months from ``start`` through the month of ``today`` without a 'done' row."""
@@ -705,3 +726,11 @@ def stream_daily_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     for q in start_daily_counts(spark, tb.table_path(tables_dir, tb.FEED), state):
         q.awaitTermination()
     return read_daily_counts(spark, state)
+
+
+def stream_category_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One alert per feed record and research category it matches, from the feed file stream."""
+    root = work_dir(spark, "stream-alerts")
+    start_category_alerts(spark, tb.table_path(tables_dir, tb.FEED), f"{root}/alerts", f"{root}/checkpoint",
+                          tb.rules(spark, tables_dir)).awaitTermination()
+    return read_alerts(spark, f"{root}/alerts")

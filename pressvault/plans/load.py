@@ -26,6 +26,7 @@ from __future__ import annotations
 import datetime as dt
 from collections import deque
 from dataclasses import dataclass, field
+from functools import reduce
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -34,7 +35,7 @@ from pyspark.sql import functions as F
 
 from pressvault.functions.casts import parse_feed_timestamp
 from pressvault.operators.dedup import keep_most_complete
-from pressvault.operators.extract import curate_rows
+from pressvault.operators.extract import article_columns
 from pressvault.operators.joins import new_records
 from pressvault.operators.ledger import pending_periods, upsert_ledger
 from pressvault.operators.relevance import filter_relevant
@@ -55,6 +56,7 @@ class LoadResult:
     counts: dict                  # period_start -> rows extracted (before dedup)
     failed: list                  # period_starts that wrote nothing
     errors: dict = field(default_factory=dict)  # period_start -> message, where Spark itself failed
+    added: DataFrame | None = None  # (period_start, n_added) per period that appended articles
 
 
 def _as_date(value) -> dt.date:
@@ -188,12 +190,14 @@ def load_periods(raw: DataFrame, stored: DataFrame, periods: list[tuple[dt.date,
     good = winners.where(~F.col("period_start").isin(failed)) if failed else winners
     first = keep_first_period(good.drop("_bad"))
     fresh = new_records(first, stored, max_keys=sum(counts.values()))
-    new_rows = curate_rows(fresh, loaded_at=loaded_at, batch_id=batch_id)
+    new_rows = fresh.select(*article_columns(loaded_at, batch_id), "period_start")
 
     # 6. Materialize the new rows once, then append them to the archive.
     new_path = f"{run_dir}/new_articles"
     new_rows.write.mode("overwrite").parquet(new_path)
     appended = spark.read.schema(ARTICLE_SCHEMA).parquet(new_path)
+    added = (spark.read.schema("period_start date").parquet(new_path)
+             .groupBy("period_start").agg(F.count(F.lit(1)).alias("n_added")))
     if archive_path is not None:
         append_articles(appended, archive_path)
 
@@ -205,7 +209,7 @@ def load_periods(raw: DataFrame, stored: DataFrame, periods: list[tuple[dt.date,
 
     outcome_rows = [(p[0], p[0] not in failed, int(counts.get(p[0], 0))) for p in periods]
     outcomes = spark.createDataFrame(outcome_rows, "period_start date, ok boolean, rows_loaded int")
-    return LoadResult(appended, outcomes, None, counts, failed)
+    return LoadResult(appended, outcomes, None, counts, failed, added=added)
 
 
 def keep_first_period(winners: DataFrame, key: str = "gkgrecordid") -> DataFrame:
@@ -214,7 +218,7 @@ def keep_first_period(winners: DataFrame, key: str = "gkgrecordid") -> DataFrame
 
     w = Window.partitionBy(key).orderBy(F.col("period_start").asc())
     return (winners.withColumn("_p", F.row_number().over(w))
-                   .where("_p = 1").drop("_p", "period_start"))
+                   .where("_p = 1").drop("_p"))
 
 
 def load_range(raw: DataFrame, archive_path: str, start, end, loaded_at=None,
@@ -327,7 +331,9 @@ def run_calendar(raw: DataFrame, archive_path: str, ledger: DataFrame, key: str,
     counts = {k: v for res in results for k, v in res.counts.items()}
     failed = sorted(f for res in results for f in res.failed)
     errors = {k: v for res in results for k, v in res.errors.items()}
-    return LoadResult(appended, outcomes, ledger, counts, failed, errors)
+    added = [res.added for res in results if res.added is not None]
+    return LoadResult(appended, outcomes, ledger, counts, failed, errors,
+                      reduce(DataFrame.unionByName, added) if added else None)
 
 
 def _failed_period(spark: SparkSession, start: dt.date, error: Exception) -> LoadResult:

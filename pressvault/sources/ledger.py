@@ -1,9 +1,7 @@
 """Load ledgers: one row per period attempted, with status, count and time.
 
 A ledger is small (one row per month or day of the load calendar), so each
-update writes a complete new version into a fresh folder and then names that
-version in a new, numbered pointer file.  Readers follow the highest number, and
-no pointer is ever removed, so they see a whole version whenever a writer stops.
+update writes a complete new version into a fresh folder and then makes it current.
 """
 
 from __future__ import annotations
@@ -13,46 +11,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from pressvault.schema import ledger_schema
-
-_POINTER = "_CURRENT"
-
-
-def _fs(spark: SparkSession, path: str):
-    hpath = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark._jsc.hadoopConfiguration()), hpath
-
-
-def _pointers(spark: SparkSession, path: str) -> list:
-    """Paths of the pointer files, oldest first."""
-    fs, pattern = _fs(spark, f"{path}/{_POINTER}-*")
-    return sorted((s.getPath() for s in fs.globStatus(pattern) or []), key=lambda p: p.getName())
-
-
-def _read_pointer(spark: SparkSession, path: str) -> str | None:
-    pointers = _pointers(spark, path)
-    if not pointers:
-        return None
-    stream = _fs(spark, path)[0].open(pointers[-1])
-    try:
-        reader = spark._jvm.java.io.BufferedReader(spark._jvm.java.io.InputStreamReader(stream))
-        return reader.readLine().strip()
-    finally:
-        stream.close()
-
-
-def _write_pointer(spark: SparkSession, path: str, version: str) -> None:
-    pointers = _pointers(spark, path)
-    number = int(pointers[-1].getName().rsplit("-", 1)[1]) + 1 if pointers else 0
-    fs, target = _fs(spark, f"{path}/{_POINTER}-{number:012d}")
-    tmp = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/_new-{uuid.uuid4().hex}")
-    out = fs.create(tmp, True)
-    try:
-        out.write(bytearray(version.encode("utf-8")))
-    finally:
-        out.close()
-    if not fs.rename(tmp, target):
-        raise RuntimeError(f"another writer has just updated the ledger at {path}")
-
+from pressvault.sources.pointer import file_system, read_pointer, write_pointer
 
 def read_ledger(spark: SparkSession, path: str, key: str, base_path: str | None = None) -> DataFrame:
     """Current version of a ledger folder, or a plain Parquet ledger file.
@@ -61,10 +20,10 @@ def read_ledger(spark: SparkSession, path: str, key: str, base_path: str | None
     ledger) is read instead; with neither, the ledger is empty.
     """
     schema = ledger_schema(key)
-    version = _read_pointer(spark, path)
+    version = read_pointer(spark, path)
     if version is not None:
         return spark.read.schema(schema).parquet(f"{path}/{version}")
-    fs, hpath = _fs(spark, path)
+    fs, hpath = file_system(spark, path)
     if not fs.exists(hpath):
         if base_path is not None:
             return read_ledger(spark, base_path, key)
@@ -78,5 +37,5 @@ def write_ledger(ledger: DataFrame, path: str, key: str) -> DataFrame:
     version = f"v-{uuid.uuid4().hex}"
     cols = ledger_schema(key).fieldNames()
     ledger.select(*cols).coalesce(1).write.mode("overwrite").parquet(f"{path}/{version}")
-    _write_pointer(spark, path, version)
+    write_pointer(spark, path, version)
     return read_ledger(spark, path, key)
