@@ -8,7 +8,13 @@ import pytest
 
 from pressvault.plans import tables as tb
 from pressvault.sources.archive import read_archive
-from pressvault.streaming import ingest_stream, read_daily_counts, start_daily_counts
+from pressvault.streaming import (
+    ingest_stream,
+    read_alerts,
+    read_daily_counts,
+    start_category_alerts,
+    start_daily_counts,
+)
 
 VALID = "^[0-9]{8}([01][0-9]|2[0-3])[0-5][0-9][0-5][0-9]$"
 RELEVANT = ("(coalesce(contains(v2locations, '#CI#'), false) "
@@ -84,3 +90,34 @@ def test_stream_daily_counts_resume(spark, request, which):
         FROM read_parquet('{tables_dir}/feed_records.parquet')
         WHERE {RELEVANT} AND {PUBLISHED} IS NOT NULL GROUP BY 1""").fetchall()}
     assert got == expected
+
+
+@pytest.mark.parametrize("which, late_first", [("small_dir", False), ("odd_dir", True)])
+def test_alerts_are_given_once_in_any_order(spark, request, which, late_first):
+    tables_dir = request.getfixturevalue(which)
+    root = tempfile.mkdtemp(prefix="alerts-")
+    inbox, alerts = f"{root}/inbox", f"{root}/alerts"
+    os.makedirs(inbox)
+    spans = [("1900-01-01", "2019-01-01"), ("2019-01-01", "2022-06-01"), ("2022-06-01", "2100-01-01"), ("2018-01-01", "2020-01-01")]
+    for i, (lo, hi) in enumerate(reversed(spans) if late_first else spans):
+        _drop(spark, tables_dir, inbox, lo, hi, f"part{i}")
+        if i != 1:  # the second and third files come in one batch
+            start_category_alerts(spark, inbox, alerts, f"{root}/checkpoint", tb.rules(spark, tables_dir)).awaitTermination()
+    got = {(r["gkg_record_id"], r["category"]): r["matched_terms"] for r in read_alerts(spark, alerts).collect()}
+    assert read_alerts(spark, alerts).count() == len(got)
+
+    con = duckdb.connect()
+    terms = lambda column: (f"list_transform(list_filter(string_split(coalesce({column}, ''), ';'), lambda b: b <> ''), "
+                            "lambda b: regexp_replace(b, ',[0-9]+$', ''))")
+    possible = {}
+    for i, category, matched in con.execute(f"""
+        WITH feed AS (SELECT row_number() OVER () AS n, * FROM read_parquet('{tables_dir}/feed_records.parquet')
+                      WHERE gkgrecordid IS NOT NULL AND {RELEVANT} AND (date IS NULL OR {PUBLISHED} IS NOT NULL)),
+        v AS (SELECT n, gkgrecordid, 'theme' AS kind, unnest({terms('v2themes')}) AS term FROM feed
+              UNION ALL SELECT n, gkgrecordid, 'organization', unnest({terms('v2organizations')}) FROM feed)
+        SELECT gkgrecordid, category, list_sort(list_distinct(list(v.term)))
+        FROM v JOIN read_parquet('{tables_dir}/view_rules.parquet') r ON r.kind = v.kind AND r.term = v.term
+        GROUP BY n, gkgrecordid, category""").fetchall():
+        possible.setdefault((i, category), []).append(matched)
+    assert set(got) == set(possible)
+    assert all(matched in possible[key] for key, matched in got.items())
