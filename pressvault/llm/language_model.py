@@ -37,6 +37,9 @@ GROUP_BYTES = 32 << 20
 SMOOTHING = 4.0
 
 # The token that closes each text, and opens the next as its context.
+# Text that a task counts or scores at once; its numbers take about twenty times as much.
+PIECE_BYTES = 3 << 20
+
 END = U64(0x5851F42D4C957F2D)
 
 _LEVEL_KEYS = mix(np.arange(64, dtype=U64))
@@ -56,7 +59,7 @@ def _pairs(tokens: np.ndarray) -> np.ndarray:
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in pieces(batches, "text"):
+    for batch in pieces(batches, "text", PIECE_BYTES):
         words, counts = np.unique(_tokens(batch["text"])[0], return_counts=True)
         yield pa.RecordBatch.from_arrays(
             [pa.array(words.view(np.int64)), pa.array(counts, pa.int64())], names=["word", "n"])
@@ -70,7 +73,7 @@ def _count_grams(segment_bits: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         segments = 1 << segment_bits
-        for batch in pieces(batches, "text"):
+        for batch in pieces(batches, "text", PIECE_BYTES):
             tokens, _ = _tokens(batch["text"])
             grams, counts = np.unique(np.concatenate([tokens, _pairs(tokens)]), return_counts=True)
             ends = np.searchsorted(grams >> U64(64 - segment_bits), np.arange(segments + 1))
@@ -141,8 +144,7 @@ class FilterGroup:
         self.file.flush()
 
     def read(self) -> np.ndarray:
-        self.file.seek(0)
-        return np.fromfile(self.file, np.uint8)
+        return np.memmap(self.file, np.uint8, "r")
 
 
 class CountFilter:
@@ -191,7 +193,7 @@ class CountFilter:
 def _score(shared: Broadcast, groups: list[Broadcast], total: int, distinct: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         common, common_counts, model = shared.value
-        for batch in pieces(batches, "text"):
+        for batch in pieces(batches, "text", PIECE_BYTES):
             tokens, first = _tokens(batch["text"])
             words, number = np.unique(tokens, return_inverse=True)
             at = np.minimum(np.searchsorted(common, words), max(0, len(common) - 1))
