@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from pressvault.llm.words import pieces
+from pressvault.llm.words import pieces, release_memory
 
 NO_MERGE = np.int32(2**31 - 1)
 # Encoded chunks that a Python worker remembers between texts.
@@ -147,9 +147,10 @@ class TextCodec:
         self.normalize, self.cut = rules.normalizer.normalize_str, rules.pre_tokenizer.pre_tokenize_str
         token_of = {i: t for t, i in (model["vocab"] | self.special).items()}
         self.tokens = pa.array([token_of[i] for i in range(len(token_of))], pa.string())
-        self._forget()
+        self.forget()
 
-    def _forget(self) -> None:
+    def forget(self) -> None:
+        """Drop all learned words."""
         # Special tokens are known as chunks that no lower-cased text holds.
         self.numbers = {s.upper(): i for i, s in enumerate(self.special)}
         self.ids = np.array(list(self.special.values()), np.int32)
@@ -193,7 +194,7 @@ class TextCodec:
     def encode(self, texts: list[str | None]) -> pa.ListArray:
         """Token ids of each text."""
         if len(self.numbers) > REMEMBERED_CHUNKS:
-            self._forget()
+            self.forget()
         chunks = [self._chunks(t) if t else [] for t in texts]
         counts = np.fromiter(map(len, chunks), np.int64, len(chunks))
         chunks = list(chain.from_iterable(chunks))
@@ -217,7 +218,7 @@ _codecs: dict[int, TextCodec] = {}
 
 
 def _codec(shared) -> TextCodec:
-    """One codec for each Python worker and tokenizer, with the words it has learned."""
+    """One codec for each Python worker and tokenizer."""
     key = hash(shared.value)
     if key not in _codecs:
         _codecs.clear()
@@ -242,6 +243,8 @@ def encode_texts(documents: DataFrame, tokenizer: str) -> DataFrame:
         for batch in pieces(batches, "text", 4 << 20):
             ids = _codec(shared).encode(batch["text"].to_pylist())
             yield pa.RecordBatch.from_arrays([batch["doc_id"], ids], names=["doc_id", "ids"])
+        _codec(shared).forget()
+        release_memory()
 
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, ids array<int>")
 
@@ -256,6 +259,7 @@ def decode_ids(encoded: DataFrame, tokenizer: str) -> DataFrame:
                 some = batch.slice(at, 1000)
                 yield pa.RecordBatch.from_arrays(
                     [some["doc_id"], some["ids"], _codec(shared).decode(some["ids"])], names=["doc_id", "ids", "text"])
+        release_memory()
 
     return encoded.select("doc_id", "ids").mapInArrow(run, "doc_id long, ids array<int>, text string")
 

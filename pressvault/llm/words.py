@@ -8,6 +8,7 @@ Equal words have equal hashes on every machine and in every run.
 
 from __future__ import annotations
 
+import ctypes
 import hashlib
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -130,6 +131,14 @@ def whole_windows(words: Words, size: int) -> np.ndarray:
     return np.flatnonzero(texts[:n] == texts[size - 1:size - 1 + n]) if n else np.empty(0, np.int64)
 
 
+def release_memory() -> None:
+    """Give back what a finished task no longer uses; Python workers live on and take others."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim is not None:
+        trim(0)
+
+
 def pieces(batches: Iterator[pa.RecordBatch], text: str, max_bytes: int = 12 << 20
            ) -> Iterator[pa.RecordBatch]:
     """Cut record batches between rows so that each piece holds about ``max_bytes`` of text."""
