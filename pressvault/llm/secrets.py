@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 # Kinds of known formats in order: pattern, group whose length counts, least length.
 FORMATS = {
     "assign": (r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 8),
-    "access": (r"AKIA[A-Z0-9]+", 0, 16),
-    "hex": (r"[0-9a-f]+", 0, 32),
+    "access": (r"AKIA[A-Z0-9]{12,}", 0, 16),
+    "hex": (r"[0-9a-f]{32,}", 0, 32),
 }
 # A cheap test for texts that can hold a match; a hexadecimal one is always a long run.
 HINTS = {"assign": r"(?i)passw|secret|token|api_?key", "access": "AKIA", "hex": r"[0-9a-f]{32}"}
@@ -136,13 +136,15 @@ def find_secrets(documents: DataFrame) -> DataFrame:
     """
     text = F.coalesce("text", F.lit(""))
     limits = _limits(documents)
-    documents = documents.withColumn("secrets", F.concat(*(_known(text, kind) for kind in FORMATS)))
+    # A generated column is computed once a row, however often later ones use it.
+    once = lambda docs, spans: docs.select(*[c for c in docs.columns if c != "secrets"], F.explode(F.array(spans)).alias("secrets"))
+    documents = once(documents, F.array_sort(F.concat(*(_known(text, kind) for kind in FORMATS))))
     if not limits:
-        return documents.withColumn("secrets", F.array_sort("secrets"))
+        return documents
     least = lambda s: reduce(lambda c, kv: c.when(s["class"] == kv[0], kv[1]), limits.items(), F.when(F.lit(False), 0))
     strings = F.filter(_strings(text), lambda s: (s.rarity >= least(s)) & ~F.exists(
         "secrets", lambda k: (k.start < s.end) & (s.start < k.end)))
-    return documents.withColumn("secrets", F.array_sort(F.concat("secrets", F.transform(strings, lambda s: F.struct(
+    return once(documents, F.array_sort(F.concat("secrets", F.transform(strings, lambda s: F.struct(
         s.start.alias("start"), F.lit(len(FORMATS)).alias("kind"), s.end.alias("end"))))))
 
 
