@@ -26,7 +26,7 @@ from pressvault.llm.words import pieces, release_memory
 
 NO_MERGE = np.int32(2**31 - 1)
 # Encoded chunks that a Python worker remembers between texts.
-REMEMBERED_CHUNKS = 400_000
+REMEMBERED_CHUNKS = 200_000
 # Marks that are a word of their own after letters.
 MARKS = "!#$%&()*+,-./:;?"
 
@@ -129,6 +129,22 @@ def runs(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return np.repeat(starts - ends + counts, counts) + np.arange(ends[-1] if len(ends) else 0)
 
 
+class TokenTexts:
+    """The texts of a tokenizer file's tokens."""
+
+    def __init__(self, definition: str):
+        parsed = json.loads(definition)
+        token_of = {i: t for t, i in parsed["model"]["vocab"].items()} | {t["id"]: t["content"] for t in parsed["added_tokens"]}
+        self.tokens = pa.array([token_of[i] for i in range(len(token_of))], pa.string())
+
+    def decode(self, ids: pa.ListArray) -> pa.StringArray:
+        """Tokens of each row joined by spaces, as the file names no decoder; word ends
+        stay visible.  Rows without ids, null ones included, give empty texts."""
+        ends = np.append(0, np.cumsum(pc.fill_null(pc.list_value_length(ids), 0)))
+        tokens = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), self.tokens.take(ids.flatten()))
+        return pc.binary_join(tokens, " ")
+
+
 class TextCodec:
     """A tokenizer file with word ends: lower case, words by a pattern, then BPE.
 
@@ -145,8 +161,6 @@ class TextCodec:
         self.special_pattern = re.compile("(" + "|".join(map(re.escape, self.special)) + ")")
         rules = Tokenizer.from_str(definition)
         self.normalize, self.cut = rules.normalizer.normalize_str, rules.pre_tokenizer.pre_tokenize_str
-        token_of = {i: t for t, i in (model["vocab"] | self.special).items()}
-        self.tokens = pa.array([token_of[i] for i in range(len(token_of))], pa.string())
         self.forget()
 
     def forget(self) -> None:
@@ -206,24 +220,17 @@ class TextCodec:
         offsets = np.append(0, np.cumsum(sizes))[np.append(0, np.cumsum(counts))]
         return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids, pa.int32()))
 
-    def decode(self, ids: pa.ListArray) -> pa.StringArray:
-        """Tokens of each row joined by spaces, as the file names no decoder; word ends
-        stay visible.  Rows without ids, null ones included, give empty texts."""
-        ends = np.append(0, np.cumsum(pc.fill_null(pc.list_value_length(ids), 0)))
-        tokens = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), self.tokens.take(ids.flatten()))
-        return pc.binary_join(tokens, " ")
-
 
-_codecs: dict[int, TextCodec] = {}
+_built: dict[tuple[type, int], TextCodec | TokenTexts] = {}
 
 
-def _codec(shared) -> TextCodec:
+def _codec(shared, kind: type = TextCodec) -> TextCodec | TokenTexts:
     """One codec for each Python worker and tokenizer."""
-    key = hash(shared.value)
-    if key not in _codecs:
-        _codecs.clear()
-        _codecs[key] = TextCodec(shared.value)
-    return _codecs[key]
+    key = kind, hash(shared.value)
+    if key not in _built:
+        _built.clear()
+        _built[key] = kind(shared.value)
+    return _built[key]
 
 
 def _broadcast(spark: SparkSession, tokenizer: str):
@@ -258,7 +265,7 @@ def decode_ids(encoded: DataFrame, tokenizer: str) -> DataFrame:
             for at in range(0, batch.num_rows, 1000):
                 some = batch.slice(at, 1000)
                 yield pa.RecordBatch.from_arrays(
-                    [some["doc_id"], some["ids"], _codec(shared).decode(some["ids"])], names=["doc_id", "ids", "text"])
+                    [some["doc_id"], some["ids"], _codec(shared, TokenTexts).decode(some["ids"])], names=["doc_id", "ids", "text"])
         release_memory()
 
     return encoded.select("doc_id", "ids").mapInArrow(run, "doc_id long, ids array<int>, text string")
