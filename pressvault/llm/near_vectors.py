@@ -70,26 +70,35 @@ class Quantizer:
         return own, codes.astype(np.uint8), np.sqrt(((rest - coded) ** 2).sum(axis=1))
 
     def lists_to_search(self, vectors: np.ndarray, reach: float) -> tuple[np.ndarray, np.ndarray]:
-        """``(vector, list)`` numbers: lists whose border is at most ``reach`` away."""
+        """``(vector, list)`` numbers: lists whose border is at most ``reach`` away.
+
+        A pair from two lists is compared once, in the list with the higher number.
+        """
         distance = (vectors ** 2).sum(axis=1)[:, None] + (self.centres ** 2).sum(axis=1) - 2 * vectors @ self.centres.T
         own = np.argmin(distance, axis=1)
         products = self.centres @ self.centres.T
         squares = np.diag(products)
         gaps = np.sqrt(np.maximum(0, squares[own][:, None] + squares - 2 * products[own]))
         near = distance - distance[np.arange(len(own)), own][:, None] <= 2 * reach * gaps
-        return np.nonzero(near)
+        return np.nonzero(near & (np.arange(len(self.centres)) >= own[:, None]))
 
     def tables(self, vectors: np.ndarray, number: int) -> list[np.ndarray]:
         """Squared distances from each vector to every code of a list, by subspace."""
         rest = vectors - self.centres[number]
-        return [((rest[:, p][:, None] - book[None]) ** 2).sum(axis=2) for p, book in zip(self.parts, self.books)]
+        return [(rest[:, p] ** 2).sum(axis=1)[:, None] + (book ** 2).sum(axis=1) - 2 * rest[:, p] @ book.T
+                for p, book in zip(self.parts, self.books)]
 
 
-def _unit(vectors: pa.Array) -> np.ndarray:
-    rows = np.frombuffer(b"".join(v.as_py() for v in vectors), np.float64).reshape(len(vectors), -1)
+def _scaled(rows: np.ndarray) -> np.ndarray:
+    """Rows of length 1.  A power of two is taken out first, so that no square leaves the range of doubles."""
+    rows = np.ldexp(rows, -np.frexp(np.abs(rows).max(axis=1))[1][:, None])
     return rows / np.sqrt((rows ** 2).sum(axis=1))[:, None]
 
 
+def _unit(vectors: pa.Array) -> np.ndarray:
+    return _scaled(np.frombuffer(b"".join(v.as_py() for v in vectors), np.float64).reshape(len(vectors), -1))
+
+
 def _place(shared, reach: float):
     """One row for each vector in its own list, and one for each list it searches."""
 
@@ -104,8 +113,9 @@ def _place(shared, reach: float):
                 rows = np.concatenate([np.arange(n), who])
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.concatenate([own, where]), pa.int32()), pa.array(np.arange(len(rows)) >= n),
+                     pa.array(np.concatenate([np.zeros(n, bool), own[who] != where])),
                      *(some[c].take(pa.array(rows)) for c in ("vec_id", "copies", "vector"))],
-                    names=["list", "searches", "vec_id", "copies", "vector"])
+                    names=["list", "searches", "away", "vec_id", "copies", "vector"])
 
     return run
 
@@ -117,7 +127,8 @@ def _compare(shared, least_cosine: float):
         searches = np.asarray(rows["searches"])
         ids, copies = np.asarray(rows["vec_id"]), np.asarray(rows["copies"])
         q, m = np.flatnonzero(searches), np.flatnonzero(~searches)
-        found = np.zeros(len(q), np.int64)
+        found, met = np.zeros(len(q), np.int64), np.zeros(len(m), np.int64)
+        away = np.asarray(rows["away"])[q]
         groups: dict[int, int] = {}
         edges = set()
 
@@ -141,6 +152,9 @@ def _compare(shared, least_cosine: float):
                 linked = (exact >= least_cosine) & (ids[some[a]] != ids[m[b]])
                 a, b = a[linked], b[linked]
                 found[at:at + len(some)] = np.bincount(a, copies[m[b]], len(some))
+                # A vector from another list is not searched for in turn.
+                guest = away[at + a]
+                met += np.bincount(b[guest], copies[some[a[guest]]], len(m)).astype(np.int64)
                 # One link for each vector and group of members is enough to join them.
                 for x, y in np.unique(np.stack([ids[some[a]], group_of[b]]), axis=1).T.tolist():
                     x, y = least(x), least(y)
@@ -148,10 +162,11 @@ def _compare(shared, least_cosine: float):
                         groups[max(x, y)] = min(x, y)
                         edges.add((x, y))
                 group_of = np.array([least(x) for x in group_of.tolist()])
-        src, dst = zip(*edges) if edges else ((), ())
-        return pa.table({
-            "src": pa.array([*ids[q].tolist(), *src], pa.int64()), "dst": pa.array([*ids[q].tolist(), *dst], pa.int64()),
-            "links": pa.array([*found.tolist(), *([0] * len(src))], pa.int64())})
+        src, dst = map(list, zip(*edges)) if edges else ([], [])
+        linked = np.concatenate([ids[q][found > 0], ids[m][met > 0]]).tolist()
+        links = np.concatenate([found[found > 0], met[met > 0]]).tolist()
+        return pa.table({"src": pa.array(linked + src, pa.int64()), "dst": pa.array(linked + dst, pa.int64()),
+                         "links": pa.array(links + [0] * len(src), pa.int64())})
 
     return run
 
@@ -160,8 +175,7 @@ def _write_groups(distinct: DataFrame, size: int, n: int, least_cosine: float) -
     """Search ``n`` distinct vectors of length ``size``; the folder with each one's links and group."""
     spark = distinct.sparkSession
     sample = distinct.select("values").orderBy(F.xxhash64("vec_id")).limit(SAMPLE_VECTORS).toArrow()["values"]
-    sample = np.asarray(sample.combine_chunks().flatten()).reshape(-1, size)
-    sample = sample / np.sqrt((sample ** 2).sum(axis=1))[:, None]
+    sample = _scaled(np.asarray(sample.combine_chunks().flatten()).reshape(-1, size))
     shared = spark.sparkContext.broadcast(Quantizer(sample, min(MOST_LISTS, 1 + n // LIST_VECTORS)))
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -173,7 +187,7 @@ def _write_groups(distinct: DataFrame, size: int, n: int, least_cosine: float) -
 
     reach = BORDER_DEVIATIONS * (2 - 2 * least_cosine) ** 0.5 / size ** 0.5
     placed = (distinct.mapInArrow(packed, "vec_id long, copies long, vector binary").mapInArrow(
-        _place(shared, reach), "list int, searches boolean, vec_id long, copies long, vector binary"))
+        _place(shared, reach), "list int, searches boolean, away boolean, vec_id long, copies long, vector binary"))
     # A crowded list is cut into blocks; every searching vector meets each of them.
     sizes = placed.groupBy("list").agg(F.count_if("searches").alias("q"), F.count_if(~F.col("searches")).alias("m"))
     blocks = sizes.select("list", F.ceil(F.col("m") / BLOCK_VECTORS).cast("int").alias("blocks"),
@@ -205,7 +219,7 @@ def near_duplicate_vectors(embeddings: DataFrame, least_cosine: float = LEAST_CO
     Vectors are linked if their cosine, in double precision, is at least
     ``least_cosine``.  ``component_id`` is the smallest id that links reach and
     ``kept`` marks its row.  Null, zero and empty vectors and those with null or
-    non-finite components link with nothing.  Vectors of different lengths don't link;
+    non-finite components link with nothing, nor do rows with a null ``vec_id``.  Vectors of different lengths don't link;
     each length is searched by itself.  Equal vectors are compared once, whatever
     their number.
     """
@@ -215,7 +229,7 @@ def near_duplicate_vectors(embeddings: DataFrame, least_cosine: float = LEAST_CO
     sound = ~F.exists("values", lambda v: v.isNull() | F.isnan(v) | (F.abs(v) == float("inf"))) & F.exists(
         "values", lambda v: v != 0)
     # Minus zero equals zero.
-    key = F.when(sound, F.transform("values", lambda v: v + F.lit(0.0)))
+    key = F.when(sound & F.col("vec_id").isNotNull(), F.transform("values", lambda v: v + F.lit(0.0)))
     folder = work_dir(spark, "vectors")
     rows.where(key.isNotNull()).groupBy(key.alias("values")).agg(
         F.min("vec_id").alias("vec_id"), F.count(F.lit(1)).alias("copies")).write.parquet(folder)
@@ -229,7 +243,7 @@ def near_duplicate_vectors(embeddings: DataFrame, least_cosine: float = LEAST_CO
     return (rows.select("vec_id", key.alias("values")).join(found, "values", "left")
             .select("vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
                     F.coalesce("component", "vec_id").alias("component_id"))
-            .withColumn("kept", F.col("component_id") == F.col("vec_id")))
+            .withColumn("kept", F.col("component_id").eqNullSafe(F.col("vec_id"))))
 
 
 def near_duplicate_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
