@@ -12,7 +12,7 @@ import sys
 
 from pressvault.plans.load import BACKFILL_START, backfill_monthly, catch_up_daily
 from pressvault.session import build_session
-from pressvault.sources.feed import read_feed
+from pressvault.sources.feed import scan_records
 
 
 def main(arguments: list[str] | None = None) -> int:
@@ -35,7 +35,7 @@ def main(arguments: list[str] | None = None) -> int:
 
     conf = {"spark.checkpoint.dir": args.checkpoint_dir} if args.checkpoint_dir else None
     spark = build_session(extra_conf=conf)
-    feed = read_feed(spark, args.feed, args.format, args.partition_column)
+    feed = scan_records(spark, args.feed, args.format, partition_column=args.partition_column)
     # Periods that are still receiving rows stay open, so the next run completes them.
     if args.job == "backfill":
         result = backfill_monthly(feed, args.archive, args.ledger, args.today, args.start, closed_only=True)

@@ -101,16 +101,14 @@ def name_key(values: pd.Series) -> pd.Series:
     return values.map(name_key_of)
 
 
-def name_variants(articles: DataFrame, column: str) -> DataFrame:
-    """Group spellings of one name; the canonical form is the commonest variant.
+def _spellings(articles: DataFrame, column: str) -> tuple[DataFrame, DataFrame]:
+    """Names with two or more spellings, and all distinct values with their keys.
 
     The key function runs once per distinct value: the catalog of distinct
     values with their keys is written under the checkpoint folder and every
     later step reads it.  Left lazy, the optimizer would push filters inferred
     from the joins below the per-value aggregation and run the Python key on
-    every (article, value) link instead.  Keys with at least two distinct
-    spellings are reported; articles per key are counted in two steps,
-    (key, article) then key, so a very common name is combined map-side.
+    every (article, value) link instead.
     """
     spark = articles.sparkSession
     links = value_links(articles, column, "value")
@@ -124,6 +122,24 @@ def name_variants(articles: DataFrame, column: str) -> DataFrame:
                                              F.col("value").alias("value"))))[0]["value"]
         .alias("canonical"))
         .where(F.size("variants") >= 2))
+    return multi, keyed
+
+
+def canonical_spellings(articles: DataFrame, column: str) -> DataFrame:
+    """``(value, canonical)`` for each value that is not its name's commonest spelling."""
+    multi, _ = _spellings(articles, column)
+    return multi.select(F.explode("variants").alias("value"), "canonical").where("value != canonical")
+
+
+def name_variants(articles: DataFrame, column: str) -> DataFrame:
+    """Group spellings of one name; the canonical form is the commonest variant.
+
+    Keys with at least two distinct spellings are reported; articles per key are
+    counted in two steps, (key, article) then key, so a very common name is
+    combined map-side.
+    """
+    links = value_links(articles, column, "value")
+    multi, keyed = _spellings(articles, column)
     multi_values = keyed.join(multi.select("name_key"), "name_key", "left_semi").select(
         "value", "name_key")
     article_keys = (links.join(multi_values, "value")

@@ -242,3 +242,23 @@ def verify_load(ledger: DataFrame, articles: DataFrame, key: str = "month_start"
     return (led.join(per_month, key, "full_outer")
             .select(key, "status", "rows_loaded",
                     F.coalesce("n_articles", F.lit(0)).alias("n_articles")))
+
+
+def attribute_amounts(articles: DataFrame) -> DataFrame:
+    """Each mentioned amount with the name mentioned closest to it, before or after.
+
+    Of two names as close, the one with the smaller offset is taken, then the smaller text.
+    Amounts without a value or an offset are left out; without any named place in the
+    article, ``name`` and ``distance`` are null.  One projection: nothing is shuffled.
+    """
+    named = F.filter("additional_names", lambda n: n["char_offset"].isNotNull() & (n["name"] != ""))
+
+    def nearest(at: F.Column) -> F.Column:
+        return F.array_min(F.transform("named", lambda n: F.struct(
+            F.abs(n["char_offset"].cast("long") - at).alias("distance"), n["char_offset"], n["name"].alias("name"))))
+
+    amounts = (articles.select("gkg_record_id", named.alias("named"), F.posexplode("mentioned_amounts").alias("at", "m"))
+               .where("m.amount is not null and m.char_offset is not null"))
+    return amounts.withColumn("nearest", nearest(F.col("m.char_offset"))).select(
+        "gkg_record_id", (F.col("at") + 1).cast("int").alias("amount_no"), "m.amount", "m.object", "m.char_offset",
+        "nearest.name", "nearest.distance")

@@ -25,6 +25,17 @@ def _rules(rules: DataFrame) -> DataFrame:
                  .select("kind", "term", "category").distinct())
 
 
+def _article_terms() -> F.Column:
+    """An article's themes and organizations as (kind, term) pairs, to explode in one pass."""
+    def tagged_with(kind: str):
+        return lambda t: F.struct(F.lit(kind).alias("kind"), t.alias("term"))
+
+    return F.concat(*[
+        F.transform(F.coalesce(F.array_distinct(column), F.array().cast("array<string>")),
+                    tagged_with(kind))
+        for kind, column in KIND_COLUMNS.items()])
+
+
 def thematic_tags(articles: DataFrame, rules: DataFrame, carry: tuple = ()) -> DataFrame:
     """One row per (article, category) with the distinct matching terms.
 
@@ -35,16 +46,7 @@ def thematic_tags(articles: DataFrame, rules: DataFrame, carry: tuple = ()) -> D
     checked, so the exploded article values are matched map-side without a
     shuffle.  A rule table past ``RULES_BROADCAST_LIMIT`` is joined by shuffle.
     """
-    # One pass over the archive: each article's themes and organizations as
-    # (kind, term) pairs, exploded together.
-    def tagged_with(kind: str):
-        return lambda t: F.struct(F.lit(kind).alias("kind"), t.alias("term"))
-
-    pairs = F.concat(*[
-        F.transform(F.coalesce(F.array_distinct(column), F.array().cast("array<string>")),
-                    tagged_with(kind))
-        for kind, column in KIND_COLUMNS.items()])
-    carried = articles.select("gkg_record_id", *carry, F.explode(pairs).alias("p"))
+    carried = articles.select("gkg_record_id", *carry, F.explode(_article_terms()).alias("p"))
     extra = [c for c in carried.columns if c not in ("gkg_record_id", "p")]
     values = carried.select("gkg_record_id", *extra, "p.kind", "p.term")
     matched = values.join(broadcast_if_small(_rules(rules), RULES_BROADCAST_LIMIT),
@@ -126,3 +128,28 @@ def category_theme_lift(articles: DataFrame, rules: DataFrame, min_articles: int
                     ((F.col("n_both") / F.col("n_tagged"))
                      / (F.col("n_theme") / F.lit(n_total))).alias("lift"),
                     F.coalesce("in_rules", F.lit(False)).alias("in_rules")))
+
+
+def review_rules(articles: DataFrame, rules: DataFrame) -> DataFrame:
+    """What each rule adds to its category, to prune or extend the curated table.
+
+    ``n_articles`` are those the rule matches, ``n_only`` those of them that its category
+    would lose without it, ``n_shared`` those also tagged with another category, and
+    ``n_tagged`` all articles of the category.  A repeated rule is no other rule.  Rules that
+    match nothing are listed with zeros.
+    """
+    matched = (articles.select("gkg_record_id", F.explode(_article_terms()).alias("v")).select("gkg_record_id", "v.kind", "v.term")
+               .join(broadcast_if_small(_rules(rules), RULES_BROADCAST_LIMIT), ["kind", "term"]))
+    # An article's rules: no more than it has values.
+    hits = matched.groupBy("gkg_record_id").agg(F.collect_list(F.struct("category", "kind", "term")).alias("hits"))
+    in_category = lambda test: F.size(F.filter("hits", test))
+    each = hits.select("hits", F.explode("hits").alias("hit")).select(
+        "hit.*", (in_category(lambda h: h["category"] == F.col("hit.category")) == 1).cast("int").alias("only"),
+        (in_category(lambda h: h["category"] != F.col("hit.category")) > 0).cast("int").alias("shared"))
+    counts = each.groupBy("category", "kind", "term").agg(
+        F.count(F.lit(1)).alias("n_articles"), F.sum("only").alias("n_only"), F.sum("shared").alias("n_shared"))
+    tagged = (hits.select(F.explode(F.array_distinct(F.transform("hits", lambda h: h["category"]))).alias("category"))
+              .groupBy("category").agg(F.count(F.lit(1)).alias("n_tagged")))
+    zero = lambda c: F.coalesce(c, F.lit(0)).cast("long").alias(c)
+    return rules.join(counts, ["category", "kind", "term"], "left").join(tagged, "category", "left").select(
+        "rule_id", "category", "kind", "term", *map(zero, ("n_articles", "n_only", "n_shared", "n_tagged")))

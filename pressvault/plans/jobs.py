@@ -354,6 +354,14 @@ def refresh_incomplete_articles(spark: SparkSession, tables_dir: str, loaded_at=
     return read_archive(spark, archive)
 
 
+def unify_archive_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store every organization and person under its commonest spelling, in a working copy
+    of the archive; return the unified archive."""
+    archive = adopt_archive(spark, tb.table_path(tables_dir, tb.ARCHIVE), _workspace(spark, "unify")["archive"])
+    repair.unify_names(spark, archive)
+    return read_archive(spark, archive)
+
+
 def pending_months(spark: SparkSession, tables_dir: str, start="2015-02-01",
                    today=EXAMPLE_TODAY) -> DataFrame:
     """Months from ``start`` through the month of ``today`` without a 'done' row."""
@@ -465,6 +473,16 @@ def category_theme_lift(spark: SparkSession, tables_dir: str, min_articles=10) -
                                        min_articles)
 
 
+def category_rule_review(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many articles each view rule tags, and how many its category would lose without it."""
+    return tagging.review_rules(tb.archive(spark, tables_dir), tb.rules(spark, tables_dir))
+
+
+def amount_attribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each amount in an archived article with the name mentioned closest to it."""
+    return reports.attribute_amounts(tb.archive(spark, tables_dir))
+
+
 def theme_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of archive articles carrying each theme code."""
     return reports.theme_frequency(tb.archive(spark, tables_dir))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pressvault.schema import ARTICLE_COLUMNS, VIEW_RULES_SCHEMA
-from pressvault.sources.feed import read_feed
+from pressvault.sources.feed import scan_records
 
 FEED = "feed_records"
 ARCHIVE = "stored_articles"
@@ -19,7 +19,7 @@ def table_path(tables_dir: str, name: str) -> str:
 
 
 def feed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_feed(spark, table_path(tables_dir, FEED))
+    return scan_records(spark, table_path(tables_dir, FEED))
 
 
 def archive(spark: SparkSession, tables_dir: str) -> DataFrame:

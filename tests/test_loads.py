@@ -6,6 +6,7 @@ import duckdb
 import pytest
 
 from pressvault.plans import jobs
+from pressvault.plans import tables as tb
 from tests.sequential_model import months, run_periods
 
 TODAY = dt.date(2027, 1, 1)
@@ -222,3 +223,11 @@ def test_ledger_is_whole_when_a_writer_stops_before_the_pointer(spark, tmp_path)
     assert led.read_ledger(spark, path, "month_start").count() == 1
     led.write_ledger(row.union(row), path, "month_start")
     assert led.read_ledger(spark, path, "month_start").count() == 2
+
+
+def test_an_empty_batch_replaces_the_staged_one(spark, small_dir, tmp_path):
+    from pressvault.sources.staging import stage_batch
+
+    feed, path = tb.feed(spark, small_dir), str(tmp_path / "staging")
+    assert stage_batch(feed, path).count() > 0
+    assert stage_batch(feed.limit(0), path).count() == 0

@@ -2,6 +2,7 @@
 
 import pytest
 
+from pressvault.operators.catalogs import name_variants
 from pressvault.plans import repair
 from pressvault.plans import tables as tb
 from pressvault.sources import archive as archives
@@ -61,3 +62,12 @@ def test_loads_go_on_after_months_were_replaced(spark, stored):
     assert read_archive(spark, stored, with_month=True).where(f"published_month = '{month}'").count() == 2
     replace_months(row.limit(0), stored, [month, None])
     assert read_archive(spark, stored).where("published_at is null").count() == 0
+
+
+def test_names_are_unified_once(spark, small_dir, tmp_path):
+    archive = adopt_archive(spark, tb.table_path(small_dir, tb.ARCHIVE), str(tmp_path / "archive"))
+    assert repair.unify_names(spark, archive)
+    articles = read_archive(spark, archive)
+    for column in ("organization_names", "person_names"):
+        assert name_variants(articles, column).count() == 0
+    assert repair.unify_names(spark, archive) == []
