@@ -28,7 +28,7 @@ AUTOMATON_WORDS = 100_000
 # Documents with a larger share of matching words are no use without them.
 MOST_SHARE = 0.5
 
-_MATCHES = "doc_id long, n_words long, starts array<int>, ends array<int>, items array<long>"
+_MATCHES = "doc_id long, text_key long, n_words long, starts array<int>, ends array<int>, items array<long>"
 
 
 class SuffixAutomaton:
@@ -166,11 +166,11 @@ def _search(shared):
                     at, text = to, text + 1
             merged = [_merged(spans.get(i, [])) for i in range(batch.num_rows)]
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array(words.counts, pa.int64()),
+                [batch["doc_id"], batch["text_key"], pa.array(words.counts, pa.int64()),
                  pa.array([m[0] for m in merged], pa.list_(pa.int32())),
                  pa.array([m[1] for m in merged], pa.list_(pa.int32())),
                  pa.array([sorted(items.get(i, ())) for i in range(batch.num_rows)], pa.list_(pa.int64()))],
-                names=["doc_id", "n_words", "starts", "ends", "items"])
+                names=["doc_id", "text_key", "n_words", "starts", "ends", "items"])
 
     return run
 
@@ -189,33 +189,46 @@ def _automata(benchmark: DataFrame, window: int):
         yield benchmark.sparkSession.sparkContext.broadcast(automaton)
 
 
-def benchmark_matches(documents: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
-    """``(doc_id, n_words, spans, items)``: where documents repeat benchmark items.
+def _text_matches(documents: DataFrame, benchmark: DataFrame, window: int) -> DataFrame:
+    """``(doc_id, text_key, copies, n_words, spans, items)`` for each different id and text.
 
-    Words are runs of letters, digits and non-ASCII characters, with A-Z read as
-    a-z.  ``window`` consecutive words of an item count as a match; an item with
-    fewer words counts as a whole.  ``spans`` are the matched words as
-    ``(start, end)`` word numbers, end exclusive, apart and in order; ``items``
-    are the ids found, ascending.  Null texts have no words, and items without
-    words or id match nothing.
+    ``text_key`` is a hash of the text, and ``copies`` says how many rows hold both.
     """
-    docs = documents.select(F.col("doc_id").cast("long"), "text")
-    found = reduce(DataFrame.union, [docs.mapInArrow(_search(a), _MATCHES) for a in _automata(benchmark, window)])
+    docs = documents.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("text_key"))
+    automata = list(_automata(benchmark, window))
+    found = reduce(DataFrame.union, [docs.mapInArrow(_search(a), _MATCHES) for a in automata])
     span = F.transform(F.arrays_zip("starts", "ends"), lambda s: F.struct(s.starts.alias("start"), s.ends.alias("end")))
     joined = F.aggregate(
-        F.array_sort("spans"), F.expr("cast(array() as array<struct<start: int, end: int>>)"),
+        F.array_sort(F.array_distinct("spans")), F.expr("cast(array() as array<struct<start: int, end: int>>)"),
         lambda done, s: F.when(
             (F.size(done) > 0) & (F.element_at(done, -1).end >= s.start),
             F.concat(F.slice(done, 1, F.size(done) - 1), F.array(F.struct(
                 F.element_at(done, -1).start.alias("start"),
                 F.greatest(F.element_at(done, -1).end, s.end).alias("end")))))
         .otherwise(F.concat(done, F.array(s))))
-    return (found.withColumn("spans", span).groupBy("doc_id").agg(
+    return (found.withColumn("spans", span).groupBy("doc_id", "text_key").agg(
+        (F.count(F.lit(1)) / len(automata)).cast("int").alias("copies"),
         F.first("n_words").alias("n_words"), F.flatten(F.collect_list("spans")).alias("spans"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"))
         .withColumn("spans", joined))
 
 
+def benchmark_matches(documents: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
+    """``(doc_id, n_words, spans, items)``: where documents repeat benchmark items.
+
+    Words are runs of letters, digits and non-ASCII characters, with A-Z read as
+    a-z.  ``window`` consecutive words of an item count as a match; an item with
+    fewer words counts as a whole.  ``spans`` are the matched words as
+    ``(start, end)`` word numbers, end exclusive, apart and in order; ``items``
+    are the ids found, ascending.  Null texts have no words, and items without
+    words or id match nothing.  There is one row for each of ``documents``, also
+    where ids are null or repeated.
+    """
+    found = _text_matches(documents, benchmark, window)
+    return found.select("doc_id", "n_words", "spans", "items", F.explode(F.array_repeat(F.lit(0), F.col("copies")))
+                        ).drop("col")
+
+
 def _cut(text: str, spans: list[dict]) -> str:
     """A text without the words of each span and what stands between them."""
     words = [m.span() for m in _WORD.finditer(text)]
@@ -234,9 +247,9 @@ def remove_matches(documents: DataFrame, benchmark: DataFrame, window: int = WIN
     with more than ``most_share`` of their words in such spans are left out.
     Other documents and columns stay as they are.
     """
-    found = benchmark_matches(documents, benchmark, window).where(F.size("spans") > 0)
+    found = _text_matches(documents, benchmark, window).where(F.size("spans") > 0)
     hit = F.aggregate("spans", F.lit(0), lambda n, s: n + s.end - s.start)
-    found = found.select(F.col("doc_id").alias("_doc"), F.col("spans").alias("_spans"),
+    found = found.select(F.col("doc_id").alias("_doc"), F.col("text_key").alias("_text"), F.col("spans").alias("_spans"),
                          (hit / F.col("n_words")).alias("_share"))
     columns = documents.columns
 
@@ -251,8 +264,9 @@ def remove_matches(documents: DataFrame, benchmark: DataFrame, window: int = WIN
                 [pa.array(texts, batch["text"].type) if texts and c == "text" else batch[c] for c in columns],
                 names=columns)
 
-    joined = documents.join(found.hint("shuffle_hash"), documents["doc_id"] == found["_doc"], "left")
-    return joined.where(F.coalesce("_share", F.lit(0.0)) <= most_share).drop("_doc", "_share").mapInArrow(
+    same = documents["doc_id"].eqNullSafe(found["_doc"]) & (F.xxhash64(documents["text"]) == found["_text"])
+    joined = documents.join(found.hint("shuffle_hash"), same, "left")
+    return joined.where(F.coalesce("_share", F.lit(0.0)) <= most_share).drop("_doc", "_text", "_share").mapInArrow(
         run, documents.schema)
 
 

@@ -209,12 +209,12 @@ def _score(shared: Broadcast, groups: list[Broadcast], total: int, distinct: int
             rest = ~known[number]
             offsets = np.append(0, np.cumsum(rest))[first]
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array(np.diff(first), pa.int64()),
+                [batch["doc_id"], batch["text_key"], pa.array(np.diff(first), pa.int64()),
                  pa.array(np.add.reduceat((~rest).astype(np.int64), first[:-1])),
                  pa.array(np.add.reduceat(np.log10(exact + 1)[number], first[:-1])),
                  pa.array(np.add.reduceat(log_p, first[:-1])),
                  pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(tokens[rest].view(np.int64)))],
-                names=["doc_id", "n_tokens", "n_common", "common_score", "score", "rare"])
+                names=["doc_id", "text_key", "n_tokens", "n_common", "common_score", "score", "rare"])
 
     return run
 
@@ -250,7 +250,8 @@ def score_texts(documents: DataFrame, training: DataFrame) -> DataFrame:
     other than ASCII blanks, with A-Z read as a-z, and one end token for each
     text; null texts are read as empty.  ``base_score`` is the log10 probability
     under add-one smoothed exact word counts, ``score`` that of the pair model.
-    Without training texts all tokens are unknown.
+    Without training texts all tokens are unknown.  Rows with null or repeated ids
+    are scored like all others.
     """
     spark = documents.sparkSession
     counts = word_counts(training)
@@ -263,12 +264,17 @@ def score_texts(documents: DataFrame, training: DataFrame) -> DataFrame:
     groups = [spark.sparkContext.broadcast(group) for group in model.grouped(
         (row.segment, bytes(row.bits)) for row in segments.toLocalIterator())]
     shared = spark.sparkContext.broadcast((*_common_words(counts), model))
-    scored = documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(
+    scored = documents.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("text_key")).mapInArrow(
         _score(shared, groups, total, distinct),
-        "doc_id long, n_tokens long, n_common long, common_score double, score double, rare array<long>")
-    parts = ["doc_id", "n_tokens", "n_common", "common_score", "score"]
+        "doc_id long, text_key long, n_tokens long, n_common long, common_score double, score double, rare array<long>")
+    parts = ["doc_id", "text_key", "n_tokens", "n_common", "common_score", "score"]
+    # Equal rows come together here; each has one row a rare token, one at least.
+    copies = F.count(F.lit(1)) / F.greatest(F.lit(1), F.col("n_tokens") - F.col("n_common"))
     return (scored.select(*parts, F.explode_outer("rare").alias("word")).join(counts, "word", "left")
-            .groupBy(*parts).agg(F.count("n").alias("n_rare"), F.sum(F.log10(F.col("n") + 1)).alias("rare_score"))
+            .groupBy(*parts).agg((F.count("n") / copies).cast("long").alias("n_rare"),
+                                 (F.sum(F.log10(F.col("n") + 1)) / copies).alias("rare_score"),
+                                 F.array_repeat(F.lit(0), copies.cast("int")).alias("copies"))
+            .withColumn("copy", F.explode("copies"))
             .select("doc_id", "n_tokens", (F.col("n_common") + F.col("n_rare")).alias("n_known"),
                     F.lit(total).cast("long").alias("train_tokens"),
                     (F.col("common_score") + F.coalesce("rare_score", F.lit(0.0))

@@ -269,12 +269,14 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
     links connect; ``component_id`` is its smallest ``doc_id`` and ``kept`` marks
     that document.  Words are runs of characters other than ASCII blanks, with
     A-Z read as a-z.  A text with fewer words is one shingle; null and blank
-    texts have none and are linked with nothing.
+    texts have none and are linked with nothing.  So are texts without a
+    ``doc_id``, which are kept and have no component; rows that share a
+    ``doc_id`` count as one document.
     """
     docs = documents.select(F.col("doc_id").cast("long"), "text")
     signed = _written(docs.mapInArrow(
         _sign(shingle_words), "doc_id long, n_shingles long, set_key binary, signature binary"), "signed")
-    nodes = _written(signed.where("set_key is not null").groupBy("set_key").agg(
+    nodes = _written(signed.where("set_key is not null and doc_id is not null").groupBy("set_key").agg(
         F.min("doc_id").alias("doc_id"), F.first("signature").alias("signature")), "nodes")
     pairs = _written(_candidates(nodes, percent / 100), "pairs")
     paired = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
@@ -291,8 +293,9 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
                       .join(groups, "first_copy", "left")
                       .select("set_key", F.coalesce("group", "first_copy").alias("group")), "groups")
     return (signed.select("doc_id", "n_shingles", "set_key").join(groups, "set_key", "left")
-            .select("doc_id", "n_shingles", F.coalesce("group", "doc_id").alias("component_id"))
-            .withColumn("kept", F.col("component_id") == F.col("doc_id")))
+            .select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("group", "doc_id"))
+                    .alias("component_id"))
+            .withColumn("kept", F.col("component_id").eqNullSafe(F.col("doc_id"))))
 
 
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

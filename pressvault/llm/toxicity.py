@@ -2,8 +2,9 @@
 
 Grades 0 (clean) to K are ordered.  One set of word weights gives each text a
 position, and K ordered thresholds cut it into grades:
-P(grade >= k) = sigmoid(position - threshold_k).  The model is fitted on a
-bounded sample of labelled texts and scores all texts where they are.
+P(grade >= k) = sigmoid(position - threshold_k).  Weights and thresholds are
+fitted together, by the likelihood of the interval in which each text's grade
+lies, on a bounded sample of labelled texts.  All texts are scored where they are.
 """
 
 from __future__ import annotations
@@ -29,6 +30,8 @@ LEAST_TEXTS = 5
 LEAST_DEVIATION = 4.0
 PENALTY = 1e-4
 STEPS = 300
+# Between neighbouring thresholds at the start.
+LEAST_GAP = 0.01
 # Inflected forms of a word share the feature of its first bytes.
 STEM_BYTES = 4
 
@@ -82,6 +85,21 @@ def _text_counts(terms: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     return np.unique(np.concatenate([np.empty(0, U64), *terms]), return_counts=True)
 
 
+def _interval_slopes(position: np.ndarray, thresholds: np.ndarray, grades: np.ndarray
+                     ) -> tuple[np.ndarray, np.ndarray]:
+    """Slopes of the mean negative log-likelihood of ``grades``: by each text's
+    position (times the number of texts), and by each threshold."""
+    edges = np.concatenate([[-np.inf], thresholds, [np.inf]])
+    low, high = position - edges[grades], position - edges[grades + 1]
+    reach, passed = _sigmoid(low), _sigmoid(high)
+    width = -np.expm1(edges[grades] - edges[grades + 1])
+    # Ratios of tails, taken from logarithms as both can be tiny.
+    above = np.where(grades < len(thresholds), np.exp(np.logaddexp(0, -low) - np.logaddexp(0, -high)), 0) / width
+    below = np.where(grades > 0, np.exp(np.logaddexp(0, high) - np.logaddexp(0, low)), 0) / width
+    by_edge = np.bincount(grades, below, len(edges)) - np.bincount(grades + 1, above, len(edges))
+    return reach + passed - 1, by_edge[1:-1] / len(grades)
+
+
 def fit_severity(texts: pa.Array, grades: np.ndarray) -> SeverityModel:
     """Fit the model to texts with grades from 0; null texts have no words."""
     levels = np.arange(1, max(1, int(grades.max(initial=0))) + 1)
@@ -101,17 +119,21 @@ def fit_severity(texts: pa.Array, grades: np.ndarray) -> SeverityModel:
         terms = [np.intersect1d(t, vocabulary, assume_unique=True) for t in terms]
         text = np.repeat(np.arange(len(terms)), [len(t) for t in terms])
         word = np.searchsorted(vocabulary, np.concatenate(terms))
-        at, seen = np.concatenate([weights, thresholds]), np.full(len(weights) + len(levels), 1e-12)
+        # Thresholds are the first one and the logarithms of the gaps between them, so they stay in order.
+        at = np.concatenate([weights, thresholds[:1], np.log(np.maximum(np.diff(thresholds), LEAST_GAP))])
+        seen, own = np.full(len(at), 1e-12), len(weights)
         for _ in range(STEPS):
-            position = np.bincount(text, at[word], len(grades))
-            error = _sigmoid(position[:, None] - at[len(weights):]) - reached
-            slope = np.concatenate([
-                np.bincount(word, error.sum(axis=1)[text], len(weights)) / len(grades) + PENALTY * at[:len(weights)],
-                -error.mean(axis=0)])
+            gaps = np.exp(at[own + 1:])
+            thresholds = np.cumsum(np.append(at[own], gaps))
+            by_text, by_edge = _interval_slopes(np.bincount(text, at[word], len(grades)), thresholds, grades)
+            # A gap moves all thresholds after it.
+            later = np.cumsum(by_edge[::-1])[::-1]
+            slope = np.concatenate([np.bincount(word, by_text[text], own) / len(grades) + PENALTY * at[:own],
+                                    later[:1], later[1:] * gaps])
             # Steps shrink with what a parameter has moved already, so rare words keep up.
             seen += slope ** 2
             at = at - 0.5 * slope / np.sqrt(seen)
-        weights, thresholds = at[:len(weights)], np.maximum.accumulate(at[len(weights):])
+        weights, thresholds = at[:own], np.cumsum(np.append(at[own], np.exp(at[own + 1:])))
     return SeverityModel(vocabulary, weights, thresholds)
 
 

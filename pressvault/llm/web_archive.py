@@ -135,7 +135,8 @@ def read_archive(spark: SparkSession, path: str, keep: Callable[[Column], Column
             F.regexp_replace(field("WARC-Payload-Digest"), "^sha1:", "").alias("digest"),
             field("WARC-Payload-Length").try_cast("long").alias("length"), keep(body).alias("payload"), *place)
 
-    single = described(pieces).join(marks.where("parts = 1").select(*place), place)
+    # The list of records grows with the archive, so it is never broadcast.
+    single = described(pieces).join(marks.where("parts = 1").select(*place).hint("merge"), place)
     several = _written(marks.where("parts > 1").select(*place, "record"), "split-records")
     joined = (pieces.join(several, place).groupBy("file", "record")
               .agg(F.array_sort(F.collect_list(F.struct("split", "row", "value"))).alias("parts"))

@@ -96,6 +96,40 @@ def test_severity_on_held_out_texts():
         toxicity._terms(pa.array([None, "x"]))).shape == (2, 1)
 
 
+def test_no_nearby_severity_model_is_likelier(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "LEAST_DEVIATION", 0.5)
+    monkeypatch.setattr(toxicity, "STEPS", 5000)
+    held = np.random.default_rng(5).random((400, 3)) < 0.4
+    grades = (held @ [1.5, 0.8, -0.6] + np.random.default_rng(6).logistic(size=400) > [[0.4], [1.5], [2.2]]).sum(axis=0)
+    texts = pa.array([" ".join(w for w, h in zip(("ab", "cd", "ef"), row) if h) for row in held])
+    model = toxicity.fit_severity(texts, grades)
+    text, word = toxicity._features(toxicity._terms(texts), model.words)
+
+    def loss(weights, thresholds):
+        total = 0.0
+        for i, grade in enumerate(grades.tolist()):
+            position = sum(weights[word[text == i]])
+            reach = [1.0, *(1 / (1 + np.exp(t - position)) for t in thresholds), 0.0]
+            total -= np.log(reach[grade] - reach[grade + 1])
+        return total / len(grades) + toxicity.PENALTY / 2 * (weights ** 2).sum()
+
+    assert len(model.words) and (np.diff(model.thresholds) > 0).all()
+    fitted, best = [model.weights, model.thresholds], loss(model.weights, model.thresholds)
+    for part in (0, 1):
+        for k in range(len(fitted[part])):
+            for step in (-0.05, 0.05):
+                moved = [x.copy() for x in fitted]
+                moved[part][k] += step
+                assert loss(*moved) > best
+    # Scores in Spark are the model's.
+    table = spark.createDataFrame([*enumerate(texts.to_pylist()), (None, None), (1, "")], "doc_id long, text string")
+    chance = model.at_least(toxicity._terms(pa.array([*texts.to_pylist(), None, ""])))
+    found = sorted((r.severity, r.grade, r.toxic) for r in toxicity.score_severity(table, model).collect())
+    expected = sorted(zip(chance.sum(axis=1), (chance > 0.5).sum(axis=1), chance[:, 0] > 0.5))
+    assert np.allclose(np.array(found, float), np.array(expected, float))
+    assert toxicity.score_severity(table.limit(0), model).count() == toxicity.drop_toxic(table.limit(0), model).count() == 0
+
+
 def test_only_toxic_labels_give_toxic_grades(spark):
     labels = {(0, 0): 0, (0, 1): 0, (0, None): 0, (1, 0): 2, (1, 1): 1, (1, None): 1, (None, 0): None, (None, 1): None}
     table = spark.createDataFrame([(i, *k) for i, k in enumerate(labels)], "doc_id long, toxic int, quality int")
