@@ -29,9 +29,9 @@ def without_toxic_documents(spark: SparkSession, docs: DataFrame, tables_dir: st
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the first document of each group of near duplicates."""
-    kept = near_text.near_duplicates(docs).where("kept").select("doc_id")
-    return docs.join(kept.hint("shuffle_hash"), "doc_id", "left_semi")
+    """Keep the first document of each group of near duplicates, and those without an id."""
+    copies = near_text.near_duplicates(docs).where("not kept").select("doc_id").distinct()
+    return docs.join(copies.hint("shuffle_hash"), "doc_id", "left_anti")
 
 
 def without_benchmark_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
