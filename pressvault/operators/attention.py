@@ -103,6 +103,42 @@ def organization_category_exposure(articles: DataFrame, rules: DataFrame) -> Dat
         "name_key", "year", "category", "n_articles", "n_tagged", (F.col("n_tagged") / F.col("n_articles")).alias("share"), "mean_tone")
 
 
+def organization_tone_events(articles: DataFrame, window: int = 365, min_history: int = 10,
+                             min_articles: int = 2, threshold: float = 2) -> DataFrame:
+    """Dates on which an organization's news is unusually negative or positive for it.
+
+    The mean tone of a date's articles is compared with the organization's articles of the
+    ``window`` days before.  ``deviation`` is the difference in standard errors: the sample
+    deviation of those tones over the square root of the date's number of articles.
+    Organizations without variation in that time have no events.  Spellings are
+    unified and count once an article.
+
+    After the first aggregation an organization has one row for each date at most, so even the
+    most mentioned is sorted within the length of the calendar.
+    """
+    toned = (articles.where("published_at is not null and tone_avg is not null and not isnan(tone_avg)")
+             .select(F.to_date("published_at").alias("date"), F.col("tone_avg").alias("tone"),
+                     F.explode(name_keys("organization_names")).alias("name_key")))
+    organization = Window.partitionBy("name_key")
+    past = organization.orderBy("day").rangeBetween(-window, -1)
+    # Sums are taken around the organization's usual tone, as those of raw squares lose small variations.
+    dates = (toned.groupBy("name_key", "date").agg(
+        F.count(F.lit(1)).alias("n_articles"), F.avg("tone").alias("mean_tone"), F.var_pop("tone").alias("variance"),
+        F.min("tone").alias("low"), F.max("tone").alias("high"))
+        .withColumn("day", F.datediff("date", F.lit("1970-01-01").cast("date")))
+        .withColumn("usual", F.avg("mean_tone").over(organization)).withColumn("off", F.col("mean_tone") - F.col("usual")))
+    compared = (dates.withColumn("n_history", F.sum("n_articles").over(past))
+                .withColumn("offs", F.sum(F.col("n_articles") * F.col("off")).over(past))
+                .withColumn("squares", F.sum(F.col("n_articles") * (F.col("variance") + F.col("off") * F.col("off"))).over(past))
+                .withColumn("varies", F.min("low").over(past) < F.max("high").over(past))
+                .where((F.col("n_articles") >= min_articles) & (F.col("n_history") >= max(min_history, 2)) & F.col("varies")))
+    variance = (F.col("squares") - F.col("offs") * F.col("offs") / F.col("n_history")) / (F.col("n_history") - 1)
+    return (compared.withColumn("expected_tone", F.col("usual") + F.col("offs") / F.col("n_history"))
+            .withColumn("deviation", (F.col("mean_tone") - F.col("expected_tone")) / F.sqrt(variance / F.col("n_articles")))
+            .where(F.abs("deviation") >= threshold)
+            .select("name_key", "date", "n_articles", "mean_tone", "n_history", "expected_tone", "deviation"))
+
+
 def outlet_silences(articles: DataFrame, factor: float = 5) -> DataFrame:
     """Active periods of each outlet, and the silence after each.
 

@@ -21,9 +21,11 @@ from pyspark.sql import functions as F
 from pressvault.operators import (
     attention,
     catalogs,
+    changes,
     cooccurrence,
     feed_audit,
     graph,
+    itemsets,
     lookup,
     models,
     names,
@@ -50,7 +52,7 @@ from pressvault.operators.ledger import pending_periods
 from pressvault.operators.relevance import filter_relevant
 from pressvault.operators.relevance import relevance_breakdown as breakdown
 from pressvault.plans import load as loads
-from pressvault.plans import repair
+from pressvault.plans import publish, repair
 from pressvault.plans import tables as tb
 from pressvault.schema import DAILY_LEDGER_KEY, DEFAULT_BATCH_ID, MONTHLY_LEDGER_KEY
 from pressvault.session import work_dir
@@ -306,8 +308,8 @@ def monthly_backfill_closed_ledger(spark: SparkSession, tables_dir: str, today=E
 
 
 def _catch_up(spark: SparkSession, tables_dir: str, today, loaded_at, batch_id,
-              retry_gaps: bool = False) -> loads.LoadResult:
-    ws = _workspace(spark, "catch-up")
+              retry_gaps: bool = False, ws: dict | None = None) -> loads.LoadResult:
+    ws = ws or _workspace(spark, "catch-up")
     return loads.catch_up_daily(tb.feed(spark, tables_dir), ws["archive"], ws["ledger"], today,
                                 loaded_at=loaded_at, batch_id=batch_id, retry_gaps=retry_gaps,
                                 run_dir=f"{ws['root']}/run",
@@ -345,6 +347,23 @@ def full_rebuild(spark: SparkSession, tables_dir: str, today=EXAMPLE_TODAY,
     return read_archive(spark, ws["archive"])
 
 
+def archive_rebuild_diff(spark: SparkSession, tables_dir: str, today=EXAMPLE_TODAY) -> DataFrame:
+    """What a rebuild from the feed would add to, lose from or change in the archive."""
+    return changes.archive_changes(tb.archive(spark, tables_dir), full_rebuild(spark, tables_dir, today))
+
+
+def refresh_thematic_tables(spark: SparkSession, tables_dir: str, today=EXAMPLE_TODAY,
+                            loaded_at=EXAMPLE_LOADED_AT, batch_id: str = DEFAULT_BATCH_ID) -> DataFrame:
+    """Publish the monthly category table, run the daily catch-up, and bring the table up to
+    date; return its rows of the months that gained articles."""
+    ws = _workspace(spark, "publish")
+    published = (ws["archive"], tb.rules(spark, tables_dir), f"{ws['root']}/category_monthly",
+                 tb.table_path(tables_dir, tb.ARCHIVE))
+    publish.refresh_category_table(spark, *published)
+    _catch_up(spark, tables_dir, today, loaded_at, batch_id, ws=ws)
+    return publish.refresh_category_table(spark, *published)
+
+
 def refresh_incomplete_articles(spark: SparkSession, tables_dir: str, loaded_at=EXAMPLE_LOADED_AT,
                                 batch_id: str = DEFAULT_BATCH_ID) -> DataFrame:
     """Replace articles stored without themes by complete copies from the feed, in a
@@ -617,6 +636,19 @@ def organization_category_exposure(spark: SparkSession, tables_dir: str) -> Data
     return attention.organization_category_exposure(tb.archive(spark, tables_dir), tb.rules(spark, tables_dir))
 
 
+def organization_tone_events(spark: SparkSession, tables_dir: str, window=365, min_history=10,
+                             min_articles=2, threshold=2) -> DataFrame:
+    """Dates on which an organization's news is unusually negative or positive for it."""
+    return attention.organization_tone_events(tb.archive(spark, tables_dir), window, min_history,
+                                              min_articles, threshold)
+
+
+def frequent_theme_organization_sets(spark: SparkSession, tables_dir: str, min_articles=10,
+                                     min_share=0.01, generic=0.25) -> DataFrame:
+    """Combinations of themes and organizations, of any size, that recur in the archive."""
+    return itemsets.frequent_combinations(tb.archive(spark, tables_dir), min_articles, min_share, generic)
+
+
 def outlet_silences(spark: SparkSession, tables_dir: str, factor=5) -> DataFrame:
     """Active and silent periods of each outlet, judged by its usual gap between dates."""
     return attention.outlet_silences(tb.archive(spark, tables_dir), factor)

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import random
+import statistics
 
 import pytest
 
@@ -9,6 +10,7 @@ from pressvault.functions.names import name_key_of
 from pressvault.operators.attention import (
     category_panel_share,
     organization_category_exposure,
+    organization_tone_events,
     outlet_silences,
     theme_bursts,
 )
@@ -103,6 +105,31 @@ def test_silences_follow_an_outlets_own_rhythm(spark):
                    ("once", "2020-01-05"): ("2020-01-05", 1, None, 27, False), ("rare", "2019-02-01"): ("2020-02-01", 2, 365.0, 0, False)}
 
 
+def test_tone_events_equal_brute_force(spark):
+    random.seed(3)
+    start = dt.date(2020, 1, 1)
+    rows = [(start + dt.timedelta(random.randrange(60)), random.choice(["ACME", "Acme ", "Other"]), random.gauss(1000, 1e-3))
+            for _ in range(300)]
+    # Equal tones have no deviation to compare with, though their mean is rounded.
+    rows += [(start + dt.timedelta(i), "Flat", 0.1) for i in range(11)] + [(start + dt.timedelta(20), "Flat", 5.0)] * 2
+    table = [(str(i), dt.datetime.combine(d, dt.time(23)), "a", tone, [], [name, name.lower()], []) for i, (d, name, tone) in enumerate(rows)]
+    table += [("no time", None, "a", 50.0, [], ["ACME"], []), ("no tone", dt.datetime(2020, 2, 1), "a", None, [], ["ACME"], [])]
+    got = {(r["name_key"], r["date"]): tuple(r)[2:] for r in
+           organization_tone_events(spark.createDataFrame(table, ARTICLE).repartition(3), 20, 5, 2, 1.5).collect()}
+    expected = {}
+    for key in ("acme", "other", "flat"):
+        own = [(d, tone) for d, name, tone in rows if name_key_of(name) == key]
+        for day in {d for d, _ in own}:
+            now = [t for d, t in own if d == day]
+            past = [t for d, t in own if 1 <= (day - d).days <= 20]
+            if len(now) >= 2 and len(past) >= 5 and len(set(past)) > 1:
+                mean, usual = statistics.fmean(now), statistics.fmean(past)
+                deviation = (mean - usual) / (statistics.stdev(past) / len(now) ** 0.5)
+                if abs(deviation) >= 1.5:
+                    expected[key, day] = (len(now), pytest.approx(mean), len(past), pytest.approx(usual), pytest.approx(deviation, rel=1e-5))
+    assert len(expected) > 5 and got == expected
+
+
 def one_edit(a, b):
     if len(a) == len(b):
         return sum(x != y for x, y in zip(a, b)) == 1
