@@ -9,6 +9,7 @@ from collections import defaultdict
 import duckdb
 import numpy as np
 import pytest
+from pyspark.sql import Row
 
 from pressvault.plans import jobs
 
@@ -216,22 +217,23 @@ def test_theme_share_trend_brute_force(spark, request, which):
         assert (gc is None and c is None) or abs(gc - c) < 1e-12
 
 
-def test_export_round_trip(spark, odd_dir):
+def plain(value):
+    """A value as JSON holds it."""
+    if isinstance(value, Row):
+        return {name: plain(v) for name, v in value.asDict().items()}
+    if isinstance(value, list):
+        return [plain(v) for v in value]
+    return value.isoformat() if isinstance(value, dt.datetime) else value
+
+
+def test_export_keeps_every_value(spark, odd_dir):
     docs = {r["gkg_record_id"]: json.loads(r["doc"])
             for r in jobs.export_archive_json(spark, odd_dir).collect()}
-    arts = jobs.tb.archive(spark, odd_dir).collect()
-    assert len(docs) == len(arts)
-    for a in arts[:200]:
-        d = docs[a["gkg_record_id"]]
-        assert set(d) == set(a.asDict())
-        assert d["mentioned_quotes"] == a["mentioned_quotes"]
-        assert d["theme_codes"] == list(a["theme_codes"])
-        if a["location_mentions"] is None:
-            assert d["location_mentions"] is None
-        else:
-            assert [m["name"] for m in d["location_mentions"]] == [m["name"] for m in a["location_mentions"]]
-        if a["published_at"] is not None:
-            assert dt.datetime.fromisoformat(d["published_at"]) == a["published_at"]
+    articles = {a["gkg_record_id"]: plain(a) for a in jobs.tb.archive(spark, odd_dir).collect()}
+    for doc in docs.values():
+        for column in ("published_at", "loaded_at"):
+            doc[column] = doc[column] and dt.datetime.fromisoformat(doc[column]).isoformat()
+    assert articles and docs == articles
 
 
 def test_graph_iterations_do_not_pile_up(spark, small_dir):
