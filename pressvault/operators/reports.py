@@ -40,14 +40,12 @@ def coverage_correlation(articles: DataFrame) -> DataFrame:
 
     NULL with fewer than two years or when either series is constant.
     """
-    yearly = yearly_coverage(articles)
-    return yearly.agg(
-        F.count(F.lit(1)).alias("n_years"),
-        F.corr(F.col("n_articles").cast("double"), F.col("n_outlets").cast("double")).alias("r"),
-        F.stddev_pop("n_articles").alias("sa"), F.stddev_pop("n_outlets").alias("so"),
-    ).select("n_years",
-             F.when((F.col("n_years") >= 2) & (F.col("sa") > 0) & (F.col("so") > 0), F.col("r"))
-             .alias("correlation"))
+    # A constant series has no variance to divide by, which F.corr reports as an error.
+    volume, outlets = F.col("n_articles").cast("double"), F.col("n_outlets").cast("double")
+    return yearly_coverage(articles).agg(
+        F.count(F.lit(1)).alias("n_years"), F.covar_pop(volume, outlets).alias("both"),
+        F.var_pop(volume).alias("va"), F.var_pop(outlets).alias("vo"),
+    ).select("n_years", F.try_divide("both", F.sqrt(F.col("va") * F.col("vo"))).alias("correlation"))
 
 
 def theme_frequency(articles: DataFrame) -> DataFrame:

@@ -299,6 +299,17 @@ def test_small_amounts_keep_their_value(spark):
     assert amounts_by_object(articles).first().total_amount == 1e-10
 
 
+@pytest.mark.parametrize("outlets, expected", [
+    ("ab", (1, None)), ("ab ab aab", (3, None)), ("ab bc ca", (3, None)), ("a abb", (2, 1.0)), ("", (0, None))])
+def test_coverage_correlation_of_constant_series(spark, outlets, expected):
+    from pressvault.operators.reports import coverage_correlation
+
+    # One word of outlets for each year.
+    rows = [(dt.datetime(2018 + i, 3, 1), o) for i, year in enumerate(outlets.split()) for o in year]
+    found = coverage_correlation(spark.createDataFrame(rows, "published_at timestamp_ntz, media_outlet string")).collect()
+    assert [tuple(r) for r in found] == [(expected[0], expected[1] and pytest.approx(expected[1]))]
+
+
 def test_topic_mixtures(spark):
     from pressvault.operators.models import topic_model
 
