@@ -66,6 +66,17 @@ def test_stories_equal_brute_force(spark, days, min_shared, similarity):
         assert (r["n_articles"], r["n_outlets"]) == (len(members), len({rows[int(i)][1] for i in members}))
 
 
+def test_links_of_many_similar_articles_stay_few(spark, monkeypatch):
+    from pressvault.operators import stories
+
+    n, found, connect = 90, [], stories.connected_components
+    monkeypatch.setattr(stories, "connected_components", lambda links: found.append(links.count()) or connect(links))
+    rows = [("2020-01-05T00:00:00", f"outlet {i}", [], ["A", "B", "C", "D", f"Own {i}"], []) for i in range(n)]
+    assert {(r["story_id"], r["n_articles"]) for r in story_groups(archive(spark, rows)).collect()} == {("00000", n)}
+    # All n * (n - 1) / 2 pairs are linked; each of the session's 8 shuffle partitions keeps fewer links than articles.
+    assert found[0] < 8 * n
+
+
 def test_stories_of_an_empty_archive(spark):
     assert story_groups(archive(spark, [(None, None, [], [], [])])).count() == 0
 
