@@ -319,3 +319,27 @@ def test_topic_mixtures(spark):
     found = {r.gkg_record_id: r for r in topic_model(articles, k=2, max_iter=3).collect()}
     assert len(found) == 7 and found["rare"].dominant_topic is None
     assert all(abs(sum(found[f"a{i}"].topic_mixture) - 1) < 1e-6 for i in range(6))
+
+
+def test_topics_do_not_depend_on_how_articles_are_dealt_out(spark):
+    from pressvault.operators.models import topic_model
+
+    # Each theme has another number of articles, so that the vocabulary has one order.
+    rows = [(f"a{j}", [f"T{i}" for i in range(2, 10) if j % i == 0], []) for j in range(60)]
+    articles = spark.createDataFrame(rows, "gkg_record_id string, theme_codes array<string>, organization_names array<string>")
+    one, many = ({r.gkg_record_id: r.topic_mixture for r in topic_model(articles.repartition(n), k=3, max_iter=4).collect()}
+                 for n in (1, 5))
+    assert one.keys() == many.keys() == {r[0] for r in rows if r[1]}
+    assert all(np.allclose(one[a], many[a], atol=1e-3) for a in one)
+
+
+def test_topic_weights_solve_their_equation():
+    from pressvault.operators.topics import _article_weights, _digamma
+
+    random = np.random.default_rng(3)
+    beta, alpha, lengths = random.random((4, 30)) ** 3, np.array([0.1, 0.2, 0.3, 0.4]), random.integers(1, 12, 700)
+    terms = np.concatenate([random.choice(30, n, replace=False) for n in lengths])
+    found = _article_weights(terms, lengths, beta, alpha)
+    for weights, own in zip(found.T, np.split(terms, lengths.cumsum()[:-1])):
+        parts = np.exp(_digamma(weights))[:, None] * beta[:, own]
+        assert np.abs(alpha + (parts / parts.sum(0)).sum(1) - weights).mean() < 2e-3
